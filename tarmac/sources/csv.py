@@ -51,10 +51,15 @@ def drop_first_lines(lines: DataFrame) -> DataFrame:
     return lines.join(skip, on="row_id", how="left_anti")
 
 
-def parse_records(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Split each line into the 29 text fields by position; short lines are padded with nulls."""
+def parse_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split each line into the 29 text fields by position; short lines are padded with nulls.
+
+    The parsed record is unpacked through a one-row generator, so the line is
+    parsed once: predicates and projections on the fields cannot be inlined
+    back into the parse, which would repeat it for every field referenced.
+    """
     parsed = F.from_csv(F.col(line), text_record_schema().simpleString(), CSV_OPTIONS)
-    return lines.withColumn("_record", parsed).select("*", *[F.col(f"_record.{n}").alias(n) for n in RECORD_NAMES]).drop("_record")
+    return lines.select(*keep, F.inline(F.array(parsed)))
 
 
 def csv_scan(spark: SparkSession, paths: list[str] | str, keep_path: bool = False) -> DataFrame:
@@ -66,9 +71,8 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, keep_path: bool = Fals
     (an unparsable field is null and its row stays).
     """
     body = drop_first_lines(read_lines(spark, paths)).where(F.col("line") != "")
-    records = parse_records(body)
-    typed = type_records(records.select(*(["source_file"] if keep_path else []), *RECORD_NAMES))
-    return typed
+    records = parse_records(body, keep=("source_file",) if keep_path else ())
+    return type_records(records)
 
 
 def field_count(line: Column) -> Column:
