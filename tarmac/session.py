@@ -23,11 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
-            return current
+            return current.rstrip("/")
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        # The setting cannot change on a running session; the context's
+        # checkpoint folder carries the private choice instead.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return root.rstrip("/")
 
 
