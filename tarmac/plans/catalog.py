@@ -24,7 +24,7 @@ from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
 from tarmac.plans.scoring import fit_frozen_model
 from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
-from tarmac.session import materialize, results_root
+from tarmac.session import materialize, results_root, spread
 from tarmac.sources import csv as landed_csv
 from tarmac.sources.records import read_table, type_records
 
@@ -41,13 +41,32 @@ def _clean(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFr
     return cleaning.clean_flights(_raw(spark, tables_dir, name))
 
 
+def _reused_clean(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFrame:
+    """Cleaned records for jobs that pass over them several times.
+
+    They are spread over the cores when the scan is narrower than that, so
+    later passes do not all run in the scan's few tasks. Single-pass jobs
+    read `_clean` and add no shuffle.
+    """
+    return spread(_clean(spark, tables_dir, name))
+
+
+def _clean_once(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFrame:
+    """Cleaned records written once, for fits that pass over them several times.
+
+    Typing the text fields is the costly part of a pass; the written table
+    is read back instead of parsing again, and survives a lost executor.
+    """
+    return materialize(_reused_clean(spark, tables_dir, name))
+
+
 def _scaled(features: list[str]) -> list[str]:
     return [scaled_column(f) for f in features]
 
 
 def _featurized(spark: SparkSession, tables_dir: str):
     """Cleaned training records with stages fitted on all of them, materialized once."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     model = fit_features(clean, ALL)
     return model, materialize(model.transform(clean))
 
@@ -133,7 +152,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned record's 15 predictors, unscaled, as one array next to its label."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     model = fit_features(clean, ALL)
     return model.index(clean).select(LABEL, assemble(ALL).alias("features"))
 
@@ -146,13 +165,13 @@ def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each of the 15 features."""
-    model = fit_features(_clean(spark, tables_dir), ALL)
+    model = fit_features(_clean_once(spark, tables_dir), ALL)
     return model.scaler.moments_table(spark)
 
 
 def fit_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation records featurized with stages fitted on the training records only."""
-    model = fit_features(_clean(spark, tables_dir), ALL)
+    model = fit_features(_clean_once(spark, tables_dir), ALL)
     applied = model.transform(_clean(spark, tables_dir, EVALUATION))
     return applied.select(LABEL, assemble(_scaled(ALL)).alias("scaled_all"), assemble(_scaled(CORE)).alias("scaled_core"))
 
@@ -167,14 +186,14 @@ def unseen_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair among the 15 features and the label."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     model = fit_features(clean, ALL)
     return correlation_table(model.index(clean), ALL + [LABEL])
 
 
 def exact_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower and upper quartiles (order statistics) of the 13 numeric columns."""
-    q = exact_quantiles(materialize(_clean(spark, tables_dir)), NUMERIC_MODEL_COLUMNS, [0.25, 0.75])
+    q = exact_quantiles(_clean_once(spark, tables_dir), NUMERIC_MODEL_COLUMNS, [0.25, 0.75])
     return quartile_table(spark, q)
 
 
@@ -270,7 +289,7 @@ def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_year_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares model per flight year on the 15 features z-scored within the year."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     model = fit_features(clean, ALL)
     fits = fit_linear_by(model.index(clean), ["Year"], ALL, LABEL, standardized=True)
     return fits.select("Year", "term", "coefficient", "n")
@@ -286,7 +305,7 @@ def per_carrier_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_predictions(spark: SparkSession, tables_dir: str):
-    frozen = fit_frozen_model(_clean(spark, tables_dir))
+    frozen = fit_frozen_model(_reused_clean(spark, tables_dir))
     scored = materialize(frozen.predict(_clean(spark, tables_dir, EVALUATION)).select(*MODEL_COLUMNS, "prediction"))
     return frozen, scored
 
@@ -324,39 +343,39 @@ def _finish(spark: SparkSession, name: str, result: experiments.Evaluation) -> D
 
 def holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default mode: random holdout of 30%, training outliers removed, linear and tree models."""
-    return _finish(spark, "holdout_experiment", experiments.holdout(_clean(spark, tables_dir), 0.3))
+    return _finish(spark, "holdout_experiment", experiments.holdout(_reused_clean(spark, tables_dir), 0.3))
 
 
 def keyed_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default mode with the content-keyed split, so reruns give the same sides."""
-    return _finish(spark, "keyed_holdout_experiment", experiments.holdout(_clean(spark, tables_dir), 0.3, keyed=True))
+    return _finish(spark, "keyed_holdout_experiment", experiments.holdout(_reused_clean(spark, tables_dir), 0.3, keyed=True))
 
 
 def all_features_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-variables mode: both models read all 15 scaled features; a correlation report is written."""
-    result = experiments.holdout(_clean(spark, tables_dir), 0.3, model_features=ALL, correlation_report=True)
+    result = experiments.holdout(_reused_clean(spark, tables_dir), 0.3, model_features=ALL, correlation_report=True)
     return _finish(spark, "all_features_experiment", result)
 
 
 def external_test_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Separate-test mode: train on the training years, test on the evaluation year."""
-    result = experiments.external_test(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION))
+    result = experiments.external_test(_reused_clean(spark, tables_dir), _reused_clean(spark, tables_dir, EVALUATION))
     return _finish(spark, "external_test_experiment", result)
 
 
 def leak_free_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout where every stage is fitted on the training side only."""
-    return _finish(spark, "leak_free_holdout_experiment", experiments.leak_free_holdout(_clean(spark, tables_dir), 0.3))
+    return _finish(spark, "leak_free_holdout_experiment", experiments.leak_free_holdout(_reused_clean(spark, tables_dir), 0.3))
 
 
 def test_fraction_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default mode at test fractions 0.1 to 0.5."""
-    return experiments.fraction_sweep(_clean(spark, tables_dir), [0.1, 0.2, 0.3, 0.4, 0.5])
+    return experiments.fraction_sweep(_reused_clean(spark, tables_dir), [0.1, 0.2, 0.3, 0.4, 0.5])
 
 
 def rolling_year_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on each flight year, test on the next, over both tables together."""
-    both = _clean(spark, tables_dir).unionByName(_clean(spark, tables_dir, EVALUATION))
+    both = _reused_clean(spark, tables_dir).unionByName(_reused_clean(spark, tables_dir, EVALUATION))
     return experiments.rolling_years(both)
 
 
