@@ -1,16 +1,22 @@
 """Means, standard deviations, covariance and correlation of numeric columns.
 
-Each statistic is one aggregation pass with map-side partial aggregation;
-only p + p(p+1)/2 numbers per group reach the driver. Spark's `covar_samp`
-merges partial states with the pairwise update formula, so the result does
-not suffer the cancellation of raw sums of squares.
+Only p + p(p+1)/2 numbers per group reach the driver, whatever the row count.
+Per-group moments use Spark's `covar_samp`, whose partial states merge by the
+pairwise update formula. The whole-table covariance runs in two passes: one
+aggregation for the means, then each partition sums its cross-products of
+rows centred on those means (a NumPy matrix product over Arrow batches), and
+Spark adds up the one-row partials. Centring first avoids the cancellation
+of raw sums of squares, and the p(p+1)/2 products stay out of a single
+aggregate, which would be too wide for whole-stage codegen.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +69,64 @@ def moments_from_row(row: dict, columns: list[str]) -> Moments:
     return Moments(columns=list(columns), n=n, mean=mean, cov=cov)
 
 
+def _centered_products(columns: list[str], shift: np.ndarray):
+    """Per partition: row count, sums of (x - shift) and of its upper-triangle cross-products."""
+    p = len(columns)
+    upper = np.triu_indices(p)
+
+    def partials(batches):
+        n = 0
+        first = np.zeros(p)
+        second = np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float) - shift
+            n += len(x)
+            first += x.sum(axis=0)
+            second += x.T @ x
+        yield pd.DataFrame([[n, *first, *second[upper]]])
+
+    return partials
+
+
 def column_moments(df: DataFrame, columns: list[str]) -> Moments:
-    """Moments of `columns` over all rows of `df` (one pass, one row collected)."""
-    row = df.agg(*moment_aggregates(columns)).collect()[0].asDict()
-    return moments_from_row(row, columns)
+    """Means and sample covariance of `columns` over the rows of `df` with no null among them.
+
+    Two passes. The first finds counts, means and ranges. The second sums
+    centred cross-products per partition; a constant column is centred on its
+    one value, so its variance is exactly 0. One row per partition is summed
+    by Spark, and only the totals reach the driver.
+    """
+    p = len(columns)
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).select(
+        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)]
+    )
+    names = [f"x{i}" for i in range(p)]
+    first = complete.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m_{c}") for c in names],
+        *[F.min(c).alias(f"lo_{c}") for c in names],
+        *[F.max(c).alias(f"hi_{c}") for c in names],
+    ).collect()[0]
+    n = int(first["n"])
+    if n == 0:
+        return Moments(columns=list(columns), n=0, mean=np.full(p, np.nan), cov=np.zeros((p, p)))
+    mean = np.array([float(first[f"m_{c}"]) for c in names])
+    constant = [first[f"lo_{c}"] == first[f"hi_{c}"] for c in names]
+    shift = np.array([float(first[f"lo_{c}"]) if k else m for c, k, m in zip(names, constant, mean)])
+    upper = np.triu_indices(p)
+    width = p + len(upper[0])
+    ddl = "n long, " + ", ".join(f"s{k} double" for k in range(width))
+    partials = complete.mapInPandas(_centered_products(names, shift), ddl)
+    total = partials.agg(*[F.sum(c).alias(c) for c in ["n"] + [f"s{k}" for k in range(width)]]).collect()[0]
+    sums = np.array([float(total[f"s{k}"]) for k in range(p)])
+    second = np.zeros((p, p))
+    second[upper] = [float(total[f"s{k}"]) for k in range(p, width)]
+    second = second + np.triu(second, 1).T
+    cov = np.zeros((p, p))
+    if n > 1:
+        # A single row has no sample covariance; it is taken as zero spread.
+        cov = (second - np.outer(sums, sums) / n) / (n - 1)
+    return Moments(columns=list(columns), n=n, mean=mean, cov=cov)
 
 
 def grouped_moments(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
