@@ -1,13 +1,13 @@
 """Means, standard deviations, covariance and correlation of numeric columns.
 
 Only p + p(p+1)/2 numbers per group reach the driver, whatever the row count.
-Per-group moments use Spark's `covar_samp`, whose partial states merge by the
-pairwise update formula. The whole-table covariance runs in two passes: one
-aggregation for the means, then each partition sums its cross-products of
-rows centred on those means (a NumPy matrix product over Arrow batches), and
-Spark adds up the one-row partials. Centring first avoids the cancellation
-of raw sums of squares, and the p(p+1)/2 products stay out of a single
-aggregate, which would be too wide for whole-stage codegen.
+Covariances run in two passes: one aggregation for the means, then sums of
+cross-products of rows centred on those means, which avoids the cancellation
+of raw sums of squares. For the whole table each partition forms its
+products as a NumPy matrix product over Arrow batches and Spark adds up the
+one-row partials, keeping the p(p+1)/2 products out of an aggregate too wide
+for whole-stage codegen. Per group the centring values are joined to the
+rows and the products summed per group by Spark.
 """
 
 from __future__ import annotations
@@ -21,18 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def moment_aggregates(columns: list[str]) -> list[Column]:
-    p = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(c)).alias(f"m{i}") for i, c in enumerate(columns)]
-    aggs += [
-        F.covar_samp(F.col(columns[i]), F.col(columns[j])).alias(f"c{i}_{j}")
-        for i in range(p)
-        for j in range(i, p)
-    ]
-    return aggs
-
-
 @dataclass
 class Moments:
     """Row count, means and sample covariance matrix of p columns."""
@@ -129,9 +117,54 @@ def column_moments(df: DataFrame, columns: list[str]) -> Moments:
     return Moments(columns=list(columns), n=n, mean=mean, cov=cov)
 
 
+# Groups up to this many have their centring values broadcast to every task;
+# more are joined to the rows by a shuffle.
+BROADCAST_GROUP_LIMIT = 1_000_000
+
+
 def grouped_moments(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
-    """One row per group: the keys, n, means m<i> and covariances c<i>_<j> (i <= j)."""
-    return df.groupBy(*by).agg(*moment_aggregates(columns))
+    """One row per group: the keys, n, means m<i> and covariances c<i>_<j> (i <= j).
+
+    Rows with a null among `columns` are left out; a null key is a group.
+    Two passes, both partial-aggregated per group before any shuffle, so a
+    group holding most rows costs no more than others. The first finds each
+    group's count, means and ranges. The second sums cross-products of rows
+    centred on their group's means (a constant column on its one value, so
+    its variance is exactly 0). A covariance is null for a one-row group.
+    """
+    p = len(columns)
+    names = [f"x{i}" for i in range(p)]
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).select(
+        *by, *[F.col(c).cast("double").alias(x) for c, x in zip(columns, names)]
+    )
+    stats = complete.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
+        *[
+            F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)).alias(f"h{i}")
+            for i, x in enumerate(names)
+        ],
+    )
+    shifts = stats.select(*[F.col(k).alias(f"_key{j}") for j, k in enumerate(by)], *[f"h{i}" for i in range(p)])
+    if stats.count() <= BROADCAST_GROUP_LIMIT:
+        shifts = F.broadcast(shifts)
+    on = reduce(lambda a, b: a & b, [complete[k].eqNullSafe(shifts[f"_key{j}"]) for j, k in enumerate(by)])
+    centred = complete.join(shifts, on=on, how="inner").select(
+        *[complete[k] for k in by], *[(F.col(x) - F.col(f"h{i}")).alias(f"d{i}") for i, x in enumerate(names)]
+    )
+    sums = centred.groupBy(*[F.col(k).alias(f"_key{j}") for j, k in enumerate(by)]).agg(
+        *[F.sum(f"d{i}").alias(f"s{i}") for i in range(p)],
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)],
+    )
+    key_match = reduce(lambda a, b: a & b, [stats[k].eqNullSafe(sums[f"_key{j}"]) for j, k in enumerate(by)])
+    joined = stats.join(sums, on=key_match, how="inner")
+    n = F.col("n")
+    covariances = [
+        F.when(n > 1, (F.col(f"s{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / n) / (n - 1)).alias(f"c{i}_{j}")
+        for i in range(p)
+        for j in range(i, p)
+    ]
+    return joined.select(*[stats[k] for k in by], n, *[F.col(f"m{i}") for i in range(p)], *covariances)
 
 
 def mean_and_stddev(df: DataFrame, columns: list[str]) -> tuple[list[float], list[float], int]:

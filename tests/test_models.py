@@ -3,6 +3,7 @@ import pytest
 
 from tarmac.operators.evaluation import adjusted_r2, error_sums, metrics_from_sums
 from tarmac.operators.linear import fit_linear, fit_linear_by, fit_quality_by
+from tarmac.operators.moments import grouped_moments
 from tarmac.operators.outliers import fit_correlation_scorer
 from tarmac.operators.tree import fit_tree, predict_tree
 
@@ -54,6 +55,37 @@ def test_grouped_fits_equal_separate_fits(spark):
         assert quality[g]["rmse"] == pytest.approx(np.sqrt(np.mean(resid**2)))
 
 
+def test_grouped_moments_match_numpy_on_odd_groups(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    # One hot group with most rows and a large offset, where raw sums of squares would cancel.
+    for _ in range(3000):
+        a = float(rng.normal(1e6, 1.0))
+        rows.append(("hot", a, 0.1, 2.0 * a + float(rng.normal())))
+    # A null key is a group of its own.
+    for _ in range(50):
+        a = float(rng.normal())
+        rows.append((None, a, float(rng.normal()), -a))
+    # A one-row group, and a row with a null value that is left out.
+    rows.append(("single", 1.0, 2.0, 3.0))
+    rows.append(("hot", None, 0.1, 1.0))
+    df = spark.createDataFrame(rows, "g string, a double, b double, y double")
+    got = {r["g"]: r for r in grouped_moments(df, ["a", "b", "y"], ["g"]).collect()}
+    assert set(got) == {"hot", None, "single"}
+    for g in ("hot", None):
+        x = np.array([r[1:] for r in rows if r[0] == g and r[1] is not None])
+        cov = np.cov(x, rowvar=False)
+        r = got[g]
+        assert r["n"] == len(x)
+        assert np.allclose([r["m0"], r["m1"], r["m2"]], x.mean(axis=0))
+        for i in range(3):
+            for j in range(i, 3):
+                assert r[f"c{i}_{j}"] == pytest.approx(cov[i, j], rel=1e-9, abs=1e-12)
+    # The constant column of the hot group has exactly zero spread.
+    assert got["hot"]["c1_1"] == 0.0 and got["hot"]["c1_2"] == 0.0
+    assert got["single"]["n"] == 1 and got["single"]["c0_0"] is None
+
+
 def test_tree_single_split_and_leaf_means(spark):
     df = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0), (3.0, 10.0), (4.0, 10.0)], "x double, y double")
     model = fit_tree(df, ["x"], "y", depth=1)
