@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import materialize
+
 
 @dataclass
 class Moments:
@@ -130,13 +132,16 @@ def grouped_moments(df: DataFrame, columns: list[str], by: list[str]) -> DataFra
     group holding most rows costs no more than others. The first finds each
     group's count, means and ranges. The second sums cross-products of rows
     centred on their group's means (a constant column on its one value, so
-    its variance is exactly 0). A covariance is null for a one-row group.
+    its variance is exactly 0, which merged `covar_samp` states do not
+    guarantee). A covariance is null for a one-row group.
     """
     p = len(columns)
     names = [f"x{i}" for i in range(p)]
     complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).select(
         *by, *[F.col(c).cast("double").alias(x) for c, x in zip(columns, names)]
     )
+    # One row per group, written once: it is counted, joined to the rows and
+    # joined to the sums, and must not be recomputed for each.
     stats = complete.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
@@ -145,6 +150,7 @@ def grouped_moments(df: DataFrame, columns: list[str], by: list[str]) -> DataFra
             for i, x in enumerate(names)
         ],
     )
+    stats = materialize(stats)
     shifts = stats.select(*[F.col(k).alias(f"_key{j}") for j, k in enumerate(by)], *[f"h{i}" for i in range(p)])
     if stats.count() <= BROADCAST_GROUP_LIMIT:
         shifts = F.broadcast(shifts)

@@ -297,7 +297,7 @@ def per_year_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_carrier_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: least squares on the unscaled CORE features, and how well it fits."""
-    fits = fit_linear_by(_clean(spark, tables_dir), ["UniqueCarrier"], CORE, LABEL)
+    fits = fit_linear_by(_clean_once(spark, tables_dir), ["UniqueCarrier"], CORE, LABEL)
     return fit_quality_by(fits, ["UniqueCarrier"])
 
 
