@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -53,6 +54,29 @@ def results_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/tarmac/results"
 
 
+def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used where several passes read one table, or where it holds a random draw:
+    a lost executor then re-reads the written rows instead of recomputing them,
+    and each pass reads only the columns it needs. The folder is removed when
+    the Python process ends.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    atexit.register(_remove, df.sparkSession, path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `stored` made, unless Spark has already stopped."""
+    context = spark.sparkContext
+    if context._jsc is None:
+        return
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the reliable checkpoint folder and cut its lineage.
 
