@@ -6,11 +6,17 @@ a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.decontamination import find_passages
+from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, is_held_out, predict_languages
 from tarmac.llm.language_model import score_texts
+from tarmac.llm.pieces import encode_pieces
+from tarmac.llm.token_counts import count_tokens
 from tarmac.llm.url_rules import UrlRule, judge_urls
 
 #: The site's crawl rules: hosts and paths to leave out, and exceptions from them.
@@ -22,6 +28,11 @@ URL_RULES = [
 ]
 
 
+def vocabulary(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -45,3 +56,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the crawl rules let through, and by which rule."""
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document takes, and whether it exceeds a context of 1,024."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, vocabulary("byte_bpe_50k.json")).drop("text")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece numbers, and whether decoding restores it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_pieces(docs, vocabulary("piece_bpe_32k.model")).drop("text")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label: links and group of each."""
+    return link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold passages of the benchmark, up to a tenth of their characters edited."""
+    return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,8 +1,9 @@
 """Arrow and NumPy helpers shared by the text operators.
 
 Spark deals out the work; inside a task, texts are handled as one byte buffer
-with offsets, in pieces of about a megabyte, so a task's memory is bounded by
-its longest single text and not by the size of an Arrow batch.
+with offsets, in pieces of a quarter of a megabyte. So a task's memory is bounded by its
+longest single text and not by the size of an Arrow batch, and the pieces' arrays
+stay small enough for the processor's caches.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text handled at once. A longer text is handled alone, and whole.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: ASCII white space: blank and the controls from tab to carriage return.
 SPACE = np.zeros(256, bool)
@@ -30,6 +31,16 @@ LOWER[65:91] += 32
 Texts = tuple[np.ndarray, np.ndarray]
 
 
+def large_table(shape: int | tuple[int, int], dtype: type) -> np.ndarray:
+    """A zeroed lookup table in ordinary memory pages.
+
+    NumPy asks for huge pages for arrays from 4 MB on. Where memory is
+    fragmented, getting them takes far longer than filling the table.
+    """
+    size = int(np.prod(shape)) * np.dtype(dtype).itemsize
+    return np.frombuffer(bytearray(size), dtype).reshape(shape)
+
+
 def byte_view(column: pa.Array) -> Texts:
     """A string or binary column as bytes and len + 1 offsets; null reads as empty."""
     column = column.cast(pa.large_binary())
@@ -156,7 +167,8 @@ class HashIndex:
         self.keys = keys
         self.mask = np.uint64((1 << max(4, int(4 * len(keys)).bit_length())) - 1)
         slots = (keys & self.mask).astype(np.int64)
-        self.table = np.full(int(self.mask) + 1, -1, np.int32)
+        self.table = large_table(int(self.mask) + 1, np.int32)
+        self.table -= 1
         self.table[slots] = np.arange(len(keys))
         crowded = np.flatnonzero(self.table[slots] != np.arange(len(keys)))
         self.crowded = crowded[np.argsort(keys[crowded])]
