@@ -25,14 +25,24 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
+#: Edges that one task can finish, 16 MB.
+SMALL = 1_000_000
+
+
 def contract(edges: DataFrame) -> DataFrame:
-    """As few edges as connect the same nodes within each Arrow batch: each node with its smallest."""
+    """As few edges as connect the same nodes within each partition: each node with its smallest."""
 
     def run(batches):
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            nodes, roots = local_roots(*(batch.column(i).to_numpy() for i in (0, 1)))
-            apart = nodes != roots
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(roots[apart])], names=["a", "b"])
+            a.append(batch.column(0).to_numpy())
+            b.append(batch.column(1).to_numpy())
+            if len(a) > 64:
+                nodes, roots = local_roots(np.concatenate(a), np.concatenate(b))
+                a, b = [nodes], [roots]
+        nodes, roots = local_roots(np.concatenate(a), np.concatenate(b))
+        apart = nodes != roots
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(roots[apart])], names=["a", "b"])
 
     return edges.mapInArrow(run, "a long, b long")
 
@@ -45,9 +55,11 @@ def components(edges: DataFrame) -> DataFrame:
     until nothing changes, which takes a number of rounds that grows as the
     logarithm of the graph. Smallest neighbours are written down before edges
     are joined with them, so that a node with very many edges is dealt out over
-    several tasks.
+    several tasks. Once few edges are left, counted, one task ends the work.
     """
     edges = stored(contract(edges.select("a", "b")), "edges")
+    if edges.count() <= SMALL:
+        return stored(contract(edges.repartition(1)), "components").select(F.col("a").alias("node"), F.col("b").alias("component"))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

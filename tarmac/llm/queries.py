@@ -15,6 +15,7 @@ from tarmac.llm.decontamination import find_passages
 from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, is_held_out, predict_languages
 from tarmac.llm.language_model import score_texts
+from tarmac.llm.ngram_join import group_documents
 from tarmac.llm.pieces import encode_pieces
 from tarmac.llm.token_counts import count_tokens
 from tarmac.llm.url_rules import UrlRule, judge_urls
@@ -78,3 +79,8 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold passages of the benchmark, up to a tenth of their characters edited."""
     return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    return group_documents(read_table(spark, folder, "documents"))
