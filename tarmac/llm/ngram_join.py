@@ -33,10 +33,12 @@ from tarmac.session import stored
 
 #: Band entries that are sorted together in a task, and that a block holds on average.
 FLUSH, BLOCK = 1 << 18, 1 << 20
-#: 64-bit words of a sketch.
+#: 64-bit words of the shortest sketches.
 SKETCH = 16
-#: Rows of one band, and of one family, that meet in one group.
-BAND_ROWS, FAMILY_ROWS = 2048, 512
+#: Sets that a task sends on for one band.
+CROWD = 8
+#: Rows of one meeting, and of one family, that are compared in one group.
+MEETING_ROWS, FAMILY_ROWS = 2048, 512
 #: A class holds sets of up to so many times its smallest size.
 RATIO = 1.7
 
@@ -70,12 +72,16 @@ def set_names(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def sketches(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of bits for each set, flipped once by each n-gram."""
-    bits = SKETCH * 64
-    place = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) * bits + (grams % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(place, minlength=(len(offsets) - 1) * bits) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, bits), axis=1).view(np.uint64)
+def sketch(grams: np.ndarray) -> bytes:
+    """Bits of a set, flipped once by each n-gram: two for each n-gram at least, a power of two in number."""
+    bits = 64 * SKETCH << max(0, (2 * len(grams) // (64 * SKETCH)).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """A sketch as one of fewer words, which is what a shorter one of the same set would be."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
 
 
 def only_once(percent: int, sizes: np.ndarray | int) -> np.ndarray | int:
@@ -119,48 +125,48 @@ class Bands:
         return np.concatenate(found)
 
 
-def _repeated(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct (key, id) pairs: their keys, ids, the smallest id of each key, and whether it has others."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
+def _runs(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct (key, id) pairs in order with what else belongs to them; each key's first place and number of ids."""
+    order = np.lexsort((others[0], keys))
+    keys, *others = (x[order] for x in (keys, *others))
     new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-    keys, ids = keys[new], ids[new]
-    start = np.ones(len(keys), bool)
-    start[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(start)
-    size = np.diff(np.append(first, len(keys)))
-    return keys, ids, np.repeat(ids[first], size), np.repeat(size > 1, size)
+    new[1:] = (keys[1:] != keys[:-1]) | (others[0][1:] != others[0][:-1])
+    keys, *others = (x[new] for x in (keys, *others))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys, *others, first, np.diff(np.append(first, len(keys)))
 
 
 def _meetings(docs: DataFrame, text: str, n: int, percent: int, blocks: int) -> DataFrame:
-    """(band, a, b) for each set a that agrees on a band with another one; b is one of those that do.
+    """(meeting, set) for the sets that agree on a band with another one.
 
-    A task compares its own sets first and sends on one for each band, so a band
-    that very many sets agree on reaches a block once for each task.
+    A meeting bears the name of those who meet, so that two sets that agree on
+    hundreds of bands meet once. A task sends on at most CROWD of its own sets
+    for a band. Of more it sends one, marked, and names the others itself; the
+    meeting then bears the band's name. So a band that very many sets agree on
+    reaches a block a few times for each task.
     """
     shift = np.uint64(64 - blocks.bit_length() + 1)
+    plain, marked, named = 0, 1, 2
 
     def split(batches):
         bands, keys, ids, held = Bands(percent), [], [], 0
 
-        def flush():
-            key, a, b, several = _repeated(np.concatenate(keys), np.concatenate(ids))
-            yield -1, key[several], a[several], b[several]
-            send = a == b
-            key, a = key[send], a[send]
-            block = (key >> shift).astype(np.int64) if blocks > 1 else np.zeros(len(key), np.int64)
-            start = np.flatnonzero(np.diff(block, prepend=-1))
-            for i, j in zip(start, np.append(start[1:], len(key))):
-                yield int(block[i]), key[i:j], a[i:j], a[:0]
-
-        def packed(rows):
-            rows = [r for r in rows if len(r[1])]
-            kind = [r[0] if r[0] >= 0 else int(r[1][0] % np.uint64(blocks)) for r in rows]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(kind, pa.int32())] + [pa.array([r[k].tobytes() for r in rows], pa.binary()) for k in (1, 2, 3)],
-                names=["block", "band", "a", "b"],
-            )
+        def packed():
+            key, name, first, size = _runs(np.concatenate(keys), np.concatenate(ids))
+            crowded = np.repeat(size > CROWD, size)
+            leads = np.zeros(len(key), bool)
+            leads[first] = True
+            rows = []
+            for kind, chosen in ((plain, ~crowded), (marked, crowded & leads), (named, crowded)):
+                k, a = key[chosen], name[chosen]
+                block = (k >> shift).astype(np.int64)
+                start = np.flatnonzero(np.diff(block, prepend=-1))
+                for i, j in zip(start, np.append(start[1:], len(k)).astype(int)):
+                    # What is named already may go anywhere: it is dealt out by its first member.
+                    where = block[i] if kind != named else int(a[i]) % blocks
+                    rows.append((where, kind, k[i:j].tobytes(), a[i:j].tobytes()))
+            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["block", "kind", "band", "set"])
 
         for batch in batches:
             for _, _, texts in each_piece(batch.column(text)):
@@ -171,24 +177,31 @@ def _meetings(docs: DataFrame, text: str, n: int, percent: int, blocks: int) ->
                         ids.append(np.full(len(keys[-1]), name))
                         held += len(keys[-1])
                 if held > FLUSH:
-                    yield packed(flush())
+                    yield packed()
                     keys, ids, held = [], [], 0
         if keys:
-            yield packed(flush())
+            yield packed()
 
     def gather(table: pa.Table) -> pa.Table:
-        column = lambda rows, c, kind: np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
-        settled = pc.greater(pc.binary_length(table.column("b")), 0)
-        done, rest = table.filter(settled), table.filter(pc.invert(settled))
-        key, a, b, several = _repeated(column(rest, "band", np.uint64), column(rest, "a", np.int64))
-        parts = [
-            np.concatenate(x)
-            for x in ((column(done, "band", np.int64), key[several].view(np.int64)), (column(done, "a", np.int64), a[several]), (column(done, "b", np.int64), b[several]))
-        ]
-        return pa.table(dict(zip(("band", "a", "b"), parts)))
-
-    sent = docs.select(text).mapInArrow(split, "block int, band binary, a binary, b binary")
-    return sent.groupBy("block").applyInArrow(gather, "band long, a long, b long")
+        def column(kind, name, dtype):
+            return np.frombuffer(b"".join(table.filter(pc.equal(table.column("kind"), kind)).column(name).to_pylist()), dtype)
+
+        key, one = column(plain, "band", np.uint64), column(marked, "band", np.uint64)
+        mark = np.concatenate([np.zeros(len(key), bool), np.ones(len(one), bool)])
+        ids = np.concatenate([column(plain, "set", np.int64), column(marked, "set", np.int64)])
+        key, ids, mark, first, size = _runs(np.concatenate([key, one]), ids, mark)
+        if len(key):
+            who = mix(np.add.reduceat(mix(ids.view(np.uint64)), first))
+            partial = np.isin(key[first], one)
+            key = np.repeat(np.where(partial, key[first], who), size)
+        several = np.repeat(size > 1, size)
+        return pa.table({
+            "meeting": np.concatenate([key[several].view(np.int64), column(named, "band", np.int64)]),
+            "set": np.concatenate([ids[several], column(named, "set", np.int64)]),
+        })
+
+    sent = docs.select(text).mapInArrow(split, "block int, kind int, band binary, set binary")
+    return sent.groupBy("block").applyInArrow(gather, "meeting long, set long").distinct()
 
 
 def in_groups(rows: DataFrame, key: str, member: str, limit: int, blocks: int) -> DataFrame:
@@ -216,20 +229,28 @@ def similar_sketches(table: pa.Table, percent: int) -> pa.Table:
     """Edges between rows of equal group whose sketches differ little enough for a link."""
     order = np.argsort(table.column("group").to_numpy(), kind="stable")
     group, name, size = (table.column(c).to_numpy()[order] for c in ("group", "set", "n_shingles"))
-    bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH)[order]
-    end = np.searchsorted(group, group, side="right")
-    rows, found = np.arange(len(group)), []
-    for step in range(1, len(group)):  # each row with the one `step` places after it
-        rows = rows[rows + step < end[rows]]
-        if not len(rows):
-            break
-        for i in range(0, len(rows), 8192):
-            x = rows[i : i + 8192]
-            y = x + step
-            differ = np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64)
-            near = differ <= only_once(percent, size[x] + size[y])
-            found.append((x[near], y[near]))
-    pairs = [np.concatenate([f[k] for f in found] or [rows[:0]]) for k in (0, 1)]
+    start, end = np.searchsorted(group, group), np.searchsorted(group, group, side="right")
+    kept = table.column("sketch").combine_chunks()
+    words = pc.binary_length(kept).to_numpy(zero_copy_only=False)[order].astype(np.int64) // 8
+    # The rows of a group are compared at the length of its shortest sketch.
+    least = np.minimum.reduceat(words, np.unique(start))[np.searchsorted(np.unique(start), start)] if len(words) else words
+    found = []
+    for length in np.unique(least):
+        own = np.flatnonzero(least == length)
+        bits = np.stack([folded(np.frombuffer(kept[int(k)].as_buffer(), np.uint64), length) for k in order[own]])
+        last = np.searchsorted(own, end[own])
+        rows = np.arange(len(own))
+        for step in range(1, len(own)):  # each row with the one `step` places after it
+            rows = rows[rows + step < last[rows]]
+            if not len(rows):
+                break
+            for i in range(0, len(rows), max(1, (1 << 17) // length)):
+                x = rows[i : i + max(1, (1 << 17) // length)]
+                y = x + step
+                differ = np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64)
+                near = differ <= only_once(percent, size[own[x]] + size[own[y]])
+                found.append((own[x[near]], own[y[near]]))
+    pairs = [np.concatenate([f[k] for f in found] + [order[:0]]) for k in (0, 1)]
     return forest(name[pairs[0]], name[pairs[1]])
 
 
@@ -288,7 +309,7 @@ def group_documents(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "
         for batch in batches:
             for start, stop, texts in each_piece(batch.column(text)):
                 grams, offsets = shingle_sets(texts, n)
-                bits = [x.tobytes() for x in sketches(grams, offsets)]
+                bits = [sketch(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key).slice(start, stop - start), pa.array(np.diff(offsets)), pa.array(set_names(grams, offsets)), pa.array(bits, pa.binary())],
                     names=[key, "n_shingles", "set", "sketch"],
@@ -305,11 +326,11 @@ def group_documents(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "
     named = stored(texts.mapInArrow(name, f"`{key}` {kind}, n_shingles long, set long, sketch binary"), "shingle-sets")
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = 1 << max(8, (total * 3 // 10 // BLOCK).bit_length())
-    met = stored(_meetings(docs, text, n, percent, blocks).select("band", F.col("a").alias("set")).distinct(), "band-rows")
+    met = stored(_meetings(docs, text, n, percent, blocks), "meetings")
     first = stored(
         named.where("n_shingles > 0").groupBy("set").agg(F.min(key).alias(key), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")), "distinct-sets"
     )
-    sketched = in_groups(met, "band", "set", BAND_ROWS, blocks).join(first.select("set", "n_shingles", "sketch"), "set")
+    sketched = in_groups(met, "meeting", "set", MEETING_ROWS, blocks).join(first.select("set", "n_shingles", "sketch"), "set")
     edges = sketched.groupBy("block").applyInArrow(lambda t: similar_sketches(t, percent), "a long, b long")
     families = components(edges)
     members = stored(
