@@ -135,7 +135,8 @@ def build_trees(languages: list[str], owner: np.ndarray, grams: np.ndarray, coun
         place = np.minimum(np.searchsorted(contexts, tail), len(contexts) - 1)
         state = np.where(contexts[place] == tail, base + place, state).astype(np.int32)
         base, known = base + len(contexts), contexts
-    return ContextTrees(languages, symbol.astype(np.int32), state, np.concatenate(tables).reshape(-1, len(languages)))
+    bits = np.concatenate(tables)
+    return ContextTrees(languages, symbol.astype(np.int32), state, bits.reshape(len(bits) * width, len(languages)))
 
 
 def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", min_share: float = MIN_SHARE) -> ContextTrees:
