@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import CATEGORY_COLUMNS, category_index_column
-from tarmac.session import materialize
+from tarmac.session import stored
 
 # Dictionaries up to this many entries are broadcast to every task; larger
 # ones are joined by a shuffle instead.
@@ -56,7 +56,7 @@ class Dictionaries:
 
 
 def fit_dictionaries(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> Dictionaries:
-    table = materialize(category_dictionary(df, columns))
+    table = stored(category_dictionary(df, columns))
     found = {r["column"]: int(r["size"]) for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("size")).collect()}
     return Dictionaries(table=table, sizes={c: found.get(c, 0) for c in columns})
 

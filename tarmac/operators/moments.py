@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import materialize
+from tarmac.session import stored
 
 
 @dataclass
@@ -150,7 +150,7 @@ def grouped_moments(df: DataFrame, columns: list[str], by: list[str]) -> DataFra
             for i, x in enumerate(names)
         ],
     )
-    stats = materialize(stats)
+    stats = stored(stats)
     shifts = stats.select(*[F.col(k).alias(f"_key{j}") for j, k in enumerate(by)], *[f"h{i}" for i in range(p)])
     if stats.count() <= BROADCAST_GROUP_LIMIT:
         shifts = F.broadcast(shifts)
@@ -177,7 +177,10 @@ def mean_and_stddev(df: DataFrame, columns: list[str]) -> tuple[list[float], lis
     """Mean and sample standard deviation of each column; 0 for a constant column."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(c)).alias(f"m{i}") for i, c in enumerate(columns)]
-    aggs += [F.stddev_samp(F.col(c)).alias(f"s{i}") for i, c in enumerate(columns)]
+    # Merged partial states give a constant column a tiny deviation instead of 0.
+    aggs += [
+        F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_samp(c)).alias(f"s{i}") for i, c in enumerate(columns)
+    ]
     row = df.agg(*aggs).collect()[0]
     means = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else float("nan") for i in range(len(columns))]
     stds = [float(row[f"s{i}"]) if row[f"s{i}"] is not None else 0.0 for i in range(len(columns))]

@@ -71,7 +71,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
         lo, hi = float(row[f"lo{c_i}"]), float(row[f"hi{c_i}"])
         t.candidates = sorted({lo, hi, *[float(v) for v in row[f"q{t_i}"]]})
 
-    for _ in range(64):
+    while True:  # each round narrows every open bracket
         open_targets = [t for t in targets if t.n and t.answer is None]
         if not open_targets:
             break

@@ -24,7 +24,7 @@ from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
 from tarmac.plans.scoring import fit_frozen_model
 from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
-from tarmac.session import materialize, results_root, spread
+from tarmac.session import results_root, stored
 from tarmac.sources import csv as landed_csv
 from tarmac.sources.records import read_table, type_records
 
@@ -41,23 +41,13 @@ def _clean(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFr
     return cleaning.clean_flights(_raw(spark, tables_dir, name))
 
 
-def _reused_clean(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFrame:
-    """Cleaned records for jobs that pass over them several times.
-
-    They are spread over the cores when the scan is narrower than that, so
-    later passes do not all run in the scan's few tasks. Single-pass jobs
-    read `_clean` and add no shuffle.
-    """
-    return spread(_clean(spark, tables_dir, name))
-
-
 def _clean_once(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> DataFrame:
     """Cleaned records written once, for fits that pass over them several times.
 
     Typing the text fields is the costly part of a pass; the written table
     is read back instead of parsing again, and survives a lost executor.
     """
-    return materialize(_reused_clean(spark, tables_dir, name))
+    return stored(_clean(spark, tables_dir, name))
 
 
 def _scaled(features: list[str]) -> list[str]:
@@ -68,7 +58,7 @@ def _featurized(spark: SparkSession, tables_dir: str):
     """Cleaned training records with stages fitted on all of them, materialized once."""
     clean = _clean_once(spark, tables_dir)
     model = fit_features(clean, ALL)
-    return model, materialize(model.transform(clean))
+    return model, stored(model.transform(clean))
 
 
 # Typing and cleaning
@@ -240,7 +230,7 @@ def outlier_fence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outlier_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records whose outlier score lies strictly below the fence; fails if none."""
     model, scored = _outlier_scored(spark, tables_dir)
-    kept = materialize(scored.where(F.col("score") < F.lit(model.fence.upper)).select(*MODEL_COLUMNS, "score"))
+    kept = stored(scored.where(F.col("score") < F.lit(model.fence.upper)).select(*MODEL_COLUMNS, "score"))
     cleaning.require_rows(kept, "the rows below the outlier fence")
     return kept
 
@@ -249,7 +239,7 @@ def approx_outlier_removal(spark: SparkSession, tables_dir: str, relative_error:
     """Outlier removal with quartiles of the score within a rank error of 0.1%."""
     model, scored = _outlier_scored(spark, tables_dir, relative_error)
     fence = model.fence.upper
-    kept = materialize(scored.where(F.col("score") < F.lit(fence)).select(*MODEL_COLUMNS, "score", F.lit(fence).alias("fence")))
+    kept = stored(scored.where(F.col("score") < F.lit(fence)).select(*MODEL_COLUMNS, "score", F.lit(fence).alias("fence")))
     cleaning.require_rows(kept, "the rows below the outlier fence")
     return kept
 
@@ -305,8 +295,8 @@ def per_carrier_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_predictions(spark: SparkSession, tables_dir: str):
-    frozen = fit_frozen_model(_reused_clean(spark, tables_dir))
-    scored = materialize(frozen.predict(_clean(spark, tables_dir, EVALUATION)).select(*MODEL_COLUMNS, "prediction"))
+    frozen = fit_frozen_model(_clean(spark, tables_dir))
+    scored = stored(frozen.predict(_clean(spark, tables_dir, EVALUATION)).select(*MODEL_COLUMNS, "prediction"))
     return frozen, scored
 
 
@@ -343,39 +333,39 @@ def _finish(spark: SparkSession, name: str, result: experiments.Evaluation) -> D
 
 def holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default mode: random holdout of 30%, training outliers removed, linear and tree models."""
-    return _finish(spark, "holdout_experiment", experiments.holdout(_reused_clean(spark, tables_dir), 0.3))
+    return _finish(spark, "holdout_experiment", experiments.holdout(_clean(spark, tables_dir), 0.3))
 
 
 def keyed_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default mode with the content-keyed split, so reruns give the same sides."""
-    return _finish(spark, "keyed_holdout_experiment", experiments.holdout(_reused_clean(spark, tables_dir), 0.3, keyed=True))
+    return _finish(spark, "keyed_holdout_experiment", experiments.holdout(_clean(spark, tables_dir), 0.3, keyed=True))
 
 
 def all_features_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-variables mode: both models read all 15 scaled features; a correlation report is written."""
-    result = experiments.holdout(_reused_clean(spark, tables_dir), 0.3, model_features=ALL, correlation_report=True)
+    result = experiments.holdout(_clean(spark, tables_dir), 0.3, model_features=ALL, correlation_report=True)
     return _finish(spark, "all_features_experiment", result)
 
 
 def external_test_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Separate-test mode: train on the training years, test on the evaluation year."""
-    result = experiments.external_test(_reused_clean(spark, tables_dir), _reused_clean(spark, tables_dir, EVALUATION))
+    result = experiments.external_test(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION))
     return _finish(spark, "external_test_experiment", result)
 
 
 def leak_free_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout where every stage is fitted on the training side only."""
-    return _finish(spark, "leak_free_holdout_experiment", experiments.leak_free_holdout(_reused_clean(spark, tables_dir), 0.3))
+    return _finish(spark, "leak_free_holdout_experiment", experiments.leak_free_holdout(_clean(spark, tables_dir), 0.3))
 
 
 def test_fraction_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default mode at test fractions 0.1 to 0.5."""
-    return experiments.fraction_sweep(_reused_clean(spark, tables_dir), [0.1, 0.2, 0.3, 0.4, 0.5])
+    return experiments.fraction_sweep(_clean(spark, tables_dir), [0.1, 0.2, 0.3, 0.4, 0.5])
 
 
 def rolling_year_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on each flight year, test on the next, over both tables together."""
-    both = _reused_clean(spark, tables_dir).unionByName(_reused_clean(spark, tables_dir, EVALUATION))
+    both = _clean(spark, tables_dir).unionByName(_clean(spark, tables_dir, EVALUATION))
     return experiments.rolling_years(both)
 
 

@@ -26,7 +26,7 @@ from tarmac.operators.scaling import FeatureModel, fit_features
 from tarmac.operators.split import SIDE, SPLIT_SEED, keyed_side, random_side, sides
 from tarmac.operators.tree import fit_tree, predict_tree
 from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, scaled_column
-from tarmac.session import keep, materialize
+from tarmac.session import keep, stored
 from tarmac.sources.sink import write_results
 
 METRICS_DDL = "model string, n_train bigint, n_test bigint, rmse double, r2 double, adj_r2 double"
@@ -109,7 +109,7 @@ def holdout(clean: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED, keyed: boo
     require_rows(clean, "the cleaned input")
     model, featurized = featurize(clean)
     side = keyed_side(t, seed) if keyed else random_side(t, seed)
-    table = materialize(featurized.withColumn(SIDE, side))
+    table = stored(featurized.withColumn(SIDE, side))
     clean.unpersist()
     train, test = sides(table)
     result = fit_and_evaluate(train, test, model_features, keep_training=correlation_report)
@@ -137,12 +137,12 @@ def fraction_sweep(clean: DataFrame, fractions: list[float], seed: int = SPLIT_S
     clean = keep(clean)
     require_rows(clean, "the cleaned input")
     _, featurized = featurize(clean)
-    table = materialize(featurized.withColumn("_draw", F.lit(0)))
+    table = stored(featurized.withColumn("_draw", F.lit(0)))
     clean.unpersist()
     spark = clean.sparkSession
     rows = []
     for i, t in enumerate(fractions):
-        split = materialize(table.withColumn(SIDE, random_side(t, seed + 1000 * (i + 1))))
+        split = stored(table.withColumn(SIDE, random_side(t, seed + 1000 * (i + 1))))
         train, test = sides(split)
         ev = fit_and_evaluate(train, test, CORE)
         rows += [(float(t), *r) for r in ev.metrics.collect()]
@@ -156,8 +156,8 @@ def external_test(train_clean: DataFrame, test_clean: DataFrame, model_features:
     require_rows(train_clean, "the cleaned training input")
     require_rows(test_clean, "the cleaned test input")
     model = fit_features(train_clean, ALL)
-    train = materialize(model.transform(train_clean))
-    test = materialize(model.transform(test_clean))
+    train = stored(model.transform(train_clean))
+    test = stored(model.transform(test_clean))
     train_clean.unpersist()
     test_clean.unpersist()
     return fit_and_evaluate(train, test, model_features)
@@ -166,7 +166,7 @@ def external_test(train_clean: DataFrame, test_clean: DataFrame, model_features:
 def leak_free_holdout(clean: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED) -> Evaluation:
     """Split the cleaned rows first, then run the separate-test mode on the two sides."""
     require_fraction(t)
-    table = materialize(clean.withColumn(SIDE, random_side(t, seed)))
+    table = stored(clean.withColumn(SIDE, random_side(t, seed)))
     train, test = sides(table)
     return external_test(train, test)
 

@@ -18,7 +18,7 @@ from tarmac.operators.linear import LinearModel, fit_linear
 from tarmac.operators.outliers import OutlierModel, fit_outlier_model
 from tarmac.operators.scaling import FeatureModel, Scaler, fit_features
 from tarmac.schema import ALL, CORE, LABEL, scaled_column
-from tarmac.session import keep, materialize
+from tarmac.session import keep, stored
 
 
 @dataclass
@@ -51,7 +51,7 @@ def fit_frozen_model(clean: DataFrame) -> FrozenModel:
     clean = keep(clean)
     require_rows(clean, "the cleaned training input")
     features = fit_features(clean, ALL)
-    featurized = materialize(features.transform(clean))
+    featurized = stored(features.transform(clean))
     clean.unpersist()
     outliers = fit_outlier_model(featurized, [scaled_column(f) for f in ALL], names=ALL)
     kept = keep(outliers.score(featurized).where(F.col("score") < F.lit(outliers.fence.upper)))

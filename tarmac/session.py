@@ -77,33 +77,6 @@ def _remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and cut its lineage.
-
-    Used where a table feeds several fits or holds a random draw: a lost
-    executor then re-reads the written rows instead of recomputing them.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a table read in fewer partitions than the cluster has cores round-robin.
-
-    A small table stored as one Parquet row group reads as one split, so
-    every later pass over it would run on one core. A table big enough to
-    matter already reads in at least that many splits and is returned
-    unchanged, with no shuffle added. Apply it right above a scan's filters
-    and projections: below them, a filter would be pushed beneath the
-    repartition anyway, and above an exchange, counting partitions under
-    adaptive execution would run the query that feeds it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def keep(df: DataFrame) -> DataFrame:
     """Cache a table that several actions read; lost blocks are recomputed."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -79,9 +79,10 @@ def field_count(line: Column) -> Column:
     """Fields in a CSV line, split at commas outside double quotes; 0 for an empty line.
 
     A field that starts with a quote runs to its closing quote (a doubled
-    quote inside is one quote), so its commas do not split.
+    quote inside is one quote), so its commas do not split. The pattern never
+    backtracks, so a field can be of any length.
     """
-    collapsed = F.regexp_replace(line, r'(^|,)"(?:[^"]|"")*("|$)', "$1q")
+    collapsed = F.regexp_replace(line, r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)', "$1q")
     return F.when(line == "", F.lit(0)).otherwise(F.size(F.split(collapsed, ",", -1)))
 
 

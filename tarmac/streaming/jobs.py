@@ -37,11 +37,15 @@ def landed_schema() -> T.StructType:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Landed Parquet record files as a stream, oldest first."""
+    """Landed Parquet record files as a stream, oldest first.
+
+    A file counts however old its date is: copies keep the date of the original.
+    """
     return (
         spark.readStream.schema(landed_schema())
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

@@ -73,3 +73,8 @@ def test_header_kinds_and_shapes(spark):
     assert shapes["f1"] == (3, 1, 1, 1, 0, 0)
     assert shapes["f2"] == (2, 1, 0, 0, 1, 0)
     assert shapes["f3"] == (2, 1, 0, 0, 0, 1)
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    line = 'a,"' + 'x,""' * 25_000 + '",b'
+    assert spark.createDataFrame([(line,)], "line string").select(field_count(F.col("line"))).first()[0] == 3

@@ -53,3 +53,11 @@ def test_moments_match_numpy(spark):
 def test_label_is_never_a_feature():
     with pytest.raises(ValueError):
         label_in(["DepDelay", "ArrDelay"])
+
+
+def test_a_constant_training_feature_scales_to_zero(spark):
+    train = spark.range(0, 5000, 1, 16).selectExpr("2007 + 0.1 AS Year", "id AS Distance")
+    scaler = fit_scaler(train, ["Year", "Distance"])
+    assert scaler.stds[0] == 0
+    row = scaler.transform(spark.createDataFrame([(2008.1, 7.0)], "Year double, Distance double")).first()
+    assert row["scaled_Year"] == 0

@@ -62,3 +62,13 @@ def test_category_counts_stream_matches_batch(spark, tmp_path):
     assert got[("Origin", "A1")] == (2, 0.0) and got[("Origin", "A2")] == (2, 1.0)
     batch = clean_flights(spark.read.parquet(landing)).count()
     assert sum(n for (c, _), (n, _) in got.items() if c == "Dest") == batch
+
+
+def test_files_dated_long_before_others_are_ingested(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, when in enumerate(("2008-04-01", "2008-02-01", "2008-03-28")):
+        _land(landing, i, [_record(f"C{i}", "A1", 5)], when)
+        jobs.run_to_end(jobs.clean_ingest(spark, landing, out, ckpt))
+    assert sorted(r.UniqueCarrier for r in spark.read.parquet(out).collect()) == ["C0", "C1", "C2"]
