@@ -25,6 +25,27 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
+class Forest:
+    """Gathers edges in little memory: of many, it keeps those that connect the same nodes."""
+
+    LIMIT = 1 << 18
+
+    def __init__(self):
+        self.parts, self.held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        self.parts.append((a, b))
+        self.held += len(a)
+        if self.held > self.LIMIT:
+            self.parts = [self.edges()]
+            self.held = 0
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        nodes, roots = local_roots(*(np.concatenate(x) for x in zip(*self.parts)))
+        apart = nodes != roots
+        return nodes[apart], roots[apart]
+
+
 #: Edges that one task can finish, 16 MB.
 SMALL = 1_000_000
 
@@ -33,16 +54,10 @@ def contract(edges: DataFrame) -> DataFrame:
     """As few edges as connect the same nodes within each partition: each node with its smallest."""
 
     def run(batches):
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        forest = Forest()
         for batch in batches:
-            a.append(batch.column(0).to_numpy())
-            b.append(batch.column(1).to_numpy())
-            if len(a) > 64:
-                nodes, roots = local_roots(np.concatenate(a), np.concatenate(b))
-                a, b = [nodes], [roots]
-        nodes, roots = local_roots(np.concatenate(a), np.concatenate(b))
-        apart = nodes != roots
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(roots[apart])], names=["a", "b"])
+            forest.add(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in forest.edges()], names=["a", "b"])
 
     return edges.mapInArrow(run, "a long, b long")
 

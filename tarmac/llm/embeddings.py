@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import components, local_roots
+from tarmac.llm.components import Forest, components
 from tarmac.session import stored
 
 #: Rows of one side that meet in one task.
@@ -47,17 +47,18 @@ def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, good
 
 
-def count_links(residents: np.ndarray, members: np.ndarray, weights: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Summed weights of each resident's neighbours, and all links as places in both sides."""
-    total, left, right = np.zeros(len(residents), np.int64), [], []
+def count_links(
+    residents: np.ndarray, members: np.ndarray, weights: np.ndarray, names: tuple[np.ndarray, np.ndarray], cosine: float
+) -> tuple[np.ndarray, Forest]:
+    """Summed weights of each resident's neighbours, and edges that connect all that are linked."""
+    total, forest = np.zeros(len(residents), np.int64), Forest()
     rows = max(1, (1 << 18) // max(1, len(members)))
     for start in range(0, len(residents), rows):
         near = residents[start : start + rows] @ members.T >= cosine
         total[start : start + rows] = near @ weights
         a, b = np.nonzero(near)
-        left.append(a + start)
-        right.append(b)
-    return total, np.concatenate(left or [np.zeros(0, int)]), np.concatenate(right or [np.zeros(0, int)])
+        forest.add(names[0][a + start], names[1][b])
+    return total, forest
 
 
 def link_embeddings(
@@ -129,15 +130,13 @@ def link_embeddings(
         name, n = table.column("class").to_numpy(), table.column("n").to_numpy()
         is_left = table.column("left").to_numpy()
         a, b = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-        total, x, y = count_links(unit[a], unit[b], n[b], cosine)
+        total, forest = count_links(unit[a], unit[b], n[b], (name[a], name[b]), cosine)
         own = np.isin(name[a], name[b])  # each vector is its own neighbour where it meets itself
-        x, y = name[a][x], name[b][y]
-        nodes, roots = local_roots(x[x != y], y[x != y])
-        apart = nodes != roots
+        nodes, roots = forest.edges()
         return pa.table({
-            "class": np.concatenate([name[a], nodes[apart]]),
-            "links": np.concatenate([total - own * 1, np.zeros(apart.sum(), np.int64)]),
-            "root": pa.array(np.concatenate([name[a], roots[apart]])),
+            "class": np.concatenate([name[a], nodes]),
+            "links": np.concatenate([total - own, np.zeros(len(nodes), np.int64)]),
+            "root": pa.array(np.concatenate([name[a], roots])),
         })
 
     met = stored(

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import components, local_roots
+from tarmac.llm.components import Forest, components
 from tarmac.llm.text import Texts, each_piece, mix, word_hashes
 from tarmac.session import stored
 
@@ -218,13 +218,6 @@ def in_groups(rows: DataFrame, key: str, member: str, limit: int, blocks: int) -
     return dealt.drop("parts", "own", "other").withColumn("block", F.pmod("group", F.lit(blocks)).cast("int"))
 
 
-def forest(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """The fewest edges that connect what the edges a-b do."""
-    nodes, roots = local_roots(a, b)
-    apart = nodes != roots
-    return pa.table({"a": nodes[apart], "b": roots[apart]})
-
-
 def similar_sketches(table: pa.Table, percent: int) -> pa.Table:
     """Edges between rows of equal group whose sketches differ little enough for a link."""
     order = np.argsort(table.column("group").to_numpy(), kind="stable")
@@ -234,7 +227,7 @@ def similar_sketches(table: pa.Table, percent: int) -> pa.Table:
     words = pc.binary_length(kept).to_numpy(zero_copy_only=False)[order].astype(np.int64) // 8
     # The rows of a group are compared at the length of its shortest sketch.
     least = np.minimum.reduceat(words, np.unique(start))[np.searchsorted(np.unique(start), start)] if len(words) else words
-    found = []
+    forest = Forest()
     for length in np.unique(least):
         own = np.flatnonzero(least == length)
         bits = np.stack([folded(np.frombuffer(kept[int(k)].as_buffer(), np.uint64), length) for k in order[own]])
@@ -249,9 +242,8 @@ def similar_sketches(table: pa.Table, percent: int) -> pa.Table:
                 y = x + step
                 differ = np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64)
                 near = differ <= only_once(percent, size[own[x]] + size[own[y]])
-                found.append((own[x[near]], own[y[near]]))
-    pairs = [np.concatenate([f[k] for f in found] + [order[:0]]) for k in (0, 1)]
-    return forest(name[pairs[0]], name[pairs[1]])
+                forest.add(name[own[x[near]]], name[own[y[near]]])
+    return pa.table(dict(zip(("a", "b"), forest.edges())))
 
 
 def multiply_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -284,13 +276,12 @@ def linked_sets(table: pa.Table, percent: int) -> pa.Table:
     group, name = (table.column(c).to_numpy()[order] for c in ("group", "set"))
     grams = table.column("grams").combine_chunks()
     start = np.flatnonzero(np.diff(group, prepend=group[:1] - 1)) if len(group) else []
-    left, right = [name[:0]], [name[:0]]
+    forest = Forest()
     for i, j in zip(start, np.append(start[1:], len(group)).astype(int)):
         if j - i > 1:
             a, b = multiply_rows([np.frombuffer(grams[int(k)].as_buffer(), np.uint64) for k in order[i:j]], percent)
-            left.append(name[i:j][a])
-            right.append(name[i:j][b])
-    return forest(np.concatenate(left), np.concatenate(right))
+            forest.add(name[i:j][a], name[i:j][b])
+    return pa.table(dict(zip(("a", "b"), forest.edges())))
 
 
 def group_documents(docs: DataFrame, n: int = 4, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
