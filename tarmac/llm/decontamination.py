@@ -129,17 +129,24 @@ class Passages:
         Row by row, all alignments advance by one character of their passage. A
         cell holds the cost so far and, in its lower bits, where the match began.
         """
+        # Longest passages first, so that those not yet at their end stand together.
+        order = np.argsort(-np.diff(self.first)[item], kind="stable")
+        text, item, window, origin = text[order], item[order], window[order], origin[order]
         size = np.diff(self.first)[item]
         step = np.arange(self.reach)
         cost = np.repeat(step[None], len(item), 0)
         edits, start, end = (np.full(len(item), 1 << 30) for _ in range(3))
         for row in range(int(size.max(initial=-1)) + 1):
-            done = np.flatnonzero(size == row)
+            going = int(np.searchsorted(-size, -row, side="left"))
+            done = slice(going, len(cost))
             best = cost[done].argmin(1)
-            edits[done], start[done] = np.divmod(cost[done, best], COST)
+            edits[done], start[done] = np.divmod(cost[done][np.arange(len(best)), best], COST)
             end[done] = best + row - 1
-            own = self.code[np.minimum(self.first[item] + row, len(self.code) - 1)]
-            new = cost + COST * (window[:, row : row + self.reach] != own[:, None]) if row < size.max() else cost
+            cost = cost[:going]
+            if not going:
+                break
+            own = self.code[self.first[item[:going]] + row]
+            new = cost + COST * (window[:going, row : row + self.reach] != own[:, None])
             new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + COST)
             cost = np.minimum.accumulate(new - COST * step, 1) + COST * step
         good = np.flatnonzero(edits <= self.edits[item])
