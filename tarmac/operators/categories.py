@@ -3,7 +3,7 @@
 A dictionary is a small table (column, value, n, cat_index). It is built by a
 partial-then-final aggregation, so a value holding a third of all rows is
 counted map-side like any other. It is applied by a hash join that is
-broadcast only when the dictionary's row count is below a checked limit.
+broadcast only when the column's own dictionary is below a checked size.
 """
 
 from __future__ import annotations
@@ -50,10 +50,6 @@ class Dictionaries:
     table: DataFrame
     sizes: dict[str, int]
 
-    @property
-    def entries(self) -> int:
-        return sum(self.sizes.values())
-
 
 def fit_dictionaries(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> Dictionaries:
     table = stored(category_dictionary(df, columns))
@@ -65,13 +61,12 @@ def apply_dictionaries(df: DataFrame, dictionaries: Dictionaries, columns: list[
     """Add `<column>_cat` for each column; a value absent from the dictionary takes its size."""
     out = df
     original = df.columns
-    small = dictionaries.entries <= BROADCAST_ENTRY_LIMIT
     for c in columns:
         target = category_index_column(c)
         lookup = dictionaries.table.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(c), F.col("cat_index").alias(target)
         )
-        if small:
+        if dictionaries.sizes[c] <= BROADCAST_ENTRY_LIMIT:
             lookup = F.broadcast(lookup)
         out = out.join(lookup, on=c, how="left").withColumn(
             target, F.coalesce(F.col(target), F.lit(float(dictionaries.sizes[c])))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import LABEL
@@ -70,3 +70,25 @@ def prediction_sample(df: DataFrame, n: int = 20, order: list[str] | None = None
     """
     order = order or df.columns
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).select(label, prediction)
+
+
+def delay_by_route(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Per (Origin, Dest): flights, mean and exact quartiles of the delay, and the prediction's RMSE.
+
+    Delays are whole minutes, so each route's rows are first counted by delay.
+    Ranks are then found among these counts: a route that holds most flights
+    takes no more memory than any other.
+    """
+    route = ["Origin", "Dest"]
+    error = F.col(prediction) - F.col(LABEL)
+    counts = scored.groupBy(*route, LABEL).agg(F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("sse"))
+    whole = Window.partitionBy(*route)
+    ranked = counts.withColumn("upto", F.sum("n").over(whole.orderBy(LABEL))).withColumn("flights", F.sum("n").over(whole))
+    quartiles = [
+        F.min(F.when(F.col("upto") >= F.ceil(F.col("flights") * share), F.col(LABEL))).alias(name)
+        for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+    ]
+    return ranked.groupBy(*route).agg(
+        F.sum("n").alias("flights"), (F.sum(F.col(LABEL) * F.col("n")) / F.sum("n")).alias("mean_arr_delay"),
+        *quartiles, F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"),
+    )

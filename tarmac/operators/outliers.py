@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.moments import column_moments
+from tarmac.operators.moments import Moments, column_moments
 from tarmac.operators.quantiles import approx_quantiles, exact_quantiles
 
 SCORE_COLUMNS = ["z1", "z2", "z3"]
@@ -22,12 +22,18 @@ SCORE_COLUMNS = ["z1", "z2", "z3"]
 
 @dataclass
 class PrincipalAxes:
-    """Top-k eigenvectors (rows of `axes`) of the sample covariance, with eigenvalues."""
+    """Top-k eigenvectors (rows of `axes`) of the inputs' sample covariance, with eigenvalues."""
 
     inputs: list[str]
     names: list[str]
     axes: np.ndarray
     eigenvalues: np.ndarray
+    moments: Moments
+
+    def score_moments(self, columns: list[str] = SCORE_COLUMNS) -> Moments:
+        """Moments of the projected rows, which follow from those of the inputs without another pass."""
+        m = self.moments
+        return Moments(columns=list(columns), n=m.n, mean=self.axes @ m.mean, cov=self.axes @ m.cov @ self.axes.T)
 
     def project(self, df: DataFrame, outputs: list[str] = SCORE_COLUMNS) -> DataFrame:
         """Add one score per axis: the dot product with the inputs, not re-centred."""
@@ -64,7 +70,7 @@ def fit_principal_axes(df: DataFrame, inputs: list[str], k: int = 3, names: list
     for row in axes:
         if row[np.argmax(np.abs(row))] < 0:
             row *= -1.0
-    return PrincipalAxes(inputs=list(inputs), names=list(names or inputs), axes=axes, eigenvalues=values[order])
+    return PrincipalAxes(inputs=list(inputs), names=list(names or inputs), axes=axes, eigenvalues=values[order], moments=moments)
 
 
 @dataclass
@@ -99,20 +105,18 @@ def _checked_inverse(matrix: np.ndarray, what: str) -> np.ndarray:
     return np.linalg.inv(matrix)
 
 
-def fit_correlation_scorer(df: DataFrame, columns: list[str] = SCORE_COLUMNS) -> OutlierScorer:
+def correlation_scorer(m: Moments) -> OutlierScorer:
     """The outlier score z^T R^-1 z with R the Pearson correlation of the score columns.
 
     No mean is subtracted and no root taken. Fails if R is singular.
     """
-    r = column_moments(df, columns).correlation()
-    return OutlierScorer(columns=list(columns), inverse=_checked_inverse(r, "the score correlation matrix"))
+    return OutlierScorer(columns=m.columns, inverse=_checked_inverse(m.correlation(), "the score correlation matrix"))
 
 
-def fit_centered_scorer(df: DataFrame, columns: list[str] = SCORE_COLUMNS) -> OutlierScorer:
+def centered_scorer(m: Moments) -> OutlierScorer:
     """Textbook Mahalanobis distance sqrt((z - mu)^T S^-1 (z - mu)), S the sample covariance."""
-    m = column_moments(df, columns)
     return OutlierScorer(
-        columns=list(columns), inverse=_checked_inverse(m.cov, "the score covariance matrix"), center=m.mean, root=True
+        columns=m.columns, inverse=_checked_inverse(m.cov, "the score covariance matrix"), center=m.mean, root=True
     )
 
 
@@ -151,10 +155,9 @@ class OutlierModel:
 
 
 def fit_outlier_model(df: DataFrame, inputs: list[str], names: list[str] | None = None, relative_error: float | None = None) -> OutlierModel:
-    """Fit axes on `df`, the score matrix on its projections and the fence on its scores."""
+    """Fit axes and the score matrix on the moments of `df`, and the fence on its scores."""
     axes = fit_principal_axes(df, inputs, 3, names)
-    projected = axes.project(df)
-    scorer = fit_correlation_scorer(projected)
-    scored = projected.withColumn("score", scorer.score())
+    scorer = correlation_scorer(axes.score_moments())
+    scored = axes.project(df).withColumn("score", scorer.score())
     fence = fit_fence(scored, "score", relative_error)
     return OutlierModel(axes=axes, scorer=scorer, fence=fence)

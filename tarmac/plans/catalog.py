@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
-from tarmac.operators.categories import category_dictionary, unseen_categories
-from tarmac.operators.evaluation import error_by, prediction_sample as sample_pairs, regression_metrics as metrics_row
+from tarmac.operators.categories import apply_dictionaries, category_dictionary, fit_dictionaries, unseen_categories
+from tarmac.operators.evaluation import delay_by_route, error_by, prediction_sample as sample_pairs, regression_metrics as metrics_row
 from tarmac.operators.linear import fit_linear, fit_linear_by, fit_quality_by
 from tarmac.operators.moments import correlation_table
-from tarmac.operators.outliers import fit_centered_scorer, fit_outlier_model, fit_principal_axes
+from tarmac.operators.outliers import centered_scorer, fit_outlier_model, fit_principal_axes
 from tarmac.operators.quantiles import approx_quantiles, exact_quantiles, quartile_table
 from tarmac.operators.scaling import assemble, fit_features
 from tarmac.operators.split import SIDE, keyed_side, random_side
@@ -26,7 +26,7 @@ from tarmac.plans.scoring import fit_frozen_model
 from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
 from tarmac.session import results_root, stored
 from tarmac.sources import csv as landed_csv
-from tarmac.sources.records import read_table, type_records
+from tarmac.sources.records import read_table, resent_files, type_records
 
 TRAINING = "ontime"
 EVALUATION = "ontime_eval"
@@ -50,6 +50,12 @@ def _clean_once(spark: SparkSession, tables_dir: str, name: str = TRAINING) -> D
     return stored(_clean(spark, tables_dir, name))
 
 
+def _indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned training records with their category indices."""
+    clean = _clean_once(spark, tables_dir)
+    return apply_dictionaries(clean, fit_dictionaries(clean))
+
+
 def _scaled(features: list[str]) -> list[str]:
     return [scaled_column(f) for f in features]
 
@@ -122,6 +128,19 @@ def csv_line_shape_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_csv.line_shape_counts(_raw(spark, tables_dir, LINES))
 
 
+def resent_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, records that an earlier file had already sent."""
+    return resent_files(_raw(spark, tables_dir))
+
+
+def delay_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and mean arrival delay per scheduled departure hour and carrier; 2400 is hour 24."""
+    hour = F.floor(F.col("CRSDepTime") / 60).cast("int").alias("hour")
+    return _clean(spark, tables_dir).groupBy(hour, "UniqueCarrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(LABEL).alias("mean_arr_delay")
+    )
+
+
 # Splits and features
 
 
@@ -142,9 +161,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned record's 15 predictors, unscaled, as one array next to its label."""
-    clean = _clean_once(spark, tables_dir)
-    model = fit_features(clean, ALL)
-    return model.index(clean).select(LABEL, assemble(ALL).alias("features"))
+    return _indexed(spark, tables_dir).select(LABEL, assemble(ALL).alias("features"))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,9 +193,7 @@ def unseen_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair among the 15 features and the label."""
-    clean = _clean_once(spark, tables_dir)
-    model = fit_features(clean, ALL)
-    return correlation_table(model.index(clean), ALL + [LABEL])
+    return correlation_table(_indexed(spark, tables_dir), ALL + [LABEL])
 
 
 def exact_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,9 +229,9 @@ def mahalanobis_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centered_mahalanobis_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records with the textbook Mahalanobis distance of their component scores."""
     _, featurized = _featurized(spark, tables_dir)
-    projected = fit_principal_axes(featurized, _scaled(ALL), 3, names=ALL).project(featurized)
-    scorer = fit_centered_scorer(projected)
-    return projected.select(*MODEL_COLUMNS, "z1", "z2", "z3", scorer.score().alias("score"))
+    axes = fit_principal_axes(featurized, _scaled(ALL), 3, names=ALL)
+    scorer = centered_scorer(axes.score_moments())
+    return axes.project(featurized).select(*MODEL_COLUMNS, "z1", "z2", "z3", scorer.score().alias("score"))
 
 
 def outlier_fence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,11 +292,18 @@ def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tree_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each CORE feature's share in the tree's variance reduction, next to its linear coefficient."""
+    _, featurized = _featurized(spark, tables_dir)
+    linear = fit_linear(featurized, _scaled(CORE), LABEL)
+    importances = fit_tree(featurized, _scaled(CORE), LABEL).featureImportances.toArray()
+    rows = [(f, float(c), float(i)) for f, c, i in zip(CORE, linear.coefficients, importances)]
+    return spark.createDataFrame(rows, "feature string, coefficient double, importance double")
+
+
 def per_year_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares model per flight year on the 15 features z-scored within the year."""
-    clean = _clean_once(spark, tables_dir)
-    model = fit_features(clean, ALL)
-    fits = fit_linear_by(model.index(clean), ["Year"], ALL, LABEL, standardized=True)
+    fits = fit_linear_by(_indexed(spark, tables_dir), ["Year"], ALL, LABEL, standardized=True)
     return fits.select("Year", "term", "coefficient", "n")
 
 
@@ -323,6 +345,11 @@ def prediction_error_by_carrier(spark: SparkSession, tables_dir: str) -> DataFra
     return error_by(scored, "UniqueCarrier")
 
 
+def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route of the evaluation year: flights, delay quartiles and the batch predictions' RMSE."""
+    return delay_by_route(_batch_predictions(spark, tables_dir)[1])
+
+
 # Run modes
 
 
@@ -331,9 +358,9 @@ def _finish(spark: SparkSession, name: str, result: experiments.Evaluation) -> D
     return result.metrics
 
 
-def holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default mode: random holdout of 30%, training outliers removed, linear and tree models."""
-    return _finish(spark, "holdout_experiment", experiments.holdout(_clean(spark, tables_dir), 0.3))
+def holdout_experiment(spark: SparkSession, tables_dir: str, t: float = 0.3) -> DataFrame:
+    """Default mode: random holdout of a share t, training outliers removed, linear and tree models."""
+    return _finish(spark, "holdout_experiment", experiments.holdout(_clean(spark, tables_dir), t))
 
 
 def keyed_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,7 +396,20 @@ def rolling_year_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.rolling_years(both)
 
 
-def csv_holdout_experiment(spark: SparkSession, csv_paths: list[str] | str) -> DataFrame:
+def _clean_csv(spark: SparkSession, csv_paths: list[str] | str) -> DataFrame:
+    return cleaning.clean_typed(landed_csv.csv_scan(spark, csv_paths))
+
+
+def csv_holdout_experiment(spark: SparkSession, csv_paths: list[str] | str, t: float = 0.3) -> DataFrame:
     """Default mode on landed CSV files read under the fixed schema."""
-    clean = cleaning.clean_typed(landed_csv.csv_scan(spark, csv_paths))
-    return _finish(spark, "csv_holdout_experiment", experiments.holdout(clean, 0.3))
+    return _finish(spark, "csv_holdout_experiment", experiments.holdout(_clean_csv(spark, csv_paths), t))
+
+
+def csv_external_test_experiment(spark: SparkSession, train_paths: list[str] | str, test_paths: list[str] | str) -> DataFrame:
+    """Separate-test mode on two lists of landed CSV files; both models' metrics in one row."""
+    result = experiments.external_test(_clean_csv(spark, train_paths), _clean_csv(spark, test_paths))
+    metrics = _finish(spark, "csv_external_test_experiment", result)
+    return metrics.groupBy("n_train", "n_test").agg(*[
+        F.max(F.when(F.col("model") == model, F.col(metric))).alias(f"{model}_{metric}")
+        for model in experiments.MODELS for metric in ("rmse", "r2", "adj_r2")
+    ])

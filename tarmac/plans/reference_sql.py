@@ -220,10 +220,21 @@ def _quartiles() -> str:
 
 EXACT_QUARTILES_SQL = _quartiles()
 
-PER_CARRIER_ROW_COUNTS_SQL = (
-    f"SELECT \"UniqueCarrier\", count(*)::BIGINT AS n FROM ({_clean('ontime')}) GROUP BY 1"
+DELAY_BY_DEPARTURE_HOUR_SQL = (
+    f'SELECT CAST(floor("CRSDepTime" / 60) AS INTEGER) AS hour, "UniqueCarrier", count(*)::BIGINT AS flights, '
+    f'avg("ArrDelay")::DOUBLE AS mean_arr_delay FROM ({_clean("ontime")}) GROUP BY 1, 2'
 )
 
+_FIELD_LIST = ", ".join(f'"{name}"' for name, _ in RECORD_FIELDS)
+
+RESENT_FILE_CHECK_SQL = f"""
+WITH marked AS (
+  SELECT *, min(landed_at) OVER (PARTITION BY {_FIELD_LIST}) < landed_at AS resent FROM ontime
+)
+SELECT source_file, count(*)::BIGINT AS records, count(DISTINCT ROW({_FIELD_LIST}))::BIGINT AS distinct_records,
+  count(*) FILTER (resent)::BIGINT AS resent_records, count(*) FILTER (resent) / count(*) AS resent_share
+FROM marked GROUP BY source_file"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the jobs the SQL above states exactly."""
@@ -246,4 +257,6 @@ def reference_queries() -> dict[str, str]:
         "unseen_category_counts": UNSEEN_CATEGORY_COUNTS_SQL,
         "correlation_matrix": CORRELATION_MATRIX_SQL,
         "exact_quartiles": EXACT_QUARTILES_SQL,
+        "delay_by_departure_hour": DELAY_BY_DEPARTURE_HOUR_SQL,
+        "resent_file_check": RESENT_FILE_CHECK_SQL,
     }

@@ -8,14 +8,20 @@ when category indices are needed), so it serves batch tables and streams alike.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.categories import Dictionaries
 from tarmac.operators.cleaning import require_rows
 from tarmac.operators.linear import LinearModel, fit_linear
-from tarmac.operators.outliers import OutlierModel, fit_outlier_model
+from tarmac.operators.moments import Moments
+from tarmac.operators.outliers import Fence, OutlierModel, OutlierScorer, PrincipalAxes, fit_outlier_model
 from tarmac.operators.scaling import FeatureModel, Scaler, fit_features
 from tarmac.schema import ALL, CORE, LABEL, scaled_column
 from tarmac.session import keep, stored
@@ -59,3 +65,59 @@ def fit_frozen_model(clean: DataFrame) -> FrozenModel:
     linear = fit_linear(kept, [scaled_column(f) for f in CORE], LABEL)
     kept.unpersist()
     return FrozenModel(features=features, outliers=outliers, linear=linear, n_train=n_train)
+
+
+def save_model(model: FrozenModel, path: str) -> None:
+    """Write the frozen state under `path`, the dictionaries first, so that a stopped write leaves no model."""
+    table = model.features.dictionaries.table
+    dictionaries = f"dictionaries-{uuid.uuid4().hex}"
+    table.write.parquet(f"{path}/{dictionaries}")
+    axes = vars(model.outliers.axes)
+    state = {
+        "sizes": model.features.dictionaries.sizes,
+        "scaler": vars(model.features.scaler),
+        "axes": axes | {"moments": vars(axes["moments"])},
+        "scorer": vars(model.outliers.scorer),
+        "fence": vars(model.outliers.fence),
+        "linear": vars(model.linear),
+        "n_train": model.n_train,
+    }
+    row = (dictionaries, json.dumps(state, default=np.ndarray.tolist))
+    table.sparkSession.createDataFrame([row], "dictionaries string, state string").coalesce(1).write.parquet(f"{path}/state")
+
+
+def load_model(spark: SparkSession, path: str) -> FrozenModel:
+    """The model that `save_model` wrote under `path`."""
+    row = spark.read.parquet(f"{path}/state").first()
+    state = json.loads(row["state"])
+    table = spark.read.parquet(f"{path}/{row['dictionaries']}")
+    axes, scorer = state["axes"], state["scorer"]
+    moments = axes["moments"]
+    axes |= {
+        "axes": np.array(axes["axes"]),
+        "eigenvalues": np.array(axes["eigenvalues"]),
+        "moments": Moments(**moments | {"mean": np.array(moments["mean"]), "cov": np.array(moments["cov"])}),
+    }
+    return FrozenModel(
+        features=FeatureModel(Dictionaries(table, state["sizes"]), Scaler(**state["scaler"])),
+        outliers=OutlierModel(
+            PrincipalAxes(**axes), OutlierScorer(**scorer | {"inverse": np.array(scorer["inverse"])}), Fence(**state["fence"])
+        ),
+        linear=LinearModel(**state["linear"] | {"coefficients": np.array(state["linear"]["coefficients"])}),
+        n_train=state["n_train"],
+    )
+
+
+def saved_model(clean: DataFrame, path: str) -> FrozenModel:
+    """The model saved under `path`; where there is none yet, one is fitted on `clean` and saved.
+
+    A stream that takes its model from here scores with the same one after every
+    restart, whatever has become of the training records since.
+    """
+    try:
+        return load_model(clean.sparkSession, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    save_model(fit_frozen_model(clean), path)
+    return load_model(clean.sparkSession, path)

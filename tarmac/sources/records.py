@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import parse_field
-from tarmac.schema import LANDING_COLUMNS, RECORD_FIELDS
+from tarmac.schema import LANDING_COLUMNS, RECORD_FIELDS, RECORD_NAMES
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,21 @@ def type_records(raw: DataFrame) -> DataFrame:
     carried = [c for c in LANDING_COLUMNS if c in raw.columns]
     typed = [parse_field(F.col(name), kind).alias(name) for name, kind in RECORD_FIELDS]
     return raw.select(*carried, *typed)
+
+
+def resent_files(records: DataFrame) -> DataFrame:
+    """Per landed file, how many of its records another file had sent before.
+
+    Two records are the same when all 29 fields are equal as text, null only to
+    null. They are compared by a 128-bit digest, so only short keys are shuffled.
+    A repeat inside one file doesn't count as resent, nor does the first sending.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*RECORD_NAMES))))
+    copies = records.groupBy("source_file", digest.alias("record")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("landed_at")
+    )
+    earlier = F.min("landed_at").over(Window.partitionBy("record")) < F.col("landed_at")
+    per_file = copies.withColumn("resent", F.when(earlier, F.col("n")).otherwise(0)).groupBy("source_file").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_records"), F.sum("resent").alias("resent_records")
+    )
+    return per_file.withColumn("resent_share", F.col("resent_records") / F.col("records"))

@@ -11,7 +11,6 @@ simply no longer read.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +20,17 @@ RUNS = "runs"
 COMMITS = "_commits"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+def _next_version(last: tuple[str, str] | None) -> str:
+    """Runs are numbered on from the last committed one, so no machine's clock decides which is newest."""
+    number = int(last[0].split("-")[0]) + 1 if last else 0
+    return f"{number:020d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_results(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write `df` as the new result at `target`; returns the committed version."""
     spark = df.sparkSession
     target = target.rstrip("/")
-    version = _new_version()
+    version = _next_version(latest_version(spark, target))
     df.write.format(fmt).mode("errorifexists").save(f"{target}/{RUNS}/{version}")
     commit = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc), fmt)], "version string, committed_at timestamp, format string"

@@ -11,7 +11,8 @@ stopped job restarts where it left off and no file is lost or read twice:
   micro-batch as a new committed version of a result table.
 
 Models are fitted once, before a stream starts, and applied as frozen
-literals and broadcast dictionaries.
+literals and broadcast dictionaries. `plans.scoring.saved_model` keeps one on
+storage, so a restarted stream goes on with the model it began with.
 """
 
 from __future__ import annotations

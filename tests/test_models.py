@@ -3,14 +3,14 @@ import pytest
 
 from tarmac.operators.evaluation import adjusted_r2, error_sums, metrics_from_sums
 from tarmac.operators.linear import fit_linear, fit_linear_by, fit_quality_by
-from tarmac.operators.moments import grouped_moments
-from tarmac.operators.outliers import fit_correlation_scorer
+from tarmac.operators.moments import column_moments, grouped_moments
+from tarmac.operators.outliers import centered_scorer, correlation_scorer, fit_principal_axes
 from tarmac.operators.tree import fit_tree, predict_tree
 
 
 def test_outlier_score_uses_correlation_inverse(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 1.0), (3.0, 4.0), (4.0, 3.0)], "z1 double, z2 double")
-    scorer = fit_correlation_scorer(df, ["z1", "z2"])
+    scorer = correlation_scorer(column_moments(df, ["z1", "z2"]))
     got = [round(r[0], 6) for r in df.select(scorer.score()).collect()]
     assert got == [4.0625, 4.0625, 16.5625, 16.5625]
 
@@ -18,7 +18,23 @@ def test_outlier_score_uses_correlation_inverse(spark):
 def test_singular_score_matrix_fails(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "z1 double, z2 double")
     with pytest.raises(ValueError):
-        fit_correlation_scorer(df, ["z1", "z2"])
+        correlation_scorer(column_moments(df, ["z1", "z2"]))
+
+
+def test_axes_and_centred_distance_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4)) @ rng.normal(size=(4, 4)) + [5.0, 0.0, -2.0, 1.0]
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
+    axes = fit_principal_axes(df, ["a", "b", "c", "d"])
+    values, vectors = np.linalg.eigh(np.cov(x.T))
+    assert np.allclose(axes.eigenvalues, values[::-1][:3])
+    assert np.allclose(np.abs(np.sum(axes.axes * vectors.T[::-1][:3], axis=1)), 1.0)
+    projected = axes.project(df)
+    got = np.array(projected.select("z1", "z2", "z3", centered_scorer(axes.score_moments()).score()).collect())
+    z = x @ axes.axes.T
+    centred = z - z.mean(axis=0)
+    expected = np.sqrt(np.einsum("ij,jk,ik->i", centred, np.linalg.inv(np.cov(z.T)), centred))
+    assert np.allclose(np.sort(got[:, 3]), np.sort(expected))
 
 
 def test_least_squares_matches_numpy_and_zeroes_constants(spark):

@@ -12,7 +12,8 @@ from .compare import diff, duckdb_rows
 FAST = ["clean_flights", "cleaning_funnel", "hhmm_to_minutes", "malformed_field_counts", "csv_header_check",
         "csv_line_shape_counts", "keyed_train_test_split", "index_categories", "unseen_category_counts",
         "exact_quartiles", "feature_moments", "correlation_matrix", "parse_fixed_schema", "drop_incomplete",
-        "drop_sentinel", "project_columns", "require_rows", "assemble_features"]
+        "drop_sentinel", "project_columns", "require_rows", "assemble_features",
+        "delay_by_departure_hour", "resent_file_check"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
