@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import find_passages
-from tarmac.llm.language_id import UNDETERMINED, fit_languages, predict_languages
+from tarmac.llm.language_id import fit_languages, fit_limits, predict_languages, within_limits
 from tarmac.llm.ngram_join import group_documents
 from tarmac.llm.pieces import encode_pieces
 from tarmac.llm.queries import read_table, vocabulary
@@ -20,9 +20,13 @@ from tarmac.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language learned from the labelled ones."""
+    """Documents whose text is in a language learned from the labelled ones.
+
+    The nearest learned language also has to fit: a text that takes far more bits
+    a byte than the labelled texts of that language is in none of them.
+    """
     judged = predict_languages(docs, fit_languages(docs))
-    return judged.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    return judged.where(within_limits(fit_limits(docs))).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

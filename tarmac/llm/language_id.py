@@ -28,6 +28,10 @@ ORDER = 3
 #: so a language has at most 1 / MIN_SHARE grams, however large the corpus is.
 MIN_SHARE = 1e-5
 UNDETERMINED = "und"
+#: A text is in a language if it takes at most MARGIN times the bits a byte that
+#: this share of the language's texts stays within, and SPARE bits in all, as a
+#: text of a few bytes tells little.
+TYPICAL, MARGIN, SPARE = 0.99, 1.5, 64
 
 
 def _grams(texts: Texts) -> np.ndarray:
@@ -202,3 +206,26 @@ def predict_languages(docs: DataFrame, trees: ContextTrees, text: str = "text")
 def is_held_out(key: Column, folds: int, fold: int = 2) -> Column:
     """Whether a row is kept out of training: a fixed function of its key alone."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
+
+
+def fit_limits(rows: DataFrame, text: str = "text", language: str = "lang") -> dict[str, float]:
+    """The most bits a byte that a text of each language takes.
+
+    A quarter of the labelled texts is judged by trees learned from the others,
+    since trees code the texts they have learned from too well. A language of
+    which no text in that quarter is told right has no limit.
+    """
+    labelled = rows.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
+    held_out = is_held_out(F.col("text"), 4)
+    judged = predict_languages(labelled.where(held_out), fit_languages(labelled.where(~held_out)))
+    typical = F.percentile_approx("bits_per_byte", TYPICAL, 10_000)
+    found = judged.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(typical.alias("typical")).collect()
+    return {r["lang"]: MARGIN * r["typical"] for r in found}
+
+
+def within_limits(limits: dict[str, float], text: str = "text") -> Column:
+    """Whether a row with its predicted language also fits it: false for text in no learned language."""
+    fits = F.col("lang_pred") != UNDETERMINED
+    for code, limit in limits.items():
+        fits &= (F.col("lang_pred") != code) | (F.col("bits_per_byte") <= limit + SPARE / F.octet_length(text))
+    return fits

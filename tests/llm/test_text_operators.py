@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from tarmac.llm.decontamination import find_passages
 from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, predict_languages
@@ -66,6 +67,16 @@ def test_languages_of_held_out_texts(spark):
     assert predict_languages(docs_of(spark, ["ka"]), fit_languages(table.limit(0))).first().lang_pred == "und"
 
 
+def test_text_in_no_learned_language_is_dropped(spark):
+    stems = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ver", "ein"]}
+    rows = [(i, words(f"{c}{i}", 30, s), c) for c, s in stems.items() for i in range(60)]
+    # Made up for the test: an unlearned language, random letters, and unlabelled text of a learned language.
+    letters = "".join(random.Random(4).choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200))
+    rows += [(100, words("u", 30, ["wy", "dzi", "prz", "owa"]), None), (101, letters, None), (102, words("k", 30, stems["aa"]), None), (103, "ka", None)]
+    kept = known_language(spark, spark.createDataFrame(rows, "doc_id int, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(60), *range(60), 102, 103])
+
+
 def test_language_model_counts_and_beats_word_counts(spark):
     texts = [words(i, 60, [["ka", "lo"], ["sch", "ung"]][i % 2]) for i in range(60)] + ["new words", None, ""]
     docs = docs_of(spark, texts)
