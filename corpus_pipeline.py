@@ -1,6 +1,7 @@
 """Prepares a corpus for training: four stages, each read from what the one before it wrote.
 
-1. Language: documents in no language that can be told are dropped.
+1. Language: documents in none of the labelled ones' languages are dropped, or
+   without labels those that have no letter.
 2. Near duplicates: of each group, the document with the smallest doc_id stays.
 3. Benchmark: documents that hold a benchmark passage are dropped.
 4. Pieces: what is left is encoded for training.
@@ -23,9 +24,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose text is in a language learned from the labelled ones.
 
     The nearest learned language also has to fit: a text that takes far more bits
-    a byte than the labelled texts of that language is in none of them.
+    a byte than the labelled texts of that language is in none of them. Where no
+    document is labelled, no language can be told, and all that have a letter stay.
     """
-    judged = predict_languages(docs, fit_languages(docs))
+    trees = fit_languages(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_languages(docs, trees)
     return judged.where(within_limits(fit_limits(docs))).select(*docs.columns)
 
 

@@ -77,6 +77,12 @@ def test_text_in_no_learned_language_is_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(60), *range(60), 102, 103])
 
 
+def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
+    rows = [(0, "ka lo", None), (1, "12 !", None), (2, None, None), (3, "", None), (4, "漢字", None)]
+    kept = known_language(spark, spark.createDataFrame(rows, "doc_id int, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4]
+
+
 def test_language_model_counts_and_beats_word_counts(spark):
     texts = [words(i, 60, [["ka", "lo"], ["sch", "ung"]][i % 2]) for i in range(60)] + ["new words", None, ""]
     docs = docs_of(spark, texts)
