@@ -5,9 +5,12 @@ commonest words, and classes of the other words by ending; a word of a class
 then has its smoothed share of the class. Each output and each context has a
 vector, and the score of an output after a context is their product plus a bias.
 The vectors are trained in NumPy with noise-contrastive estimation, in its
-expected form over the counts of all adjacent pairs of the training texts. One
-matrix product then gives the normalised log-probabilities of every output after
-every context, so scoring a token is a lookup.
+expected form over the counts of all adjacent pairs of the training texts, a
+block of contexts at a time. What normalises the scores after a context is worked
+out once, so scoring a token is one product of two vectors.
+
+The number of outputs grows as the square root of the training tokens. Their
+pairs, and the work of training, then grow in proportion to the tokens.
 
 Word counts cover all training texts. Counts of frequent words travel to the
 tasks; those of the others are joined by shuffle, as their number grows with
@@ -26,8 +29,11 @@ from pyspark.sql import functions as F
 from tarmac.llm.text import BYTE_CODES, LOWER, HashIndex, Texts, each_piece, mix, span_hashes, word_spans
 from tarmac.session import stored
 
-#: Words that are outputs of their own, and classes for all others.
-WORDS, CLASSES = 768, 256
+#: Words that are outputs of their own: GROWTH times the square root of the training
+#: tokens, WORDS at least. Classes for all others.
+WORDS, GROWTH, CLASSES = 768, 0.5, 256
+#: Pairs that a task counts at once, and cells of a block in training.
+PAIRS, CELLS = 1 << 19, 1 << 19
 #: Words with this share of the training tokens have their counts sent to every
 #: task: 1 / FREQUENT of them at most, about 20 MB.
 FREQUENT = 1e-6
@@ -87,57 +93,105 @@ class Outputs:
         return np.where((place >= 0) & (place < self.words), place, self.words + classes), place
 
 
-def count_pairs(rows: DataFrame, text: str, outputs: Outputs) -> np.ndarray:
-    """How often each output follows each other, over all rows; a matrix of fixed size."""
+def count_pairs(rows: DataFrame, text: str, outputs: Outputs) -> DataFrame:
+    """(context, output, n) for each output that follows another one, over all rows."""
     shared = rows.sparkSession.sparkContext.broadcast(outputs)
     size = outputs.words + CLASSES
 
+    def counted(cells):
+        cells, n = np.unique(np.concatenate(cells), return_counts=True)
+        columns = [pa.array((cells // size).astype(np.int32)), pa.array((cells % size).astype(np.int32)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, names=["context", "output", "n"])
+
     def run(batches):
-        total = np.zeros(size * size, np.int64)
+        cells, held = [], 0
+        end, _ = shared.value.of(np.array([END], np.uint64), np.zeros(1, np.int64))
         for batch in batches:
             for _, _, texts in each_piece(batch.column(text)):
                 hashes, classes, _ = tokens(texts)
                 now, _ = shared.value.of(hashes, classes)
-                end, _ = shared.value.of(np.array([END], np.uint64), np.zeros(1, np.int64))
-                total += np.bincount(np.concatenate([end, now[:-1]]) * size + now, minlength=size * size)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+                cells.append(np.concatenate([end, now[:-1]]) * size + now)
+                held += len(now)
+                if held > PAIRS:
+                    yield counted(cells)
+                    cells, held = [], 0
+        if cells:
+            yield counted(cells)
 
-    cells = rows.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    return pairs.reshape(size, size)
+    partial = rows.select(text).mapInArrow(run, "context int, output int, n long")
+    return partial.groupBy("context", "output").agg(F.sum("n").alias("n"))
 
 
-def train(pairs: np.ndarray, seed: int = 7) -> np.ndarray:
-    """log10 P(output | context), from noise-contrastive training on the pair counts.
+@dataclass
+class Vectors:
+    """Vectors of contexts and outputs, the outputs' biases, and what normalises the scores after each context."""
+
+    context: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+    total: np.ndarray
+
+    def log10(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """log10 P(now | before) of each pair."""
+        found = [np.zeros(0)]
+        for i in range(0, len(now), 1 << 14):
+            b, n = before[i : i + (1 << 14)], now[i : i + (1 << 14)]
+            score = np.einsum("ij,ij->i", self.context.take(b, 0), self.output.take(n, 0))
+            found.append((score + self.bias[n] - self.total[b]) / np.log(10))
+        return np.concatenate(found)
+
+
+def train_vectors(context: np.ndarray, output: np.ndarray, n: np.ndarray, size: int, seed: int = 7) -> Vectors:
+    """Noise-contrastive training on the counts n of distinct pairs of context and output.
 
     Noise is drawn from the outputs' own shares, NOISE times for each pair seen.
     Instead of samples, each step takes the expectation over all pairs and all
-    noise, which is two weighted matrices of the same shape.
+    noise, which is two weighted matrices of the same shape. They are laid out
+    for a block of contexts at a time.
     """
-    size = len(pairs)
+    order = np.argsort(context, kind="stable")
+    context, output, n = context[order], output[order], n[order]
     random = np.random.default_rng(seed)
-    noise = (pairs.sum(0) + 1) / (pairs.sum() + size)
-    seen = pairs / max(pairs.sum(), 1)
-    drawn = NOISE * seen.sum(1, keepdims=True) * noise
+    noise = (np.bincount(output, n, size) + 1) / (n.sum() + size)
+    drawn = (NOISE * np.bincount(context, n, size) / max(n.sum(), 1)).astype(np.float32)[:, None]
+    share = (n / max(n.sum(), 1)).astype(np.float32)
     weights = [random.normal(0, 0.1, (size, SIZE)), random.normal(0, 0.1, (size, SIZE)), np.log(noise)]
-    seen, drawn, *weights = (x.astype(np.float32) for x in (seen, drawn, *weights))
-    offset = np.log(NOISE * noise).astype(np.float32)
+    weights = [w.astype(np.float32) for w in weights]
+    offset, noise = np.log(NOISE * noise).astype(np.float32), noise.astype(np.float32)
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    starts = np.arange(0, size, max(1, CELLS // size))
+    blocks = [(a, b, *np.searchsorted(context, (a, b))) for a, b in zip(starts, np.append(starts[1:], size))]
     for step in range(1, EPOCHS + 1):
-        context, output, bias = weights
-        odds = context @ output.T + (bias - offset)
-        slope = (seen + drawn) / (1 + np.exp(-np.clip(odds, -30, 30))) - seen
-        for i, g in enumerate((slope @ output, slope.T @ context, slope.sum(0))):
+        left, right, bias = weights
+        slopes = [np.zeros_like(w) for w in weights]
+        for a, b, i, j in blocks:
+            seen = np.zeros((b - a, size), np.float32)
+            seen[context[i:j] - a, output[i:j]] = share[i:j]
+            odds = left[a:b] @ right.T + (bias - offset)
+            slope = (seen + drawn[a:b] * noise) / (1 + np.exp(-np.clip(odds, -30, 30))) - seen
+            slopes[0][a:b] = slope @ right
+            slopes[1] += slope.T @ left[a:b]
+            slopes[2] += slope.sum(0)
+        for i, g in enumerate(slopes):
             first[i] += 0.1 * (g - first[i])
             second[i] += 0.01 * (g * g - second[i])
             scale = np.sqrt(second[i] / (1 - 0.99**step)) + 1e-12
             weights[i] -= RATE * (1 - step / (EPOCHS + 1)) / (1 - 0.9**step) * first[i] / scale
-    context, output, bias = weights
-    scores = (context @ output.T + bias).astype(np.float64)
-    top = scores.max(1, keepdims=True)
-    return ((scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
+    left, right, bias = weights
+    total = np.zeros(size)
+    for a, b, _, _ in blocks:
+        scores = (left[a:b] @ right.T + bias).astype(np.float64)
+        top = scores.max(1)
+        total[a:b] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+    return Vectors(left, right, bias, total)
+
+
+def train(pairs: np.ndarray, seed: int = 7) -> np.ndarray:
+    """log10 P(output | context) of all outputs after all contexts, from a whole matrix of pair counts."""
+    context, output = np.nonzero(pairs)
+    vectors = train_vectors(context, output, pairs[context, output], len(pairs), seed)
+    every = np.indices(pairs.shape).reshape(2, -1)
+    return vectors.log10(*every).reshape(pairs.shape)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,9 +208,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     head = counts.where((F.col("n") >= n * FREQUENT) | (F.col("token") == _signed(np.array([END], np.uint64))[0].as_py())).toArrow()
     hashes, often = head.column("token").to_numpy().view(np.uint64), head.column("n").to_numpy()
     order = np.lexsort((hashes, -often, hashes != END))  # the end is always an output
-    words = min(WORDS, len(order))
+    words = min(max(WORDS, int(GROWTH * np.sqrt(n))), len(order))
     outputs = Outputs(HashIndex(hashes[order]), often[order], words)
-    table = train(count_pairs(training, text, outputs))
+    pairs = count_pairs(training, text, outputs).select("context", "output", F.col("n").cast("float")).toArrow()
+    vectors = train_vectors(*(pairs.column(c).to_numpy() for c in ("context", "output", "n")), words + CLASSES)
     # Each class shares its probability by count plus one; the unknown token has one in every class.
     shares = np.ones(CLASSES)
     for r in counts.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
@@ -164,10 +219,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     chosen = head.column("class").to_numpy()[order][:words]
     np.subtract.at(shares, chosen, often[order][:words] + 1)
     base = np.log10(n + distinct + 1.0)
-    shared = docs.sparkSession.sparkContext.broadcast((outputs, table, np.log10(shares)))
+    shared = docs.sparkSession.sparkContext.broadcast((outputs, vectors, np.log10(shares)))
 
     def run(batches):
-        outputs, table, shares = shared.value
+        outputs, vectors, shares = shared.value
         logs = np.log10(outputs.counts + 1.0)
         for batch in batches:
             for start, stop, texts in each_piece(batch.column(text)):
@@ -178,7 +233,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 known = place >= 0
                 log = np.where(known, logs[place] if len(logs) else 0.0, 0.0)
                 own = now < outputs.words
-                model = table[before, now] + np.where(own, 0.0, log - shares[classes])
+                model = vectors.log10(before, now) + np.where(own, 0.0, log - shares[classes])
                 owner = np.repeat(np.arange(stop - start), np.diff(first))
                 rare = np.flatnonzero(~known)
                 keys = batch.column(key).slice(start, stop - start)

@@ -101,6 +101,14 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert np.allclose((10.0 ** train(np.arange(25.0).reshape(5, 5))).sum(1), 1, atol=1e-5)
 
 
+def test_language_model_learns_more_words_from_more_text(spark, monkeypatch):
+    monkeypatch.setattr("tarmac.llm.language_model.WORDS", 2)
+    text = " ".join(f"{i}xx" for i in range(30))  # equal endings: only the words themselves tell what follows
+    docs = docs_of(spark, [" ".join([text] * 3)] * 100)
+    got = score_texts(docs, docs).first()
+    assert got.score > 0.5 * got.base_score
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pick = random.Random(3)
