@@ -24,8 +24,9 @@ from tarmac.session import keep
 
 #: Longest context, in bytes.
 ORDER = 3
-#: A gram is stored if it makes up this share of its language's training bytes,
-#: so a language has at most 1 / MIN_SHARE grams, however large the corpus is.
+#: A byte after a context is stored if the two make up this share of their language's
+#: training bytes, so a language has at most 1 / MIN_SHARE of them for each length of
+#: context, however large the corpus is.
 MIN_SHARE = 1e-5
 UNDETERMINED = "und"
 #: A text is in a language if it takes at most MARGIN times the bits a byte that
@@ -111,8 +112,18 @@ class ContextTrees:
         return total
 
 
-def build_trees(languages: list[str], owner: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextTrees:
-    """Trees from gram counts; owner[i] is the language number of gram i."""
+def count_contexts(counts: DataFrame) -> DataFrame:
+    """Counts of (language, length, gram), the gram being a byte with `length` bytes before it, over all grams."""
+    lengths = [F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(256 ** (k + 1) - 1).alias("gram")) for k in range(ORDER + 1)]
+    each = counts.select("language", "n", F.explode(F.array(*lengths)).alias("part"))
+    return each.groupBy("language", "part.length", "part.gram").agg(F.sum("n").alias("n"))
+
+
+def build_trees(languages: list[str], owner: np.ndarray, lengths: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextTrees:
+    """Trees from gram counts; owner[i] is the language number of gram i, lengths[i] the bytes of context in it.
+
+    A gram's shorter forms must be there as well.
+    """
     digits = [(grams >> (8 * k)) & 255 for k in range(ORDER + 1)]
     stored = np.unique(np.concatenate([*digits, [0]]))
     symbol = np.full(256, len(stored), np.int64)  # all bytes never stored share the last place
@@ -124,12 +135,13 @@ def build_trees(languages: list[str], owner: np.ndarray, grams: np.ndarray, coun
     known = np.zeros(1, np.int64)
     everything = np.arange(width**ORDER)
     for order in range(ORDER + 1):
-        code = sum((digits[k + 1] * width**k for k in range(order)), np.zeros(len(grams), np.int64))
+        own = lengths == order
+        code = sum((digits[k + 1][own] * width**k for k in range(order)), np.zeros(own.sum(), np.int64))
         contexts, at = np.unique(code, return_inverse=True)
         if not len(contexts):
             contexts = np.zeros(1, np.int64)
         seen = np.zeros((len(contexts), width, len(languages)))
-        np.add.at(seen, (at, digits[0], owner), counts)
+        np.add.at(seen, (at, digits[0][own], owner[own]), counts[own])
         shorter = np.searchsorted(known, contexts % width ** max(order - 1, 0)) if order else np.zeros(1, np.int64)
         total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
         escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
@@ -146,9 +158,10 @@ def build_trees(languages: list[str], owner: np.ndarray, grams: np.ndarray, coun
 def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", min_share: float = MIN_SHARE) -> ContextTrees:
     """Context trees from the rows whose text and language are not null.
 
-    All of these rows are counted. Only grams above `min_share` of their
-    language's bytes reach the driver. Without any such row, no language is
-    learned and every text is undetermined.
+    All of these rows are counted, for each length of context on its own. Of
+    each length, only grams above `min_share` of their language's bytes reach
+    the driver. Without any such row, no language is learned and every text is
+    undetermined.
     """
     counts = keep(count_grams(rows, text, language))
     totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
@@ -156,11 +169,11 @@ def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", m
     least = F.lit(None).cast("double")
     for code in languages:
         least = F.when(F.col("language") == code, totals[code] * min_share).otherwise(least)
-    stored = counts.where(F.col("n") >= least).toArrow()
+    stored = count_contexts(counts).where(F.col("n") >= least).toArrow()
     counts.unpersist()
     place = {code: i for i, code in enumerate(languages)}
     owner = np.array([place[x] for x in stored.column("language").to_pylist()], np.int64)
-    return build_trees(languages, owner, stored.column("gram").to_numpy(), stored.column("n").to_numpy())
+    return build_trees(languages, owner, *(stored.column(c).to_numpy() for c in ("length", "gram", "n")))
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:

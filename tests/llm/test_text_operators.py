@@ -67,6 +67,14 @@ def test_languages_of_held_out_texts(spark):
     assert predict_languages(docs_of(spark, ["ka"]), fit_languages(table.limit(0))).first().lang_pred == "und"
 
 
+def test_bytes_in_many_rare_contexts_are_learned(spark):
+    pick = random.Random(6)
+    rows = [(" ".join(pick.choice(["ka", "lo", str(pick.randrange(10**6))]) for _ in range(200)), "aa") for _ in range(20)]
+    trees = fit_languages(spark.createDataFrame(rows, "text string, lang string"), min_share=0.005)
+    digits = trees.symbol[list(b"0123456789")]
+    assert len(set(digits)) == 10 and trees.symbol[ord("#")] not in digits
+
+
 def test_text_in_no_learned_language_is_dropped(spark):
     stems = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ver", "ein"]}
     rows = [(i, words(f"{c}{i}", 30, s), c) for c, s in stems.items() for i in range(60)]
