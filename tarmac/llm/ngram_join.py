@@ -97,14 +97,14 @@ class Bands:
         self.floors = [1]  # smallest size of each class
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        """Signatures of a set's bands, in its own class and in the next one if it can reach it."""
+        """Signatures of a set's bands, in its own class and in each larger one that holds sets it can be linked to."""
         size = len(grams)
         while self.floors[-1] <= size * 100 // self.percent + 1:
             self.floors.append(max(self.floors[-1] + 1, int(self.floors[-1] * RATIO)))
         own = bisect.bisect_right(self.floors, size) - 1
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))])
         found = []
-        for kind in (own, own + 1):
+        for kind in range(own, len(self.floors)):
             if kind > own and 100 * size < self.percent * self.floors[kind]:
                 break
             while len(self.floors) < kind + 2:

@@ -159,6 +159,15 @@ def test_document_groups_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_document_groups_link_sets_of_very_different_size(spark):
+    texts = []
+    for i in range(40):  # the shorter text's n-grams are half of the longer one's
+        long = [f"{i}w{k}" for k in range(27 + i)]
+        texts += [" ".join(long), " ".join(long[: (24 + i + 1) // 2 + 3])]
+    got = {r.doc_id: r.component_id for r in group_documents(docs_of(spark, texts), percent=50).collect()}
+    assert all(got[2 * i] == got[2 * i + 1] == 2 * i for i in range(40))
+
+
 def test_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>x()</script><p>One<br>two</p><!-- no --> end"
     rows = [("<urn:uuid:1>", "http://a/", f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n{page}", 7), ("<urn:uuid:2>", None, None, 8), (None, "u", "x", 9)]
