@@ -124,7 +124,7 @@ class Passages:
         return text, item, np.where(inside, code[place] if len(code) else 0, 0xFFFFFFFF).astype(np.uint32), origin[place] if len(code) else place
 
     def align(self, text: np.ndarray, item: np.ndarray, window: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, passage, start, end and edits of the best match of each passage in each text.
+        """Text, passage, start, end and edits of each occurrence of a passage in a text.
 
         Row by row, all alignments advance by one character of their passage. A
         cell holds the cost so far and, in its lower bits, where the match began.
@@ -135,13 +135,12 @@ class Passages:
         size = np.diff(self.first)[item]
         step = np.arange(self.reach)
         cost = np.repeat(step[None], len(item), 0)
-        edits, start, end = (np.full(len(item), 1 << 30) for _ in range(3))
+        found = [np.zeros((4, 0), np.int64)]
         for row in range(int(size.max(initial=-1)) + 1):
             going = int(np.searchsorted(-size, -row, side="left"))
-            done = slice(going, len(cost))
-            best = cost[done].argmin(1)
-            edits[done], start[done] = np.divmod(cost[done][np.arange(len(best)), best], COST)
-            end[done] = best + row - 1
+            at, cell = np.nonzero(cost[going:] < COST * (self.edits[item[going : len(cost)]] + 1)[:, None])
+            at += going
+            found.append(np.stack([at, *np.divmod(cost[at, cell], COST), cell + row - 1]))
             cost = cost[:going]
             if not going:
                 break
@@ -149,18 +148,34 @@ class Passages:
             new = cost + COST * (window[:going, row : row + self.reach] != own[:, None])
             new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + COST)
             cost = np.minimum.accumulate(new - COST * step, 1) + COST * step
-        good = np.flatnonzero(edits <= self.edits[item])
-        good = good[np.lexsort((start[good], edits[good], item[good], text[good]))]
-        good = good[np.unique(text[good] * len(self.ids) + item[good], return_index=True)[1]]
-        return text[good], item[good], origin[good, start[good]], origin[good, end[good]] + 1, edits[good]
+        at, edits, start, end = np.concatenate(found, 1)
+        return self.occurrences(text[at], item[at], origin[at, start], origin[at, end] + 1, edits)
+
+    def occurrences(self, text: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The matches without those that are a better one moved by a few edits; overlapping ones become one."""
+        order = np.lexsort((start, edits, item, text))
+        chosen: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        for t, i, a, b, e in zip(*(x[order].tolist() for x in (text, item, start, end, edits))):
+            near, own = 2 * int(self.edits[i]), chosen.setdefault((t, i), [])
+            if all(abs(a - c) > near and abs(b - d) > near for c, d, _ in own):
+                own.append((a, b, e))
+        rows = []
+        for (t, i), own in chosen.items():
+            last = None
+            for a, b, e in sorted(own):
+                if last and a < last[3]:
+                    last[3:] = max(b, last[3]), min(e, last[4])
+                else:
+                    rows.append(last := [t, i, a, b, e])
+        return tuple(np.array(rows, np.int64).reshape(-1, 5).T)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", passage: str = "text") -> DataFrame:
-    """(key, item, start, end, edits) for each document and passage that occurs in it.
+    """(key, item, start, end, edits) for each occurrence of a passage in a document.
 
-    Case and the amount of white space don't count. Of several occurrences, the
-    one with the fewest edits is given, then the first; start and end are places
-    in the document's characters. Null texts hold nothing. Passages that are null
+    Case and the amount of white space don't count. Occurrences of one passage
+    that overlap are given as one, with the fewest edits among them; start and end
+    are places in the document's characters. Null texts hold nothing. Passages that are null
     or shorter than Q characters are not looked for. A longer benchmark is
     searched for in blocks, so its size in a task is bounded.
     """

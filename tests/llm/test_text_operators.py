@@ -224,3 +224,12 @@ def test_edited_benchmark_passages_are_found(spark):
     got = find_passages(docs_of(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == planted
     assert find_passages(docs_of(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_each_occurrence_of_a_passage_is_found(spark):
+    long, short = words(1, 60, ["ka", "lo", "mi", "tu", "re", "sa"]), "Quick fox"
+    text = f"{long} and {long.replace('ka', 'kx', 2)} or {short}, {short}; {short}"
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id int, text string")
+    got = find_passages(docs_of(spark, [text]), benchmark).orderBy("start").collect()
+    assert [(r.item_id, r.edits) for r in got] == [(1, 0), (1, 2), (2, 0), (2, 0), (2, 0)]
+    assert [r.end - r.start for r in got] == [len(long)] * 2 + [len(short)] * 3
