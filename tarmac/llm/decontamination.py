@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.text import HashIndex, Texts, byte_view, each_piece, large_table
+from tarmac.session import stored
 
 #: Length of the shared runs, a power of two by how they are hashed, and edits allowed for each character of a passage.
 Q, EDITS = 8, 0.1
@@ -177,23 +178,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     that overlap are given as one, with the fewest edits among them; start and end
     are places in the document's characters. Null texts hold nothing. Passages that are null
     or shorter than Q characters are not looked for. A longer benchmark is
-    searched for in blocks, so its size in a task is bounded.
+    searched for in blocks, so its size in a task is bounded; a passage that many
+    items share is searched for once.
     """
     chosen = benchmark.select(F.col(item).alias("item"), F.col(passage).alias("passage")).where(F.length("passage") >= Q)
-    blocks = -(-(chosen.agg(F.sum(F.length("passage"))).first()[0] or 1) // BLOCK)
-    kinds = [f.dataType.simpleString() for f in (docs.schema[key], benchmark.schema[item])]
-    names = [key, item, "start", "end", "edits"]
-    schema = f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, start long, end long, edits long"
+    # Numbers are written down, so that each later read finds the same ones.
+    numbered = stored(chosen.select("passage").distinct().withColumn("__passage", F.monotonically_increasing_id()), "passages")
+    blocks = -(-(numbered.agg(F.sum(F.length("passage"))).first()[0] or 1) // BLOCK)
+    names = [key, "__passage", "start", "end", "edits"]
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, __passage long, start long, end long, edits long"
     result = None
     for block in range(blocks):
-        rows = chosen.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block).toArrow()
+        rows = numbered.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(
-            Passages(rows.column("item").to_pylist(), rows.column("passage").combine_chunks())
+            Passages(rows.column("__passage").to_pylist(), rows.column("passage").combine_chunks())
         )
 
-        def run(batches, shared=shared, kind=rows.schema.field("item").type):
+        def run(batches, shared=shared):
             passages = shared.value
-            items = pa.array(passages.ids, kind)
+            items = pa.array(passages.ids, pa.int64())
             for batch in batches:
                 found = [(start, *passages.regions(texts)) for start, _, texts in each_piece(batch.column(text))]
                 if not found:
@@ -206,4 +209,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
         found = docs.select(key, text).mapInArrow(run, schema)
         result = found if result is None else result.unionByName(found)
-    return result
+    items = chosen.join(numbered, "passage").select("__passage", F.col("item").alias(item))
+    return result.join(items, "__passage").select(key, item, "start", "end", "edits")

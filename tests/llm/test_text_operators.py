@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
-from tarmac.llm.decontamination import find_passages
+from tarmac.llm.decontamination import Passages, find_passages
 from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, predict_languages
 from tarmac.llm.language_model import score_texts, train
@@ -233,3 +233,12 @@ def test_each_occurrence_of_a_passage_is_found(spark):
     got = find_passages(docs_of(spark, [text]), benchmark).orderBy("start").collect()
     assert [(r.item_id, r.edits) for r in got] == [(1, 0), (1, 2), (2, 0), (2, 0), (2, 0)]
     assert [r.end - r.start for r in got] == [len(long)] * 2 + [len(short)] * 3
+
+
+def test_a_passage_of_many_items_is_searched_for_once(spark, monkeypatch):
+    sizes, build = [], Passages.__init__
+    monkeypatch.setattr(Passages, "__init__", lambda self, ids, texts: sizes.append(len(ids)) or build(self, ids, texts))
+    passage = words(1, 25, ["ka", "lo", "mi", "tu"])
+    benchmark = spark.createDataFrame([(i, passage) for i in range(50)], "item_id int, text string")
+    got = find_passages(docs_of(spark, [f"so {passage}", "none"]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, i) for i in range(50)] and sizes == [1]
