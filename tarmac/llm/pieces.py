@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from sentencepiece import sentencepiece_model_pb2
 
 from tarmac.llm.merges import Merges
 from tarmac.llm.text import BYTE_CODES, Texts, add_text_columns, byte_view, large_table, span_hashes
@@ -109,9 +110,28 @@ class RecentWords:
         return self.tokens, first, n
 
 
+def check_rules(model: bytes) -> None:
+    """Raise ValueError for a model whose type or normalising rules differ from those followed here."""
+    spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+    rules, trained = spec.normalizer_spec, spec.trainer_spec
+    differ = {
+        "is not of the byte-pair type": trained.model_type != trained.BPE,
+        "replaces characters": bool(rules.precompiled_charsmap),
+        "removes extra blanks": rules.remove_extra_whitespaces,
+        "puts no blank in front": not rules.add_dummy_prefix or trained.treat_whitespace_as_suffix,
+        "keeps blanks as they are": not rules.escape_whitespaces,
+    }
+    if any(differ.values()):
+        raise ValueError("the SentencePiece model " + ", ".join(k for k, v in differ.items() if v))
+
+
 def read_model(path: str) -> PieceModel:
-    """Compile a byte-pair SentencePiece model with byte fallback, read where the session runs."""
+    """Compile a byte-pair SentencePiece model with byte fallback, read where the session runs.
+
+    It must leave characters as they are and put one blank in front of a text.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    check_rules(model.serialized_model_proto())
     size = model.get_piece_size()
     special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)]
     names = [model.id_to_piece(i).replace(MARK, " ") for i in range(size)]

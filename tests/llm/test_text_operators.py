@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
@@ -18,7 +19,7 @@ from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, predict_languages
 from tarmac.llm.language_model import score_texts, train
 from tarmac.llm.ngram_join import group_documents
-from tarmac.llm.pieces import decode_pieces, encode_pieces
+from tarmac.llm.pieces import decode_pieces, encode_pieces, read_model
 from tarmac.llm.preferences import collect_turns, format_preferences
 from tarmac.llm.token_counts import count_tokens
 from tarmac.llm.url_rules import GlobMasks, UrlRule, judge_urls
@@ -136,6 +137,17 @@ def test_pieces_equal_the_library_and_come_back(spark):
     assert [r.text for r in got] == [t or "" for t in ODD] and all(r.restored for r in got)
 
 
+def test_models_with_other_rules_are_refused(tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        right = file.read()
+    for part, rule, value in [("trainer_spec", "model_type", 1), ("normalizer_spec", "remove_extra_whitespaces", True)]:
+        model = sentencepiece_model_pb2.ModelProto.FromString(right)
+        setattr(getattr(model, part), rule, value)
+        (tmp_path / rule).write_bytes(model.SerializeToString())
+        with pytest.raises(ValueError, match="SentencePiece model"):
+            read_model(str(tmp_path / rule))
+
+
 def test_document_groups_equal_brute_force(spark):
     pick = random.Random(5)
     texts = [None, "", "one", "One", "two words", "a b c d"]
