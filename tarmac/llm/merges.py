@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tarmac.llm.text import HashIndex, large_table
+from tarmac.llm.text import HashIndex, large_table, mix
 
 NEVER = np.int32(2**31 - 1)
 
@@ -41,12 +41,12 @@ def merge_history(units: list[int], pairs: dict[tuple[int, int], tuple[int, int]
 class Merges:
     """A vocabulary with its merges, in the compact form that is sent to tasks.
 
-    `strings` has each token's bytes, b"" for one that never occurs; `rank` the
+    `automaton` finds tokens in a text, except those that never occur; `rank` is the
     place of the merge that makes it, -1 for a token that nothing makes; `left`
     and `right` the two tokens it is made from.
     """
 
-    strings: list[bytes]
+    automaton: Automaton
     rank: np.ndarray
     left: np.ndarray
     right: np.ndarray
@@ -67,15 +67,11 @@ class Merges:
                 else:
                     rank[token], (left[token], right[token]) = ranks[token], last
         keys = np.array([(a << 32) | b for a, b in pairs], np.uint64)
-        return cls(strings, rank, left, right, keys, np.array([r for r, _ in pairs.values()], np.int32))
-
-    @cached_property
-    def automaton(self) -> Automaton:
-        return Automaton(self.strings)
+        return cls(Automaton(strings), rank, left, right, keys, np.array([r for r, _ in pairs.values()], np.int32))
 
     @cached_property
     def _pairs(self) -> HashIndex:
-        return HashIndex(self.pair_keys * np.uint64(0x9E3779B97F4A7C15))
+        return HashIndex(mix(self.pair_keys))
 
     @cached_property
     def _known(self) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +104,7 @@ class Merges:
         left_until, right_until = np.full(len(a), NEVER), np.full(len(a), NEVER)
         while len(live):
             key = (l.astype(np.uint64) << np.uint64(32)) | r.astype(np.uint64)
-            at = self._pairs.find(key * np.uint64(0x9E3779B97F4A7C15))
+            at = self._pairs.find(mix(key))
             rank = np.where(at >= 0, self.pair_ranks[at], NEVER)
             merged = (rank < left_until) & (rank <= right_until)
             result[live[merged]] = False
@@ -134,7 +130,7 @@ class Merges:
         shorter_first = -size
         for k in range(int(size[0]) if len(size) else 0):
             active = int(np.searchsorted(shorter_first, -k, side="left"))
-            state[:active] = auto.follow[state[:active], data[starts[:active] + k]]
+            state[:active] = auto.step(state[:active], data[starts[:active] + k])
             token = auto.longest[state[:active]]
             before = base[:active] + k + 1 - auto.length[token]
             todo = np.flatnonzero(before > base[:active])
@@ -169,7 +165,11 @@ Path = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Automaton:
-    """Finds the longest vocabulary entry that ends at each byte of a text."""
+    """Finds the longest vocabulary entry that ends at each byte of a text.
+
+    Its nodes are the beginnings of all entries. Only the steps to longer
+    beginnings are stored; where there is none, the node's fallback goes on.
+    """
 
     def __init__(self, strings: list[bytes]):
         edges: dict[int, int] = {}  # from node and byte to node
@@ -184,19 +184,28 @@ class Automaton:
                     token_at.append(-1)
             if string:
                 token_at[node], node_of[token] = token, node
-        self.follow = large_table((len(depth), 256), np.int32)
+        keys, self.child = np.fromiter(edges.keys(), np.int64), np.fromiter(edges.values(), np.int32)
+        self.edges = HashIndex(mix(keys))
         self.longest = np.array(token_at, np.int32)
         # The fallback of a node is the longest other suffix of its bytes that is a node.
-        fallback = np.zeros(len(depth), np.int64)
-        keys, child = np.fromiter(edges.keys(), np.int64), np.fromiter(edges.values(), np.int64)
-        parent, byte, depth = keys >> 8, keys & 255, np.array(depth)
-        for level in range(int(depth.max()) + 1):
-            nodes = np.flatnonzero(depth == level)
-            if level:
-                self.follow[nodes] = self.follow[fallback[nodes]]
-                self.longest[nodes] = np.where(self.longest[nodes] < 0, self.longest[fallback[nodes]], self.longest[nodes])
-            own = np.flatnonzero(depth[parent] == level)
-            fallback[child[own]] = self.follow[parent[own], byte[own]]
-            self.follow[parent[own], byte[own]] = child[own]
+        self.fallback = np.zeros(len(depth), np.int32)
+        level = np.array(depth)[self.child]
+        for k in range(1, int(level.max(initial=0)) + 1):
+            own = np.flatnonzero(level == k)
+            nodes, parent = self.child[own], keys[own] >> 8
+            if k > 1:
+                self.fallback[nodes] = self.step(self.fallback[parent], keys[own] & 255)
+            self.longest[nodes] = np.where(self.longest[nodes] < 0, self.longest[self.fallback[nodes]], self.longest[nodes])
         self.length = np.array([len(s) for s in strings], np.int64)
-        self.shorter = self.longest[fallback[node_of]]
+        self.shorter = self.longest[self.fallback[node_of]]
+
+    def step(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The node that each node leads to with its next byte."""
+        result, live = np.zeros(len(nodes), np.int32), np.arange(len(nodes))
+        while len(live):
+            place = self.edges.find(mix(nodes.astype(np.int64) << 8 | data))
+            found = place >= 0
+            result[live[found]] = self.child[place[found]]
+            go = ~found & (nodes > 0)
+            live, nodes, data = live[go], self.fallback[nodes[go]], data[go]
+        return result

@@ -22,7 +22,8 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from sentencepiece import sentencepiece_model_pb2
 
 from tarmac.llm.merges import Merges
-from tarmac.llm.text import BYTE_CODES, Texts, add_text_columns, byte_view, large_table, span_hashes
+from tarmac.llm.text import Texts, add_text_columns, byte_view
+from tarmac.llm.word_store import WordStore, gather
 
 #: How the model writes a blank. Inside this module a blank is a plain one again.
 MARK = "▁"
@@ -40,8 +41,8 @@ class PieceModel:
         return np.frombuffer(b"".join(self.strings), np.uint8), np.cumsum(length) - length, length
 
     @cached_property
-    def recent(self) -> RecentWords:
-        return RecentWords()
+    def recent(self) -> WordStore:
+        return WordStore()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of normalised texts, and where each text's start."""
@@ -55,10 +56,12 @@ class PieceModel:
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        tokens, first, n = self.recent.look_up(data, starts, ends, self.merges)
-        total = np.concatenate([[0], np.cumsum(n)])
-        take = np.arange(total[-1]) + np.repeat(first - total[:-1], n)
-        return tokens.take(take), total[np.searchsorted(starts, offsets)]
+
+        def each(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return self.merges.tokens(*self.merges.segment(data, starts, ends))
+
+        tokens, begin = gather(*self.recent.look_up(data, starts, ends, each))
+        return tokens, begin[np.searchsorted(starts, offsets)]
 
     def decode(self, tokens: np.ndarray, first: np.ndarray) -> Texts:
         """The texts that token lists stand for, still with the blank that normalising put in front."""
@@ -69,47 +72,6 @@ class PieceModel:
         return pool[take], total[first]
 
 
-class RecentWords:
-    """Tokens of the words seen lately, in a store of fixed size that starts afresh when full."""
-
-    SLOTS, TOKENS = 21, 1 << 23
-
-    def __init__(self):
-        self.words = large_table(1 << self.SLOTS, np.uint64)
-        self.place, self.count = large_table(1 << self.SLOTS, np.int32), large_table(1 << self.SLOTS, np.int32)
-        self.tokens, self.used = large_table(self.TOKENS, np.int32), 0
-
-    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of tokens, and where in it each word's tokens start and how many they are."""
-        hashes = span_hashes(BYTE_CODES[data], starts, ends)
-        slots = (hashes >> np.uint64(64 - self.SLOTS)).astype(np.int64)
-        new = np.flatnonzero(self.words[slots] != hashes)
-        first, n = self.place[slots].astype(np.int64), self.count[slots].astype(np.int64)
-        if not len(new):
-            return self.tokens, first, n
-        unique, at, word = np.unique(hashes[new], return_index=True, return_inverse=True)
-        counts, order, path = merges.segment(data, starts[new[at]], ends[new[at]])
-        tokens, begin = merges.tokens(counts, order, path)
-        if self.used + len(tokens) > self.TOKENS:
-            self.words[:] = 0
-            self.used = 0
-            if len(new) < len(hashes) or len(tokens) > self.TOKENS:
-                # Words found before the store was cleared are gone: work out all of this piece.
-                _, at, word = np.unique(hashes, return_index=True, return_inverse=True)
-                counts, order, path = merges.segment(data, starts[at], ends[at])
-                tokens, begin = merges.tokens(counts, order, path)
-                return tokens, begin[word], counts[word]
-        self.tokens[self.used : self.used + len(tokens)] = tokens
-        begin = begin[:-1] + self.used
-        self.used += len(tokens)
-        first[new], n[new] = begin[word], counts[word]
-        slots = (unique >> np.uint64(64 - self.SLOTS)).astype(np.int64)
-        self.words[slots] = unique
-        stayed = self.words[slots] == unique
-        self.place[slots[stayed]], self.count[slots[stayed]] = begin[stayed], counts[stayed]
-        return self.tokens, first, n
-
-
 def check_rules(model: bytes) -> None:
     """Raise ValueError for a model whose type or normalising rules differ from those followed here."""
     spec = sentencepiece_model_pb2.ModelProto.FromString(model)

@@ -55,7 +55,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     Turns are equal if role and text are, nulls being equal to each other. A
     null conversation has no turns. If one conversation is a prefix of the
     other, its completion is an empty array. A null role or text is rendered as
-    empty.
+    empty. Columns of `pairs` that bear a new name, in any case, are replaced.
     """
     empty = lambda c: F.coalesce(F.col(c), F.slice(F.coalesce("chosen", "rejected"), 1, 0))
     pairs = pairs.withColumns({"chosen": empty("chosen"), "rejected": empty("rejected")})
@@ -81,7 +81,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
         return F.coalesce(F.flatten(segments), F.array().cast("array<struct<text:string,learned:boolean>>"))
 
     prompt = F.transform(F.slice("chosen", 1, F.col("prompt_turns")), lambda t: F.concat(template.head(t), template.body(t)))
-    other = [c for c in pairs.columns if c not in ("chosen", "rejected", "prompt", "prompt_turns")]
+    other = [c for c in pairs.columns if c.lower() not in ("chosen", "rejected", "prompt", "prompt_turns")]
     return pairs.select(
         *other, "prompt_turns", F.coalesce(F.array_join(prompt, ""), F.lit("")).alias("prompt"),
         completion("chosen").alias("chosen"), completion("rejected").alias("rejected"),

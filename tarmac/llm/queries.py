@@ -17,8 +17,11 @@ from tarmac.llm.language_id import fit_languages, is_held_out, predict_languages
 from tarmac.llm.language_model import score_texts
 from tarmac.llm.ngram_join import group_documents
 from tarmac.llm.pieces import encode_pieces
+from tarmac.llm.source_audit import audit_sources
 from tarmac.llm.token_counts import count_tokens
+from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.url_rules import UrlRule, judge_urls
+from tarmac.session import temporary_path
 
 #: The site's crawl rules: hosts and paths to leave out, and exceptions from them.
 URL_RULES = [
@@ -84,3 +87,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return group_documents(read_table(spark, folder, "documents"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files, and returns each one's place, length and checksum as read back from them."""
+    path = temporary_path(spark, "documents-as-tokens")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    # This vocabulary splits words at white space and drops it.
+    write_token_files(docs, path, vocabulary("word_bpe_49k.json"), end_id=2, by_word=True)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

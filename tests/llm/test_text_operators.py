@@ -50,6 +50,13 @@ def test_preferences_split_at_the_first_different_turn(spark):
     assert got[2].chosen == [] and len(got[2].rejected) == 2 and got[3].chosen == [] and got[5].rejected == []
 
 
+def test_prompts_replace_columns_of_the_same_name(spark):
+    turn = "array<struct<role:string,text:string>>"
+    pairs = spark.createDataFrame([("old", 5, [("user", "hi")], [("user", "ho")])], f"Prompt string, n int, Chosen {turn}, rejected {turn}")
+    got = format_preferences(pairs)
+    assert got.columns == ["n", "prompt_turns", "prompt", "chosen", "rejected"] and got.first().prompt == ""
+
+
 def test_turns_are_ordered_and_repeats_dropped(spark):
     rows = [(1, 1, "b", "y"), (1, 0, "a", "x"), (1, 0, "a", "x"), (1, None, "a", "z"), (2, 0, None, None)]
     got = collect_turns(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
@@ -86,6 +93,13 @@ def test_text_in_no_learned_language_is_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(60), *range(60), 102, 103])
 
 
+def test_documents_keep_columns_named_like_predictions(spark):
+    rows = [(i, words(i, 30, ["ka", "lo", "mi", "tu"]), "aa", 7.5, i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, score double, Bits_per_byte int")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
     rows = [(0, "ka lo", None), (1, "12 !", None), (2, None, None), (3, "", None), (4, "漢字", None)]
     kept = known_language(spark, spark.createDataFrame(rows, "doc_id int, text string, lang string"), "")
