@@ -30,8 +30,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     trees = fit_languages(docs)
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict_languages(docs, trees)
-    return judged.where(within_limits(fit_limits(docs))).select(*docs.columns)
+    # The other columns go along in one, so that none is taken for a prediction of the same name.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    judged = predict_languages(docs.select("text", others), trees)
+    return judged.where(within_limits(fit_limits(docs))).select("text", "others.*").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

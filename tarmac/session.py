@@ -54,6 +54,13 @@ def results_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/tarmac/results"
 
 
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder name as from `scratch_path`; what is written there is removed when the Python process ends."""
+    path = scratch_path(spark, purpose)
+    atexit.register(_remove, spark, path)
+    return path
+
+
 def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write `df` once as Parquet in the shared checkpoint folder and read it back.
 
@@ -62,14 +69,13 @@ def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
     and each pass reads only the columns it needs. The folder is removed when
     the Python process ends.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    atexit.register(_remove, df.sparkSession, path)
+    path = temporary_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that `stored` made, unless Spark has already stopped."""
+    """Remove a folder that this process made, unless Spark has already stopped."""
     context = spark.sparkContext
     if context._jsc is None:
         return
