@@ -10,11 +10,14 @@ takes a look at each level and decodes nothing else.
 Layout, all numbers little-endian:
 
     8 bytes   DACIDS1 and a line feed
-    4 x u64   documents, tokens, tokens in all files before this one, levels
+    4 x u64   documents, tokens, the file's place among all files, levels
     i64 each  the documents' keys
     u64 each  where each document ends, in tokens
     per level u64 length n; n bytes; ceil(n / 64) x u64 bitmap; ceil(n / 64) x u32 bits set before
     1 byte    a line feed
+
+Next to the files is a table of them with the number of tokens before each, so
+that the file of any token of the whole corpus is found as well.
 """
 
 from __future__ import annotations
@@ -27,17 +30,25 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.text import Texts, each_piece, word_spans
+from tarmac.llm.text import LOWER, Texts, each_piece, word_spans
 from tarmac.llm.word_store import WordStore, gather
-from tarmac.session import stored
 
 MAGIC = b"DACIDS1\n"
 #: Tokens after which a file is closed; a longer document has a file of its own.
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
+#: Files whose names and starts are sent to every task, at most.
+BROADCAST_FILES = 500_000
+
+#: Bytes at whose meeting a word can be cut: letters and digits, and marks that open neither special tokens nor contractions.
+PLAIN, MARK = 1, 4
+KINDS = np.zeros(256, np.uint8)
+KINDS[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = PLAIN
+KINDS[[*b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"]] = MARK
 
 
 def pack_levels(ids: np.ndarray) -> list[bytes]:
@@ -63,7 +74,7 @@ class TokenFile:
         self.data, self.at = memoryview(data), len(MAGIC)
         if self.data[: self.at] != MAGIC or self.data[-1:] != b"\n":
             raise ValueError("not a whole token file")
-        documents, self.tokens, self.start, levels = (int(n) for n in self._take("<u8", 4))
+        documents, self.tokens, self.place, levels = (int(n) for n in self._take("<u8", 4))
         self.keys, self.ends = self._take("<i8", documents), self._take("<u8", documents).astype(np.int64)
         self.levels = []
         for _ in range(levels):
@@ -99,7 +110,8 @@ class TokenFile:
 class TextTokenizer:
     """A tokenizer of the tokenizers library, as its JSON text.
 
-    `by_word` says that it drops white space and never looks beyond a word. Each
+    `by_word` says that it drops white space, ignores the case of A-Z and never has
+    letters or digits in one token with ASCII punctuation, but for apostrophes. Each
     distinct word is then encoded once for as long as it is remembered.
     """
 
@@ -113,7 +125,7 @@ class TextTokenizer:
 
     @cached_property
     def recent(self) -> WordStore:
-        return WordStore()
+        return WordStore(20, 1 << 22)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token numbers of all texts, without added ones, and where each text's begin."""
@@ -127,11 +139,21 @@ class TextTokenizer:
 
         if not self.by_word:
             return each(offsets[:-1], offsets[1:])
-        starts, ends, first = word_spans(texts)
+        if not (data == ord("<")).any():  # it opens special tokens, whose case counts
+            data = LOWER[data]
+        starts, ends = word_parts((data, offsets))
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ids, begin = gather(*self.recent.look_up(data, starts, ends, each))
-        return ids, begin[first]
+        return ids, begin[np.searchsorted(starts, offsets)]
+
+
+def word_parts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words, cut wherever an ASCII letter or digit meets punctuation."""
+    starts, ends, _ = word_spans(texts)
+    kind = KINDS[texts[0]]
+    cuts = np.flatnonzero(kind[:-1] + kind[1:] == PLAIN + MARK) + 1
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
 
 
 def read_tokenizer(path: str, by_word: bool) -> TextTokenizer:
@@ -141,11 +163,12 @@ def read_tokenizer(path: str, by_word: bool) -> TextTokenizer:
     return TextTokenizer(json.dumps(spec | {"truncation": None, "padding": None}), by_word)
 
 
-def pack(keys: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray]) -> bytes:
-    """What a file holds after its third number."""
-    levels = pack_levels(np.concatenate(ids))
-    ends = np.cumsum(np.concatenate(sizes)).astype("<u8")
-    return b"".join([levels[0], np.concatenate(keys).astype("<i8").tobytes(), ends.tobytes(), *levels[1:], b"\n"])
+def pack(keys: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray], place: int) -> bytes:
+    """A token file with these documents."""
+    keys, ends, ids = np.concatenate(keys).astype("<i8"), np.cumsum(np.concatenate(sizes)).astype("<u8"), np.concatenate(ids)
+    levels = pack_levels(ids)
+    head = np.array([len(keys), len(ids), place], "<u8")
+    return b"".join([MAGIC, head.tobytes(), levels[0], keys.tobytes(), ends.tobytes(), *levels[1:], b"\n"])
 
 
 def write_token_files(
@@ -157,16 +180,18 @@ def write_token_files(
     Documents are in ascending order of their keys, whole numbers; `end_id` follows
     each, and is all there is of a null or empty text. Documents with a null key are
     left out, and repeated ones stay. Strings of special tokens in a text are treated
-    as the tokenizer does by default. `by_word` is for a tokenizer that drops white
-    space and never looks beyond a word, and makes it much faster.
+    as the tokenizer does by default. `by_word` makes this much faster, for a
+    tokenizer of the kind that `TextTokenizer` describes.
 
-    Spark's own writer moves finished files into place, so a lost task leaves none
-    behind. Without documents, there is no file with tokens.
+    `path` gets the folder `files` and the table `index`: each file's name, documents,
+    tokens and start, the number of tokens in all files before it. Spark's own writers
+    move finished files into place, so a lost task leaves none behind.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer, by_word))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer, by_word))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tokens, number = ([], [], []), 0, 0
+        held, tokens, place = ([], [], []), 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             names = batch.column("key").to_numpy()
             for start, stop, texts in each_piece(batch.column("text")):
@@ -175,33 +200,40 @@ def write_token_files(
                     part.append(new)
                 tokens += len(held[2][-1])
                 if tokens >= file_tokens:
-                    yield file(held, tokens, number)
-                    held, tokens, number = ([], [], []), 0, number + 1
+                    yield pa.RecordBatch.from_arrays([pa.array([pack(*held, place)])], names=["file"])
+                    held, tokens, place = ([], [], []), 0, place + 1
         if tokens:
-            yield file(held, tokens, number)
-
-    def file(held: tuple, tokens: int, number: int) -> pa.RecordBatch:
-        documents = sum(len(k) for k in held[0])
-        return pa.RecordBatch.from_pylist([{"number": number, "documents": documents, "tokens": tokens, "rest": pack(*held)}])
+            yield pa.RecordBatch.from_arrays([pa.array([pack(*held, place)])], names=["file"])
 
     ordered = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key")
-    files = stored(
-        ordered.mapInArrow(encode, "number long, documents long, tokens long, rest binary").withColumn("part", F.spark_partition_id()), "token-files"
-    )
+    whole = ordered.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(encode, "file binary")
+    # The text writer puts a string's bytes into a file as they are, then a line feed.
+    whole.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/files")
+
     # One small row for each file tells how many tokens come before it.
-    before = F.coalesce(F.sum("tokens").over(Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = files.select("part", "number", before.alias("before"))
-    # Eight bytes, the lowest first.
-    number = lambda c: F.unhex(F.concat(*(F.substring(F.lpad(F.hex(c), 16, "0"), i, 2) for i in range(15, 0, -2))))
-    head = [F.lit(MAGIC), *(number(c) for c in ("documents", "tokens", "before"))]
-    whole = files.join(starts, ["part", "number"]).select(F.concat(*head, "rest").cast("string").alias("value"))
-    # The text writer puts a string's bytes into the file as they are, then the line feed.
-    whole.write.option("maxRecordsPerFile", 1).text(path)
+    heads = read_files(spark, path).select("name", F.substring("content", 1, 32).alias("head")).mapInArrow(
+        read_heads, "name string, documents long, tokens long, place long"
+    )
+    before = F.sum("tokens").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    heads.select("name", "documents", "tokens", F.coalesce(before, F.lit(0)).alias("start")).write.parquet(f"{path}/index")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """(name, content) of each token file."""
+    files = spark.read.format("binaryFile").load(f"{path}/files").where("length > 0")
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
+
+
+def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers = np.frombuffer(b"".join(batch.column("head").to_pylist()), "<i8").reshape(-1, 4)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("name"), *(pa.array(numbers[:, k]) for k in (1, 2, 3))], names=["name", "documents", "tokens", "place"]
+        )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(key, start, ids) for each document in the token files of the folder `path`.
+    """(key, start, ids) for each document in the token files that were written to `path`.
 
     start counts the tokens of all documents before it. ids has the document's
     tokens, its end included, as 32-bit little-endian numbers one after another.
@@ -209,14 +241,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for content, before in zip(batch.column("content"), batch.column("start").to_pylist()):
                 file = TokenFile(content.as_buffer())
                 ends = np.concatenate([[0], file.ends])
                 ids = file.read(0, file.tokens).astype("<u4")
                 binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(file.keys), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.keys), pa.array(ends[:-1] + file.start), binary.cast(pa.binary())], names=["key", "start", "ids"]
+                    [pa.array(file.keys), pa.array(ends[:-1] + before), binary.cast(pa.binary())], names=["key", "start", "ids"]
                 )
 
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
-    return files.mapInArrow(read, "key long, start long, ids binary")
+    index = spark.read.parquet(f"{path}/index").select("name", "start")
+    if index.count() <= BROADCAST_FILES:
+        index = F.broadcast(index)
+    return read_files(spark, path).join(index, "name").select("content", "start").mapInArrow(read, "key long, start long, ids binary")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tarmac.llm.token_files import TokenFile, pack, read_token_files, write_token_files
 
 DOCS = "doc_id long, text string, start string"  # `start` clashes with a name in the result
-ODD = [None, "", " ", "\n\t", "It's  we'll 'rx\n\n x's ", "É漢字 𝒳 ½ ΟΔΟΣ", "<|endoftext|>b a<|startoftext|>", "12 34!!", "x" * 5000, "a b c d " * 4000, "é ́e f"]
+ODD = [None, "", " ", "\n\t", "It's  we'll 'rx\n\n x's ", "É漢字 𝒳 ½ ΟΔΟΣ", "<|endoftext|>b a<|startoftext|>", "12 34!!", "x" * 5000, *["a b c d " * 40_000] * 3, "<|ENDOFTEXT|> Ab.'s.É=\u0338 x=\u0338.e\u0301.", "A.B-c's,d'S ", "é ́e f"]
 
 
 def tokenizer(name):
@@ -31,8 +31,7 @@ def test_files_hold_what_the_library_gives(spark, tmp_path, name, by_word):
     assert [(r.key, np.frombuffer(r.ids, "<u4").tolist()) for r in got] == expected
     sizes = [len(ids) for _, ids in expected]
     assert [r.start for r in got] == [sum(sizes[:i]) for i in range(len(sizes))]
-    files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) > 2  # a file is closed once it has enough tokens
+    assert len([f for f in os.listdir(f"{path}/files") if f.startswith("part-")]) > 2  # a file is closed once it has enough tokens
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
@@ -45,12 +44,12 @@ def test_any_token_can_be_read_alone():
     pick = np.random.default_rng(5)
     ids = np.concatenate([pick.integers(0, 2**k, 500) for k in (1, 8, 9, 16, 17, 32)])
     pick.shuffle(ids)
-    data = np.uint64([3, len(ids), 70]).tobytes() + pack([np.array([-1, 0, 9])], [np.array([1, 0, len(ids) - 1])], [ids])
-    file = TokenFile(b"DACIDS1\n" + data)
-    assert (file.tokens, file.start, file.keys.tolist()) == (3000, 70, [-1, 0, 9])
+    data = pack([np.array([-1, 0, 9])], [np.array([1, 0, len(ids) - 1])], [ids], 70)
+    file = TokenFile(data)
+    assert (file.tokens, file.place, file.keys.tolist()) == (3000, 70, [-1, 0, 9])
     assert [int(file.read(i, i + 1)[0]) for i in range(3000)] == ids.tolist()
     for a, b in [(0, 3000), (63, 65), (64, 128), (2999, 3000), (5, 5), (3000, 3000)]:
         assert file.read(a, b).tolist() == ids[a:b].tolist()
     assert [len(file.document(k)) for k in range(3)] == [1, 0, 2999] and (file.document(2) == ids[1:]).all()
     with pytest.raises(ValueError, match="whole"):
-        TokenFile((b"DACIDS1\n" + data)[:-1])
+        TokenFile(data[:-1])
