@@ -6,15 +6,17 @@ position. The stock CSV reader is not used directly because it also drops
 lines made only of blanks or control characters, while a landed file's
 every non-empty line after the first is a record, however damaged.
 
-The first line of each file is skipped whatever it holds. It is found
-without moving data: a file's first block is read by one task, in order, so
-its first line has the smallest row id among that block's lines. Only one
-row per file (the id to skip) is aggregated and broadcast back, with its
-size checked.
+The first line of each file is skipped whatever it holds. A task reads a file's
+blocks in order and one after another, so it knows the first line of a file when it
+comes by; the text is read once and nothing is moved or joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,33 +24,29 @@ from tarmac.schema import RECORD_NAMES, STANDARD_HEADER, text_record_schema
 from tarmac.sources.records import type_records
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-# Files up to this many get their header ids broadcast; more are joined by a shuffle.
-BROADCAST_FILE_LIMIT = 2_000_000
 
 
-def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Every physical line of the files, with its file path and a row id."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+def read_body_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """(line, source_file) of every line but each file's first, whatever that holds."""
+    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("start")
     )
-    return lines.withColumn("row_id", F.monotonically_increasing_id())
-
+    return lines.mapInArrow(without_first_lines, "line string, source_file string")
 
-def drop_first_lines(lines: DataFrame) -> DataFrame:
-    """Remove each file's first line (the header slot), whatever it holds.
 
-    The table of ids to skip has one row per input file; the file count,
-    known from the listing, decides whether it is broadcast.
-    """
-    firsts = lines.where(F.col("block_start") == 0).groupBy("source_file").agg(F.min("row_id").alias("row_id"))
-    n_files = len(lines.inputFiles())
-    skip = firsts.select("row_id")
-    if n_files <= BROADCAST_FILE_LIMIT:
-        skip = F.broadcast(skip)
-    return lines.join(skip, on="row_id", how="left_anti")
+def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops the row that begins a file: its block starts at 0, and the row before it is of another block."""
+    before = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        file, start = batch.column("source_file").dictionary_encode(), batch.column("start").to_numpy()
+        code = file.indices.to_numpy()
+        begins = np.ones(len(batch), bool)
+        begins[1:] = (code[1:] != code[:-1]) | (start[1:] != start[:-1])
+        begins[0] = before != (batch.column("source_file")[0].as_py(), start[0])
+        before = (batch.column("source_file")[-1].as_py(), start[-1])
+        yield batch.select(["line", "source_file"]).filter(pa.array(~(begins & (start == 0))))
 
 
 def parse_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,7 +68,7 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, keep_path: bool = Fals
     quotes, bound to the 29 names by position, then typed field by field
     (an unparsable field is null and its row stays).
     """
-    body = drop_first_lines(read_lines(spark, paths)).where(F.col("line") != "")
+    body = read_body_lines(spark, paths).where(F.col("line") != "")
     records = parse_records(body, keep=("source_file",) if keep_path else ())
     return type_records(records)
 
