@@ -32,14 +32,20 @@ def resent_files(records: DataFrame) -> DataFrame:
 
     Two records are the same when all 29 fields are equal as text, null only to
     null. They are compared by a 128-bit digest, so only short keys are shuffled.
-    A repeat inside one file doesn't count as resent, nor does the first sending.
+    A repeat inside one file doesn't count as resent, nor does the first sending, and
+    a file's records can have landed at several times.
     """
     digest = F.unhex(F.md5(F.to_json(F.struct(*RECORD_NAMES))))
-    copies = records.groupBy("source_file", digest.alias("record")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("landed_at")
+    copies = records.groupBy("source_file", digest.alias("record"), "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    # The earliest sending is compared with the other files' sendings, which the first of another file decides.
+    whole = Window.partitionBy("record")
+    copies = copies.withColumn("first", F.min(F.struct("landed_at", "source_file")).over(whole))
+    elsewhere = F.col("first.source_file") != F.col("source_file")
+    others = F.when(elsewhere, F.col("first.landed_at")).otherwise(F.min(F.when(elsewhere, F.col("landed_at"))).over(whole))
+    per_record = copies.withColumn("resent", F.when(others < F.col("landed_at"), F.col("n")).otherwise(0)).groupBy("source_file", "record").agg(
+        F.sum("n").alias("n"), F.sum("resent").alias("resent")
     )
-    earlier = F.min("landed_at").over(Window.partitionBy("record")) < F.col("landed_at")
-    per_file = copies.withColumn("resent", F.when(earlier, F.col("n")).otherwise(0)).groupBy("source_file").agg(
+    per_file = per_record.groupBy("source_file").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_records"), F.sum("resent").alias("resent_records")
     )
     return per_file.withColumn("resent_share", F.col("resent_records") / F.col("records"))
