@@ -1,18 +1,18 @@
 """Exact and approximate quantiles that never hold a whole column in one place.
 
-Exact quantiles are order statistics: the value at 1-based rank ceil(p * n),
-not interpolated. They are found by distributed selection. An approximate
-summary (bounded memory, merged map-side) brackets each target rank; one
-counting pass checks the candidates, and only the rows strictly inside the
-final bracket, whose number is counted first and capped, are gathered. When
-a bracket is still too wide, the summary is refined inside it and the step
-repeats, so the memory used stays bounded whatever the row count.
+Exact quantiles are order statistics: the value at 1-based rank ceil(p * n), not
+interpolated. They are found by distributed selection. A summary of each column,
+of bounded size, gives two values around each wanted rank. These cut the column
+into ranges. Rows are counted by column and range, and the few values between the
+two are gathered in the same pass. In very large tables there are more than a few;
+then the selection goes on within that range. All columns share the passes, and an
+aggregate is no wider for many columns than for one.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 # Rank accuracy of each approximate summary (relative error 1 / accuracy).
 SUMMARY_ACCURACY = 10_000
-# Most values gathered for one target when the bracket is resolved exactly.
+# Equal steps at which a summary is read.
+STEPS = 1_000
+# Most values gathered from one range.
 GATHER_LIMIT = 50_000
 
 
@@ -29,129 +31,80 @@ def target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-@dataclass
-class _Target:
-    column: str
-    p: float
-    n: int = 0
-    k: int = 0
-    lo: float | None = None  # every value <= lo ranks below k
-    hi: float | None = None  # every value >= hi ranks above k
-    below: int = 0  # rows <= lo
-    inside: int = 0  # rows strictly between lo and hi
-    candidates: list[float] = field(default_factory=list)
-    answer: float | None = None
-
-
-def _summary_probabilities(p: float, width: float) -> list[float]:
-    return sorted({min(1.0, max(0.0, p - width)), p, min(1.0, max(0.0, p + width))})
-
-
 def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, dict]:
     """For each column: n (non-null values) and the exact order statistic per probability.
 
     Returns {column: {"n": n, p: value, ...}}; a column with no values gives None.
     """
-    width = 2.0 / SUMMARY_ACCURACY
-    targets = [_Target(c, p) for c in columns for p in probabilities]
-    first = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]
-    first += [F.min(F.col(c)).alias(f"lo{i}") for i, c in enumerate(columns)]
-    first += [F.max(F.col(c)).alias(f"hi{i}") for i, c in enumerate(columns)]
-    for t_i, t in enumerate(targets):
-        first.append(
-            F.percentile_approx(F.col(t.column), _summary_probabilities(t.p, width), SUMMARY_ACCURACY).alias(f"q{t_i}")
-        )
-    row = df.agg(*first).collect()[0]
-    for t_i, t in enumerate(targets):
-        c_i = columns.index(t.column)
-        t.n = int(row[f"n{c_i}"])
-        if t.n == 0:
-            continue
-        t.k = target_rank(t.p, t.n)
-        lo, hi = float(row[f"lo{c_i}"]), float(row[f"hi{c_i}"])
-        t.candidates = sorted({lo, hi, *[float(v) for v in row[f"q{t_i}"]]})
-
-    while True:  # each round narrows every open bracket
-        open_targets = [t for t in targets if t.n and t.answer is None]
-        if not open_targets:
-            break
-        _count_candidates(df, open_targets)
-        wide = []
-        narrow = []
-        for t in open_targets:
-            if t.answer is not None:
-                continue
-            (narrow if t.inside <= GATHER_LIMIT else wide).append(t)
-        if narrow:
-            _gather(df, narrow)
-        if wide:
-            _refine(df, wide, width)
-    out: dict[str, dict] = {c: {"n": 0} for c in columns}
-    for t in targets:
-        out[t.column]["n"] = t.n
-        out[t.column][t.p] = t.answer
-    return out
-
-
-def _count_candidates(df: DataFrame, targets: list[_Target]) -> None:
-    aggs: list[Column] = []
-    for t_i, t in enumerate(targets):
-        x = F.col(t.column)
-        for v_i, v in enumerate(t.candidates):
-            aggs.append(F.count_if(x < F.lit(v)).alias(f"lt{t_i}_{v_i}"))
-            aggs.append(F.count_if(x <= F.lit(v)).alias(f"le{t_i}_{v_i}"))
-    row = df.agg(*aggs).collect()[0]
-    for t_i, t in enumerate(targets):
-        lo, below, hi, at_hi = None, 0, None, None
-        for v_i, v in enumerate(t.candidates):
-            lt, le = row[f"lt{t_i}_{v_i}"], row[f"le{t_i}_{v_i}"]
-            if lt < t.k <= le:
-                t.answer = v
-                break
-            if le < t.k and (lo is None or v > lo):
-                lo, below = v, le
-            if lt >= t.k and (hi is None or v < hi):
-                hi, at_hi = v, lt
-        if t.answer is not None:
-            continue
-        # The answer lies strictly between lo and hi.
-        if lo is None:
-            lo, below = (t.lo, t.below) if t.lo is not None else (float("-inf"), 0)
-        if hi is None:
-            hi, at_hi = (t.hi, t.below + t.inside) if t.hi is not None else (float("inf"), t.n)
-        t.lo, t.hi, t.below = lo, hi, below
-        t.inside = at_hi - below
-
-
-
-def _between(t: _Target) -> Column:
-    x = F.col(t.column)
-    return (x > F.lit(t.lo)) & (x < F.lit(t.hi))
-
-
-def _gather(df: DataFrame, targets: list[_Target]) -> None:
-    aggs = [
-        F.sort_array(F.collect_list(F.when(_between(t), F.col(t.column)))).alias(f"v{t_i}")
-        for t_i, t in enumerate(targets)
-    ]
-    row = df.agg(*aggs).collect()[0]
-    for t_i, t in enumerate(targets):
-        values = row[f"v{t_i}"]
-        t.answer = float(values[t.k - t.below - 1])
-
-
-def _refine(df: DataFrame, targets: list[_Target], width: float) -> None:
-    aggs = []
-    for t_i, t in enumerate(targets):
-        local = (t.k - t.below) / t.inside
-        aggs.append(
-            F.percentile_approx(
-                F.when(_between(t), F.col(t.column)), _summary_probabilities(local, width), SUMMARY_ACCURACY
-            ).alias(f"q{t_i}")
-        )
-    row = df.agg(*aggs).collect()[0]
-    for t_i, t in enumerate(targets):
-        t.candidates = sorted({float(v) for v in row[f"q{t_i}"]})
+    ranks = lambda n: [target_rank(p, n) for p in probabilities]
+    found = _select(df, [(c, None, ranks) for c in columns])
+    return {c: {"n": n, **dict(zip(probabilities, values or [None] * len(probabilities)))} for c, (n, values) in zip(columns, found)}
+
+
+def _select(df: DataFrame, wanted: list[tuple[str, tuple[float, float] | None, Callable[[int], list[int]]]]) -> list[tuple[int, list[float]]]:
+    """How many values each column has within its bounds, and those at the ranks that its function names for that number."""
+    xs = [_bounded(F.col(column).cast("double"), bounds) for column, bounds, _ in wanted]
+    values = _stacked(df, [(x, F.lit(0)) for x in xs])
+    steps = [k / STEPS for k in range(STEPS + 1)]
+    summary = {
+        r["column"]: r for r in values.groupBy("column").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("x", steps, SUMMARY_ACCURACY).alias("steps")
+        ).collect()
+    }
+    result: list[tuple[int, list]] = [(0, [])] * len(wanted)
+    cuts, near = [[] for _ in wanted], []
+    for i, r in summary.items():
+        ranks = wanted[i][2](r["n"])
+        result[i] = (r["n"], [None] * len(ranks))
+        around = []
+        for rank in ranks:
+            place = rank * STEPS // r["n"]
+            around.append((r["steps"][max(0, place - 1)], r["steps"][min(STEPS, place + 2)]))
+        cuts[i] = sorted({v for pair in around for v in pair})
+        if 4 * r["n"] <= GATHER_LIMIT * STEPS:
+            near += [(i, k) for low, high in around for k in range(2 * cuts[i].index(low) + 2, 2 * cuts[i].index(high) + 1, 2)]
+    placed = _stacked(df, [(x, _range(x, points)) for x, points in zip(xs, cuts)])
+    inside = F.when(F.struct("column", "range").isin(*[F.struct(F.lit(i), F.lit(k)) for i, k in near]), F.col("x")) if near else F.lit(None).cast("double")
+    counted = placed.groupBy("column", "range").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high"), F.sort_array(F.collect_list(inside)).alias("inside")
+    )
+    ranges = sorted(counted.collect(), key=lambda r: (r["column"], r["range"])) if summary else []
+    narrower = []
+    for i, (n, found) in enumerate(result):
+        for k, rank in enumerate(wanted[i][2](n) if n else []):
+            below = 0
+            for r in (r for r in ranges if r["column"] == i):
+                if rank <= below + r["n"]:
+                    break
+                below += r["n"]
+            if r["low"] == r["high"]:
+                found[k] = r["low"]
+            elif r["inside"]:
+                found[k] = r["inside"][rank - below - 1]
+            else:
+                narrower.append((i, k, (wanted[i][0], (r["low"], r["high"]), lambda n, rank=rank - below: [rank])))
+    if narrower:
+        for (i, k, _), (_, values) in zip(narrower, _select(df, [within for _, _, within in narrower])):
+            result[i][1][k] = values[0]
+    return result
+
+
+def _bounded(x: Column, bounds: tuple[float, float] | None) -> Column:
+    return x if bounds is None else F.when((x >= bounds[0]) & (x <= bounds[1]), x)
+
+
+def _stacked(df: DataFrame, columns: list[tuple[Column, Column]]) -> DataFrame:
+    """(column, x, range) for every value of every column, columns being numbered."""
+    entries = [F.struct(F.lit(i).alias("column"), x.alias("x"), place.alias("range")) for i, (x, place) in enumerate(columns)]
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("x").isNotNull())
+
+
+def _range(x: Column, cuts: list[float]) -> Column:
+    """The number of a value's range: odd for a cut itself, even for what lies between two."""
+    place = F.when(x.isNull(), F.lit(None).cast("int"))
+    for k, cut in enumerate(cuts):
+        place = place.when(x < cut, F.lit(2 * k)).when(x == cut, F.lit(2 * k + 1))
+    return place.otherwise(F.lit(2 * len(cuts)))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probabilities: list[float], relative_error: float) -> dict[str, dict]:

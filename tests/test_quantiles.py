@@ -19,7 +19,7 @@ def test_order_statistic_not_interpolated(spark):
     assert (q[0.25], q[0.75], q["n"]) == (1.0, 3.0, 4)
 
 
-@pytest.mark.parametrize("limit", [50_000, 3])
+@pytest.mark.parametrize("limit", [50_000, 0])
 def test_exact_quantiles_match_brute_force(spark, monkeypatch, limit):
     # A tiny gather limit forces the refining rounds that large inputs take.
     monkeypatch.setattr(quantiles, "GATHER_LIMIT", limit)
@@ -57,3 +57,10 @@ def test_approx_quantiles_within_rank_error(spark):
         v = q[p]
         assert (s <= v).sum() >= k - e * len(x)
         assert (s >= v).sum() >= len(x) - k + 1 - e * len(x)
+
+
+def test_columns_without_values_and_of_one_value(spark):
+    df = spark.createDataFrame([(None, 7, i) for i in range(10)], "a double, b int, c long")
+    got = exact_quantiles(df, ["a", "b", "c"], [0.25, 1.0])
+    assert got == {"a": {"n": 0, 0.25: None, 1.0: None}, "b": {"n": 10, 0.25: 7.0, 1.0: 7.0}, "c": {"n": 10, 0.25: 2.0, 1.0: 9.0}}
+    assert exact_quantiles(df.limit(0), ["c"], [0.5]) == {"c": {"n": 0, 0.5: None}}
