@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import CATEGORY_COLUMNS, category_index_column
@@ -52,23 +52,28 @@ class Dictionaries:
 
 
 def fit_dictionaries(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> Dictionaries:
-    table = stored(category_dictionary(df, columns))
-    found = {r["column"]: int(r["size"]) for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("size")).collect()}
-    return Dictionaries(table=table, sizes={c: found.get(c, 0) for c in columns})
+    """The dictionaries of `df`, written once; their sizes are counted as they are written."""
+    sizes = Observation()
+    counts = [F.count_if(F.col("column") == c).alias(f"size{i}") for i, c in enumerate(columns)]
+    table = stored(category_dictionary(df, columns).observe(sizes, *counts))
+    found = sizes.get
+    return Dictionaries(table=table, sizes={c: int(found.get(f"size{i}") or 0) for i, c in enumerate(columns)})
 
 
 def apply_dictionaries(df: DataFrame, dictionaries: Dictionaries, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Add `<column>_cat` for each column; a value absent from the dictionary takes its size."""
     out = df
     original = df.columns
+    # While all are small, the joins have the same table and key, and so share one broadcast.
+    shared = sum(dictionaries.sizes.values()) <= BROADCAST_ENTRY_LIMIT
+    entry = lambda column, value: F.concat(column, F.lit("="), value)
     for c in columns:
-        target = category_index_column(c)
-        lookup = dictionaries.table.where(F.col("column") == F.lit(c)).select(
-            F.col("value").alias(c), F.col("cat_index").alias(target)
-        )
-        if dictionaries.sizes[c] <= BROADCAST_ENTRY_LIMIT:
+        target, key = category_index_column(c), f"_{c}_entry"
+        lookup = dictionaries.table if shared else dictionaries.table.where(F.col("column") == F.lit(c))
+        lookup = lookup.select(entry(F.col("column"), F.col("value")).alias(key), F.col("cat_index").alias(target))
+        if shared or dictionaries.sizes[c] <= BROADCAST_ENTRY_LIMIT:
             lookup = F.broadcast(lookup)
-        out = out.join(lookup, on=c, how="left").withColumn(
+        out = out.join(lookup, entry(F.lit(c), out[c]) == lookup[key], "left").withColumn(
             target, F.coalesce(F.col(target), F.lit(float(dictionaries.sizes[c])))
         )
     return out.select(*original, *[category_index_column(c) for c in columns])

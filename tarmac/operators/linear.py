@@ -1,9 +1,9 @@
-"""Ordinary least squares with an intercept, from one aggregation pass.
+"""Ordinary least squares with an intercept, from the moments of the rows.
 
 The fit needs only the means and the sample covariance of the features and
-the label, which Spark aggregates map-side; the (p x p) system is solved on
-the driver, as MLlib's normal-equation solver does. Grouped fits aggregate
-every group in the same pass and solve each group's small system in a
+the label, which one pass finds; the (p x p) system is solved on the driver, as
+MLlib's normal-equation solver does. Grouped fits aggregate every group in the same
+two passes and solve each group's small system in a
 grouped pandas function, so many groups never meet in one place.
 
 A feature that is constant over the fitted rows cannot be estimated; it is
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.moments import column_moments, grouped_moments, moments_from_row
+from tarmac.operators.moments import Moments, column_moments, grouped_moments, moments_from_row
 
 INTERCEPT = "intercept"
 
@@ -73,11 +73,15 @@ def fit_linear(df: DataFrame, features: list[str], label: str) -> LinearModel:
     """Least squares of `label` on `features` over all rows of `df`, repeats counted."""
     if label in features:
         raise ValueError(f"the label {label} cannot be a feature")
-    m = column_moments(df, features + [label])
-    if m.n == 0:
+    return linear_from(column_moments(df, features + [label]))
+
+
+def linear_from(moments: Moments) -> LinearModel:
+    """Least squares of the last column on all others, for rows with these moments."""
+    if moments.n == 0:
         raise ValueError("no rows to fit")
-    intercept, beta = solve_least_squares(m.mean, m.cov)
-    return LinearModel(features=list(features), intercept=intercept, coefficients=beta, n=m.n)
+    intercept, beta = solve_least_squares(moments.mean, moments.cov)
+    return LinearModel(features=moments.columns[:-1], intercept=intercept, coefficients=beta, n=moments.n)
 
 
 def _group_solver(by: list[str], columns: list[str], names: list[str], standardized: bool):

@@ -1,13 +1,10 @@
 """Means, standard deviations, covariance and correlation of numeric columns.
 
-Only p + p(p+1)/2 numbers per group reach the driver, whatever the row count.
-Covariances run in two passes: one aggregation for the means, then sums of
-cross-products of rows centred on those means, which avoids the cancellation
-of raw sums of squares. For the whole table each partition forms its
-products as a NumPy matrix product over Arrow batches and Spark adds up the
-one-row partials, keeping the p(p+1)/2 products out of an aggregate too wide
-for whole-stage codegen. Per group the centring values are joined to the
-rows and the products summed per group by Spark.
+Only the totals reach the driver, whatever the row count. For whole tables and for
+a few large parts of one, each partition forms cross-products centred on its own
+means with NumPy, and these are merged, all in one pass. Many groups take two
+passes: their means are joined to the rows, and Spark sums the centred products.
+Neither sums raw squares, which would cancel.
 """
 
 from __future__ import annotations
@@ -36,6 +33,16 @@ class Moments:
     def std(self) -> np.ndarray:
         return np.sqrt(np.clip(np.diag(self.cov), 0.0, None))
 
+    def of(self, columns: list[str]) -> Moments:
+        """The moments of some of the columns."""
+        at = [self.columns.index(c) for c in columns]
+        return Moments(list(columns), self.n, self.mean[at], self.cov[np.ix_(at, at)])
+
+    def none(self) -> Moments:
+        """The moments of no rows."""
+        p = len(self.columns)
+        return Moments(self.columns, 0, np.full(p, np.nan), np.zeros((p, p)))
+
     def correlation(self) -> np.ndarray:
         """Pearson correlation; entries of a constant column are NaN off the diagonal."""
         s = self.std
@@ -59,64 +66,82 @@ def moments_from_row(row: dict, columns: list[str]) -> Moments:
     return Moments(columns=list(columns), n=n, mean=mean, cov=cov)
 
 
-def _centered_products(columns: list[str], shift: np.ndarray):
-    """Per partition: row count, sums of (x - shift) and of its upper-triangle cross-products."""
+def combine(parts: list[Moments]) -> Moments:
+    """The moments of the rows of all parts together."""
+    columns = parts[0].columns
     p = len(columns)
-    upper = np.triu_indices(p)
+    n, mean, products = 0, np.zeros(p), np.zeros((p, p))
+    for part in parts:
+        if part.n:
+            n, mean, products = _merged((n, mean, products), (part.n, part.mean, part.cov * (part.n - 1)))
+    if not n:
+        return Moments(columns=list(columns), n=0, mean=np.full(p, np.nan), cov=np.zeros((p, p)))
+    # A single row has no sample covariance; it is taken as zero spread.
+    return Moments(columns=list(columns), n=n, mean=mean, cov=products / max(n - 1, 1))
 
-    def partials(batches):
-        n = 0
-        first = np.zeros(p)
-        second = np.zeros((p, p))
-        for pdf in batches:
-            x = pdf[columns].to_numpy(dtype=float) - shift
-            n += len(x)
-            first += x.sum(axis=0)
-            second += x.T @ x
-        yield pd.DataFrame([[n, *first, *second[upper]]])
 
-    return partials
+def _merged(a: tuple, b: tuple) -> tuple:
+    """Count, means and centred cross-products of two sets of rows together."""
+    if not a[0]:
+        return b
+    n, apart = a[0] + b[0], b[1] - a[1]
+    # Equal means stay as they are, so a constant column keeps a spread of exactly 0.
+    return n, a[1] + apart * (b[0] / n), a[2] + b[2] + np.outer(apart, apart) * (a[0] * b[0] / n)
 
 
-def column_moments(df: DataFrame, columns: list[str]) -> Moments:
-    """Means and sample covariance of `columns` over the rows of `df` with no null among them.
+def _batch_moments(x: np.ndarray) -> tuple:
+    # A constant column is centred on its one value, which a rounded mean can miss.
+    mean = np.where(x.min(axis=0) == x.max(axis=0), x[0], x.mean(axis=0))
+    centred = x - mean
+    # What rounding left in the means is taken out of the products and put back into the means.
+    rest = centred.mean(axis=0)
+    return len(x), mean + rest, centred.T @ centred - len(x) * np.outer(rest, rest)
+
 
-    Two passes. The first finds counts, means and ranges. The second sums
-    centred cross-products per partition; a constant column is centred on its
-    one value, so its variance is exactly 0. One row per partition is summed
-    by Spark, and only the totals reach the driver.
+def moments_by(df: DataFrame, columns: list[str], by: str | None = None) -> dict[object, Moments]:
+    """Means and sample covariance of `columns` for each value of `by`, in one pass.
+
+    Rows with a null among `columns` are left out; without `by` the one key is None.
+    Each partition finds its rows' means and cross-products centred on them, one
+    small row for each value of `by`, which are few. These rows are merged one by one
+    in a single task, and only the totals reach the driver.
     """
-    p = len(columns)
+    names = [f"x{i}" for i in range(len(columns))]
     complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).select(
-        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)]
+        (F.col(by) if by else F.lit(None).cast("string")).alias("key"), *[F.col(c).cast("double").alias(x) for c, x in zip(columns, names)]
     )
-    names = [f"x{i}" for i in range(p)]
-    first = complete.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m_{c}") for c in names],
-        *[F.min(c).alias(f"lo_{c}") for c in names],
-        *[F.max(c).alias(f"hi_{c}") for c in names],
-    ).collect()[0]
-    n = int(first["n"])
-    if n == 0:
-        return Moments(columns=list(columns), n=0, mean=np.full(p, np.nan), cov=np.zeros((p, p)))
-    mean = np.array([float(first[f"m_{c}"]) for c in names])
-    constant = [first[f"lo_{c}"] == first[f"hi_{c}"] for c in names]
-    shift = np.array([float(first[f"lo_{c}"]) if k else m for c, k, m in zip(names, constant, mean)])
-    upper = np.triu_indices(p)
-    width = p + len(upper[0])
-    ddl = "n long, " + ", ".join(f"s{k} double" for k in range(width))
-    partials = complete.mapInPandas(_centered_products(names, shift), ddl)
-    total = partials.agg(*[F.sum(c).alias(c) for c in ["n"] + [f"s{k}" for k in range(width)]]).collect()[0]
-    sums = np.array([float(total[f"s{k}"]) for k in range(p)])
-    second = np.zeros((p, p))
-    second[upper] = [float(total[f"s{k}"]) for k in range(p, width)]
-    second = second + np.triu(second, 1).T
-    cov = np.zeros((p, p))
-    if n > 1:
-        # A single row has no sample covariance; it is taken as zero spread.
-        cov = (second - np.outer(sums, sums) / n) / (n - 1)
-    return Moments(columns=list(columns), n=n, mean=mean, cov=cov)
+    ddl = f"key {complete.schema['key'].dataType.simpleString()}, n long, mean array<double>, products array<double>"
+
+    def rows(found: dict) -> pd.DataFrame:
+        made = [(key, n, mean, products.ravel()) for key, (n, mean, products) in found.items()]
+        return pd.DataFrame(made, columns=["key", "n", "mean", "products"])
+
+    def within(batches):
+        found = {}
+        for batch in batches:
+            for key, part in batch.groupby("key", dropna=False):
+                key = None if pd.isna(key) else key
+                found[key] = _merged(found.get(key, (0,)), _batch_moments(part[names].to_numpy(float)))
+        yield rows(found)
+
+    def across(batches):
+        found = {}
+        for batch in batches:
+            for key, n, mean, products in batch.itertuples(index=False):
+                key = None if pd.isna(key) else key
+                found[key] = _merged(found.get(key, (0,)), (n, mean, products.reshape(len(mean), -1)))
+        yield rows(found)
+
+    merged = complete.mapInPandas(within, ddl).repartition(1).mapInPandas(across, ddl).collect()
+    return {
+        r["key"]: Moments(list(columns), r["n"], np.array(r["mean"]), np.array(r["products"]).reshape(len(columns), -1) / max(r["n"] - 1, 1))
+        for r in merged
+    }
+
+
+def column_moments(df: DataFrame, columns: list[str]) -> Moments:
+    """Means and sample covariance of `columns` over the rows of `df` with no null among them."""
+    return moments_by(df, columns).get(None) or combine([Moments(list(columns), 0, np.zeros(len(columns)), np.zeros((len(columns),) * 2))])
 
 
 # Groups up to this many have their centring values broadcast to every task;
@@ -192,12 +217,11 @@ def correlation_table(df: DataFrame, columns: list[str], names: list[str] | None
 
     The diagonal is 1; a pair with a constant column off the diagonal is null.
     """
-    names = names or columns
-    r = column_moments(df, columns).correlation()
-    rows = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            v = r[i, j]
-            v = None if np.isnan(v) else float(round(v, decimals) if decimals is not None else v)
-            rows.append((a, b, v))
+    rows = correlation_rows(column_moments(df, columns), names or columns, decimals)
     return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+
+
+def correlation_rows(moments: Moments, names: list[str], decimals: int | None = None) -> list[tuple[str, str, float | None]]:
+    r = moments.correlation()
+    r = r if decimals is None else np.round(r, decimals) + 0.0
+    return [(a, b, None if np.isnan(r[i, j]) else float(r[i, j])) for i, a in enumerate(names) for j, b in enumerate(names)]

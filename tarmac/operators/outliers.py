@@ -63,7 +63,12 @@ def fit_principal_axes(df: DataFrame, inputs: list[str], k: int = 3, names: list
 
     Each axis is unit length, with its largest-magnitude loading positive.
     """
-    moments = column_moments(df, inputs)
+    return principal_axes(column_moments(df, inputs), k, names)
+
+
+def principal_axes(moments: Moments, k: int = 3, names: list[str] | None = None) -> PrincipalAxes:
+    """The k leading axes of rows with these moments."""
+    inputs = moments.columns
     values, vectors = np.linalg.eigh(moments.cov)
     order = np.argsort(values)[::-1][:k]
     axes = vectors[:, order].T.copy()

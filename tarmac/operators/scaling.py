@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.categories import Dictionaries, apply_dictionaries, fit_dictionaries
-from tarmac.operators.moments import mean_and_stddev
+from tarmac.operators.moments import Moments, mean_and_stddev
 from tarmac.schema import ALL, CATEGORY_COLUMNS, LABEL, scaled_column
 
 
@@ -46,6 +47,21 @@ class Scaler:
         return spark.createDataFrame(rows, "position int, feature string, mean double, stddev double")
 
 
+def scaler_from(moments: Moments, features: list[str]) -> Scaler:
+    """The scaler of rows with these moments."""
+    at = [moments.columns.index(f) for f in features]
+    return Scaler(list(features), [float(moments.mean[i]) for i in at], [float(moments.std[i]) for i in at], moments.n)
+
+
+def scaled_moments(moments: Moments, scaler: Scaler) -> Moments:
+    """The moments of the same rows after scaling; a column that isn't a feature stays as it is."""
+    fitted = {f: (m, s) for f, m, s in zip(scaler.features, scaler.means, scaler.stds)}
+    shift, scale = np.array([fitted.get(c, (0.0, 1.0)) for c in moments.columns]).T
+    factor = np.divide(1.0, scale, out=np.zeros(len(scale)), where=scale != 0)
+    columns = [scaled_column(c) if c in fitted else c for c in moments.columns]
+    return Moments(columns, moments.n, (moments.mean - shift) * factor, moments.cov * np.outer(factor, factor))
+
+
 def fit_scaler(df: DataFrame, features: list[str]) -> Scaler:
     means, stds, n = mean_and_stddev(df, features)
     return Scaler(features=list(features), means=means, stds=stds, n=n)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TREE_SEED = 42
 VECTOR = "tree_features"
@@ -70,3 +71,17 @@ def tree_nodes(model: DecisionTreeRegressionModel, features: list[str]) -> list[
     if lines:
         walk(0, 0)
     return nodes
+
+
+def tree_prediction(model: DecisionTreeRegressionModel, features: list[str]) -> Column:
+    """The tree as an expression over its features, which needs no vector and no model object."""
+    nodes = iter(tree_nodes(model, features))
+
+    def branch() -> Column:
+        _, _, is_leaf, feature, threshold, prediction = next(nodes)
+        if is_leaf:
+            return F.lit(prediction)
+        left, right = branch(), branch()
+        return F.when(F.col(feature) <= threshold, left).otherwise(right)
+
+    return branch()

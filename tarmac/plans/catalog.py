@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
 from tarmac.operators.categories import apply_dictionaries, category_dictionary, fit_dictionaries, unseen_categories
+from tarmac.operators.drift import distribution_distances
 from tarmac.operators.evaluation import delay_by_route, error_by, prediction_sample as sample_pairs, regression_metrics as metrics_row
-from tarmac.operators.linear import fit_linear, fit_linear_by, fit_quality_by
-from tarmac.operators.moments import correlation_table
-from tarmac.operators.outliers import centered_scorer, fit_outlier_model, fit_principal_axes
+from tarmac.operators.linear import fit_linear_by, fit_quality_by, linear_from
+from tarmac.operators.moments import correlation_rows
+from tarmac.operators.outliers import OutlierModel, centered_scorer, fit_fence, principal_axes
 from tarmac.operators.quantiles import approx_quantiles, exact_quantiles, quartile_table
-from tarmac.operators.scaling import assemble, fit_features
+from tarmac.operators.scaling import assemble
 from tarmac.operators.split import SIDE, keyed_side, random_side
 from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
+from tarmac.plans.fitting import fit_stages, outlier_stages
 from tarmac.plans.scoring import fit_frozen_model
-from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
+from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
 from tarmac.session import results_root, stored
 from tarmac.sources import csv as landed_csv
 from tarmac.sources.records import read_table, resent_files, type_records
+from tarmac.sources.sink import write_results
 
 TRAINING = "ontime"
 EVALUATION = "ontime_eval"
@@ -60,11 +63,11 @@ def _scaled(features: list[str]) -> list[str]:
     return [scaled_column(f) for f in features]
 
 
-def _featurized(spark: SparkSession, tables_dir: str):
-    """Cleaned training records with stages fitted on all of them, materialized once."""
+def _fitted(spark: SparkSession, tables_dir: str):
+    """Stages fitted on all cleaned training records, the records with them applied, and their moments after scaling."""
     clean = _clean_once(spark, tables_dir)
-    model = fit_features(clean, ALL)
-    return model, stored(model.transform(clean))
+    model, moments = fit_stages(clean)
+    return model, model.transform(clean), moments[None]
 
 
 # Typing and cleaning
@@ -166,19 +169,18 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned record's 15 predictors z-scored by moments over all cleaned records."""
-    model, featurized = _featurized(spark, tables_dir)
+    _, featurized, _ = _fitted(spark, tables_dir)
     return featurized.select(LABEL, assemble(_scaled(ALL)).alias("scaled"))
 
 
 def feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each of the 15 features."""
-    model = fit_features(_clean_once(spark, tables_dir), ALL)
-    return model.scaler.moments_table(spark)
+    return _fitted(spark, tables_dir)[0].scaler.moments_table(spark)
 
 
 def fit_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation records featurized with stages fitted on the training records only."""
-    model = fit_features(_clean_once(spark, tables_dir), ALL)
+    model, _, _ = _fitted(spark, tables_dir)
     applied = model.transform(_clean(spark, tables_dir, EVALUATION))
     return applied.select(LABEL, assemble(_scaled(ALL)).alias("scaled_all"), assemble(_scaled(CORE)).alias("scaled_core"))
 
@@ -188,12 +190,20 @@ def unseen_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unseen_categories(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each cleaned column's distribution in the evaluation year is from the training years."""
+    return distribution_distances(
+        _clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION), NUMERIC_MODEL_COLUMNS, CATEGORY_COLUMNS
+    )
+
+
 # Statistics and outliers
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair among the 15 features and the label."""
-    return correlation_table(_indexed(spark, tables_dir), ALL + [LABEL])
+    _, _, moments = _fitted(spark, tables_dir)  # scaling changes no correlation
+    return spark.createDataFrame(correlation_rows(moments, ALL + [LABEL]), experiments.CORRELATIONS_DDL)
 
 
 def exact_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,14 +220,15 @@ def approx_quartiles(spark: SparkSession, tables_dir: str, relative_error: float
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three principal axes of the scaled 15-feature vectors, with eigenvalues."""
-    _, featurized = _featurized(spark, tables_dir)
-    return fit_principal_axes(featurized, _scaled(ALL), 3, names=ALL).table(spark)
+    _, _, moments = _fitted(spark, tables_dir)
+    return principal_axes(moments.of(_scaled(ALL)), 3, ALL).table(spark)
 
 
 def _outlier_scored(spark: SparkSession, tables_dir: str, relative_error: float | None = None):
-    _, featurized = _featurized(spark, tables_dir)
-    model = fit_outlier_model(featurized, _scaled(ALL), names=ALL, relative_error=relative_error)
-    return model, model.score(featurized)
+    _, featurized, moments = _fitted(spark, tables_dir)
+    axes, scorer = outlier_stages(moments)
+    scored = axes.project(featurized).withColumn("score", scorer.score())
+    return OutlierModel(axes, scorer, fit_fence(scored, "score", relative_error)), scored
 
 
 def mahalanobis_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +239,8 @@ def mahalanobis_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centered_mahalanobis_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records with the textbook Mahalanobis distance of their component scores."""
-    _, featurized = _featurized(spark, tables_dir)
-    axes = fit_principal_axes(featurized, _scaled(ALL), 3, names=ALL)
+    _, featurized, moments = _fitted(spark, tables_dir)
+    axes = principal_axes(moments.of(_scaled(ALL)), 3, ALL)
     scorer = centered_scorer(axes.score_moments())
     return axes.project(featurized).select(*MODEL_COLUMNS, "z1", "z2", "z3", scorer.score().alias("score"))
 
@@ -272,19 +283,19 @@ def outlier_share_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of arrival delay on the five scaled CORE features of all cleaned records."""
-    _, featurized = _featurized(spark, tables_dir)
-    return fit_linear(featurized, _scaled(CORE), LABEL).table(spark, CORE)
+    _, _, moments = _fitted(spark, tables_dir)
+    return linear_from(moments.of(_scaled(CORE) + [LABEL])).table(spark, CORE)
 
 
 def linear_regression_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on all 15 scaled features; constant features get 0."""
-    _, featurized = _featurized(spark, tables_dir)
-    return fit_linear(featurized, _scaled(ALL), LABEL).table(spark, ALL)
+    _, _, moments = _fitted(spark, tables_dir)
+    return linear_from(moments.of(_scaled(ALL) + [LABEL])).table(spark, ALL)
 
 
 def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A depth-5 regression tree on the scaled CORE features, as its node table."""
-    _, featurized = _featurized(spark, tables_dir)
+    _, featurized, _ = _fitted(spark, tables_dir)
     model = fit_tree(featurized, _scaled(CORE), LABEL)
     return spark.createDataFrame(
         tree_nodes(model, CORE),
@@ -294,8 +305,8 @@ def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each CORE feature's share in the tree's variance reduction, next to its linear coefficient."""
-    _, featurized = _featurized(spark, tables_dir)
-    linear = fit_linear(featurized, _scaled(CORE), LABEL)
+    _, featurized, moments = _fitted(spark, tables_dir)
+    linear = linear_from(moments.of(_scaled(CORE) + [LABEL]))
     importances = fit_tree(featurized, _scaled(CORE), LABEL).featureImportances.toArray()
     rows = [(f, float(c), float(i)) for f, c, i in zip(CORE, linear.coefficients, importances)]
     return spark.createDataFrame(rows, "feature string, coefficient double, importance double")
@@ -380,6 +391,18 @@ def external_test_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _finish(spark, "external_test_experiment", result)
 
 
+def cross_validated_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold version of the default mode: metrics of both models with each fold as the test side."""
+    metrics = experiments.cross_validated(_clean(spark, tables_dir))
+    write_results(metrics, f"{results_root(spark)}/cross_validated_holdout/metrics")
+    return metrics
+
+
+def forward_feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features in the order in which the linear model needs them, with the errors after each."""
+    return experiments.feature_selection(_clean(spark, tables_dir))
+
+
 def leak_free_holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout where every stage is fitted on the training side only."""
     return _finish(spark, "leak_free_holdout_experiment", experiments.leak_free_holdout(_clean(spark, tables_dir), 0.3))

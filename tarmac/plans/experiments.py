@@ -1,13 +1,12 @@
 """The run modes: fit feature stages, split, remove training outliers, fit and score two models.
 
-Every mode reduces to `fit_and_evaluate(train, test)` on featurized rows:
+Every mode writes its cleaned rows once with their side, training or test:
 
     train -> principal axes -> outlier score -> IQR fence -> kept rows
     kept  -> least squares and a regression tree
     test  -> both predictions -> one metrics pass, 20 samples per model
 
-Tables read by several fits are materialized once (the featurized table,
-which also fixes the random split) or cached (the kept training rows).
+The written table fixes a random split and outlives lost executors.
 """
 
 from __future__ import annotations
@@ -17,170 +16,177 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import require_fraction, require_rows
-from tarmac.operators.evaluation import adjusted_r2, error_sums, metrics_from_sums, prediction_sample
-from tarmac.operators.linear import LinearModel, fit_linear
-from tarmac.operators.moments import correlation_table
-from tarmac.operators.outliers import OutlierModel, fit_outlier_model
-from tarmac.operators.scaling import FeatureModel, fit_features
-from tarmac.operators.split import SIDE, SPLIT_SEED, keyed_side, random_side, sides
-from tarmac.operators.tree import fit_tree, predict_tree
-from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS, scaled_column
+from tarmac.operators.cleaning import require_fraction
+from tarmac.operators.evaluation import adjusted_r2, error_sums, metrics_from_sums
+from tarmac.operators.linear import linear_from
+from tarmac.operators.moments import combine, correlation_rows, moments_by
+from tarmac.operators.quantiles import exact_quantiles
+from tarmac.operators.outliers import Fence
+from tarmac.operators.selection import forward_selection
+from tarmac.operators.split import SIDE, SPLIT_SEED, content_hash_unit, KEY_COLUMNS, keyed_side, random_side
+from tarmac.operators.tree import fit_tree, tree_prediction
+from tarmac.plans.fitting import SCORE, fit_stages, fit_training_side, outlier_stages, require_moments, scaled
+from tarmac.schema import ALL, CORE, LABEL, MODEL_COLUMNS
 from tarmac.session import keep, stored
 from tarmac.sources.sink import write_results
 
 METRICS_DDL = "model string, n_train bigint, n_test bigint, rmse double, r2 double, adj_r2 double"
 SAMPLES_DDL = "model string, ArrDelay double, prediction double"
+CORRELATIONS_DDL = "feature_a string, feature_b string, corr double"
 # The feature count the reported adjusted R-squared uses, whatever the model reads.
 REPORTED_FEATURE_COUNT = 7
 MODELS = ("linear", "tree")
+SAMPLES = 20
 
 
 @dataclass
 class Evaluation:
     metrics: DataFrame
     samples: DataFrame
-    n_train: int
-    n_test: int
-    linear: LinearModel
-    outliers: OutlierModel
-    kept: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
-
-    def write(self, results_dir: str | None) -> None:
-        if results_dir:
-            write_results(self.metrics, f"{results_dir}/metrics")
-            write_results(self.samples, f"{results_dir}/samples")
-            for name, table in self.extra.items():
-                write_results(table, f"{results_dir}/{name}")
+    extra: dict[str, DataFrame] = field(default_factory=dict)
+
+    def write(self, results_dir: str) -> None:
+        for name, table in {"metrics": self.metrics, "samples": self.samples, **self.extra}.items():
+            write_results(table, f"{results_dir}/{name}")
+
+
+def evaluate(rows: DataFrame, model_features: list[str] = CORE, fit_on: str | None = None, correlation_report: bool = False) -> Evaluation:
+    """Fit both models on the training side of stored cleaned rows and score the test side."""
+    spark = rows.sparkSession
+    fit = fit_training_side(rows, model_features, fit_on)
+    require_moments(fit.test, "the test side")
+    inputs, n_train = scaled(model_features), fit.kept.n
+    tree = fit_tree(fit.table.where(fit.is_kept()), inputs, LABEL)
+    scored = fit.table.where(F.col(SIDE) == "test").select(
+        LABEL, fit.linear.predict().alias("linear"), tree_prediction(tree, inputs).alias("tree"), F.xxhash64(LABEL, *inputs).alias("order")
+    )
+    sums = error_sums(scored, list(MODELS))
+    metrics = []
+    for model in MODELS:
+        rmse, r2 = metrics_from_sums(sums["m"], sums["sst"], sums["sse"][model])
+        metrics.append((model, n_train, sums["m"], rmse, r2, adjusted_r2(r2, n_train, REPORTED_FEATURE_COUNT)))
+    picked = scored.orderBy("order", LABEL).limit(SAMPLES).collect()
+    samples = [(model, r[LABEL], r[model]) for model in MODELS for r in picked]
+    fit.table.unpersist()
+    result = Evaluation(spark.createDataFrame(metrics, METRICS_DDL), spark.createDataFrame(samples, SAMPLES_DDL))
+    if correlation_report:
+        # Scaling changes no correlation.
+        result.extra["correlations"] = spark.createDataFrame(correlation_rows(fit.kept, model_features + [LABEL], 2), CORRELATIONS_DDL)
+    return result
 
 
-def scaled(features: list[str]) -> list[str]:
-    return [scaled_column(f) for f in features]
+def with_side(clean: DataFrame, t: float, seed: int = SPLIT_SEED, keyed: bool = False) -> DataFrame:
+    """Cleaned rows written once with their side, test with a share of t."""
+    require_fraction(t)
+    return stored(clean.withColumn(SIDE, keyed_side(t, seed) if keyed else random_side(t, seed)), "sides")
 
 
-def fit_and_evaluate(train: DataFrame, test: DataFrame, model_features: list[str], sample_size: int = 20, keep_training: bool = False) -> Evaluation:
-    """Remove training outliers, fit both models on the kept rows and score the test rows.
+def holdout(
+    clean: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED, keyed: bool = False, model_features: list[str] = CORE, correlation_report: bool = False
+) -> Evaluation:
+    """Default mode on cleaned rows: stages fitted on all rows, then a split with test fraction t.
 
-    `train` and `test` are featurized (scaled_<feature> for all 15). Outliers
-    are judged on the scaled 15-feature vector; the models read
-    `model_features`, scaled.
+    The correlation report covers all features that the models read.
     """
-    spark = train.sparkSession
-    if LABEL in model_features:
-        raise ValueError(f"the label {LABEL} cannot be a model input")
-    n_test = require_rows(test, "the test side")
-    require_rows(train, "the training side")
-    outliers = fit_outlier_model(train, scaled(ALL), names=ALL)
-    kept = keep(outliers.score(train).where(F.col("score") < F.lit(outliers.fence.upper)))
-    n_train = require_rows(kept, "the training side after outlier removal")
-    inputs = scaled(model_features)
-    linear = fit_linear(kept, inputs, LABEL)
-    tree = fit_tree(kept, inputs, LABEL)
-    scored = keep(predict_tree(tree, test.withColumn("pred_linear", linear.predict()), inputs, "pred_tree"))
-    sums = error_sums(scored, ["pred_linear", "pred_tree"])
-    rows = []
-    for name, column in zip(MODELS, ["pred_linear", "pred_tree"]):
-        rmse, r2 = metrics_from_sums(sums["m"], sums["sst"], sums["sse"][column])
-        rows.append((name, n_train, sums["m"], rmse, r2, adjusted_r2(r2, n_train, REPORTED_FEATURE_COUNT)))
-    metrics = spark.createDataFrame(rows, METRICS_DDL)
-    order = [c for c in MODEL_COLUMNS]
-    sample_rows = []
-    for name, column in zip(MODELS, ["pred_linear", "pred_tree"]):
-        picked = prediction_sample(scored.withColumnRenamed(column, "prediction").drop(*[c for c in ("pred_linear", "pred_tree") if c != column]), sample_size, order)
-        sample_rows += [(name, r[LABEL], r["prediction"]) for r in picked.collect()]
-    samples = spark.createDataFrame(sample_rows, SAMPLES_DDL)
-    scored.unpersist()
-    if not keep_training:
-        kept.unpersist()
-        kept = None
-    return Evaluation(metrics, samples, n_train, n_test, linear, outliers, kept)
-
-
-def featurize(clean: DataFrame, fit_on: DataFrame | None = None) -> tuple[FeatureModel, DataFrame]:
-    model = fit_features(fit_on if fit_on is not None else clean, ALL)
-    return model, model.transform(clean)
-
-
-def holdout(clean: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED, keyed: bool = False, model_features: list[str] = CORE, correlation_report: bool = False) -> Evaluation:
-    """Default mode on cleaned rows: stages fitted on all rows, then a split with test fraction t."""
-    require_fraction(t)
-    clean = keep(clean)
-    require_rows(clean, "the cleaned input")
-    model, featurized = featurize(clean)
-    side = keyed_side(t, seed) if keyed else random_side(t, seed)
-    table = stored(featurized.withColumn(SIDE, side))
-    clean.unpersist()
-    train, test = sides(table)
-    result = fit_and_evaluate(train, test, model_features, keep_training=correlation_report)
-    if correlation_report:
-        result.extra["correlations"] = _correlations(result.kept)
-        result.kept.unpersist()
-        result.kept = None
-    return result
-
-
-def _correlations(kept: DataFrame) -> DataFrame:
-    table = correlation_table(kept, ALL + [LABEL], decimals=2)
-    rows = [(r["feature_a"], r["feature_b"], None if r["corr"] is None else r["corr"] + 0.0) for r in table.collect()]
-    return kept.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+    return evaluate(with_side(clean, t, seed, keyed), model_features, correlation_report=correlation_report)
 
 
 def fraction_sweep(clean: DataFrame, fractions: list[float], seed: int = SPLIT_SEED) -> DataFrame:
     """The default mode at several test fractions; each fraction draws its own split.
 
-    The cleaned rows are featurized and materialized once; every fraction's
-    split is a new random column over that one table.
+    The rows are written once, with one side for each fraction.
     """
-    for t in fractions:
-        require_fraction(t)
-    clean = keep(clean)
-    require_rows(clean, "the cleaned input")
-    _, featurized = featurize(clean)
-    table = stored(featurized.withColumn("_draw", F.lit(0)))
-    clean.unpersist()
-    spark = clean.sparkSession
-    rows = []
-    for i, t in enumerate(fractions):
-        split = stored(table.withColumn(SIDE, random_side(t, seed + 1000 * (i + 1))))
-        train, test = sides(split)
-        ev = fit_and_evaluate(train, test, CORE)
-        rows += [(float(t), *r) for r in ev.metrics.collect()]
-    return spark.createDataFrame(rows, "t double, " + METRICS_DDL)
+    draws = {f"side{i}": random_side(t, seed + 1000 * (i + 1)) for i, t in enumerate(fractions)}
+    rows = stored(clean.withColumns(draws), "sides")
+    found = []
+    for t, side in zip(fractions, draws):
+        metrics = evaluate(rows.select(*clean.columns, F.col(side).alias(SIDE))).metrics
+        found += [(float(t), *r) for r in metrics.collect()]
+    return clean.sparkSession.createDataFrame(found, "t double, " + METRICS_DDL)
 
 
 def external_test(train_clean: DataFrame, test_clean: DataFrame, model_features: list[str] = CORE) -> Evaluation:
     """Separate-test mode: stages fitted on the training rows, applied unchanged to the test rows."""
-    train_clean = keep(train_clean)
-    test_clean = keep(test_clean)
-    require_rows(train_clean, "the cleaned training input")
-    require_rows(test_clean, "the cleaned test input")
-    model = fit_features(train_clean, ALL)
-    train = stored(model.transform(train_clean))
-    test = stored(model.transform(test_clean))
-    train_clean.unpersist()
-    test_clean.unpersist()
-    return fit_and_evaluate(train, test, model_features)
+    both = train_clean.withColumn(SIDE, F.lit("train")).unionByName(test_clean.withColumn(SIDE, F.lit("test")))
+    return evaluate(stored(both, "sides"), model_features, fit_on="train")
 
 
 def leak_free_holdout(clean: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED) -> Evaluation:
-    """Split the cleaned rows first, then run the separate-test mode on the two sides."""
-    require_fraction(t)
-    table = stored(clean.withColumn(SIDE, random_side(t, seed)))
-    train, test = sides(table)
-    return external_test(train, test)
+    """The default mode with every stage fitted on the training side only."""
+    return evaluate(with_side(clean, t, seed), fit_on="train")
 
 
 def rolling_years(clean: DataFrame) -> DataFrame:
     """Train on each flight year and test on the next, in the separate-test mode."""
-    clean = keep(clean)
-    years = sorted(r["Year"] for r in clean.select("Year").distinct().collect())
-    present = set(years)
-    rows = []
-    for y in years:
-        if y + 1 not in present:
-            continue
-        ev = external_test(clean.where(F.col("Year") == y), clean.where(F.col("Year") == y + 1))
-        rows += [(int(y), int(y) + 1, *r) for r in ev.metrics.collect()]
-    clean.unpersist()
-    return clean.sparkSession.createDataFrame(rows, "train_year int, test_year int, " + METRICS_DDL)
+    rows = stored(clean, "years")
+    years = sorted(r["Year"] for r in rows.select("Year").distinct().collect())
+    found = []
+    for y in (y for y in years if y + 1 in years):
+        two = rows.where(F.col("Year").isin(y, y + 1)).withColumn(SIDE, F.when(F.col("Year") == y, "train").otherwise("test"))
+        found += [(int(y), int(y) + 1, *r) for r in evaluate(two, fit_on="train").metrics.collect()]
+    return clean.sparkSession.createDataFrame(found, "train_year int, test_year int, " + METRICS_DDL)
+
+
+def feature_selection(clean: DataFrame, t: float = 0.3) -> DataFrame:
+    """Which features the linear model needs: one row for each feature added, with errors on both sides.
+
+    The rows are those of the content-keyed holdout. Their moments, from the two
+    passes that remove outliers anyway, settle every step.
+    """
+    fit = fit_training_side(with_side(clean, t, keyed=True), ALL)
+    fit.table.unpersist()
+    steps = forward_selection(fit.kept, require_moments(fit.test, "the test side"), ALL)
+    return clean.sparkSession.createDataFrame(steps, "step int, feature string, train_rmse double, test_rmse double, test_r2 double")
+
+
+FOLD = "fold"
+
+
+def cross_validated(clean: DataFrame, folds: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
+    """The default mode with each of `folds` parts of the rows as the test side once; one row of metrics per fold.
+
+    A row's fold follows from its content, so equal records share one. All folds
+    share every pass but those of the trees: a training side's moments are those of
+    the other folds combined, and rows are told apart by which models keep them.
+    """
+    spark = clean.sparkSession
+    fold = F.floor(content_hash_unit(KEY_COLUMNS, seed) * folds).cast("int")
+    rows = stored(clean.withColumn(FOLD, fold), "folds")
+    features, moments = fit_stages(rows, FOLD)
+    numbers, inputs = range(folds), scaled(CORE)
+    scores = [f"{SCORE}{f}" for f in numbers]
+    table = features.transform(rows)
+    for f, score in zip(numbers, scores):
+        require_moments(moments.get(f), f"fold {f}")
+        others = [m for k, m in moments.items() if k != f]
+        if not others:
+            raise ValueError(f"the training side of fold {f} has no rows")
+        axes, scorer = outlier_stages(combine(others))
+        table = axes.project(table).withColumn(score, F.when(F.col(FOLD) != f, scorer.score()))
+    table = keep(table.select(*inputs, LABEL, FOLD, *scores))
+    quartiles = exact_quantiles(table, scores, [0.25, 0.75])
+    fences = [Fence(q["n"], q[0.25], q[0.75]).upper for q in (quartiles[s] for s in scores)]
+    kept = [F.coalesce(F.col(s) < F.lit(fence), F.lit(False)) for s, fence in zip(scores, fences)]
+    keepers = F.concat(*[k.cast("int").cast("string") for k in kept])
+    by_keepers = moments_by(table.withColumn("keepers", keepers), inputs + [LABEL], "keepers")
+    training, predicted = [], {m: F.lit(None).cast("double") for m in MODELS}
+    for f in numbers:
+        training.append(combine([m for k, m in by_keepers.items() if k[f] == "1"] or [next(iter(by_keepers.values())).none()]))
+        require_moments(training[f], f"the training side of fold {f} after outlier removal")
+        tree = fit_tree(table.where(kept[f]), inputs, LABEL)
+        for model, prediction in (("linear", linear_from(training[f]).predict()), ("tree", tree_prediction(tree, inputs))):
+            predicted[model] = F.when(F.col(FOLD) == f, prediction).otherwise(predicted[model])
+    scored = table.select(LABEL, FOLD, *[p.alias(m) for m, p in predicted.items()])
+    sums = scored.groupBy(FOLD).agg(
+        F.count(F.lit(1)).alias("n"), (F.var_pop(LABEL) * F.count(F.lit(1))).alias("sst"), *[F.sum((F.col(LABEL) - F.col(m)) ** 2).alias(m) for m in MODELS]
+    )
+    found = []
+    for r in sorted(sums.collect(), key=lambda r: r[FOLD]):
+        n_train, row = training[r[FOLD]].n, []
+        for model in MODELS:
+            rmse, r2 = metrics_from_sums(r["n"], r["sst"], r[model])
+            row += [rmse, r2, adjusted_r2(r2, n_train, REPORTED_FEATURE_COUNT)]
+        found.append((r[FOLD], n_train, r["n"], *row))
+    table.unpersist()
+    metrics = ", ".join(f"{model}_{metric} double" for model in MODELS for metric in ("rmse", "r2", "adj_r2"))
+    return spark.createDataFrame(found, f"fold int, n_train bigint, n_test bigint, {metrics}")

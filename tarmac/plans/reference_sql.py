@@ -228,13 +228,35 @@ DELAY_BY_DEPARTURE_HOUR_SQL = (
 _FIELD_LIST = ", ".join(f'"{name}"' for name, _ in RECORD_FIELDS)
 
 RESENT_FILE_CHECK_SQL = f"""
-WITH marked AS (
-  SELECT *, min(landed_at) OVER (PARTITION BY {_FIELD_LIST}) < landed_at AS resent FROM ontime
+WITH sent AS (SELECT source_file, landed_at, to_json([{_FIELD_LIST}]) AS record FROM ontime),
+firsts AS (SELECT record, source_file, min(landed_at) AS landed_at FROM sent GROUP BY ALL),
+marked AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM firsts f WHERE f.record = s.record AND f.source_file <> s.source_file AND f.landed_at < s.landed_at
+  ) AS resent FROM sent s
 )
-SELECT source_file, count(*)::BIGINT AS records, count(DISTINCT ROW({_FIELD_LIST}))::BIGINT AS distinct_records,
+SELECT source_file, count(*)::BIGINT AS records, count(DISTINCT record)::BIGINT AS distinct_records,
   count(*) FILTER (resent)::BIGINT AS resent_records, count(*) FILTER (resent) / count(*) AS resent_share
 FROM marked GROUP BY source_file"""
 
+_SHARES_UPTO = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", max(abs(upto_old - upto_new)) AS distance FROM (
+  SELECT sum(old) OVER (ORDER BY v) / sum(old) OVER () AS upto_old, sum(new) OVER (ORDER BY v) / sum(new) OVER () AS upto_new FROM (
+    SELECT v, sum(old) AS old, sum(new) AS new FROM (
+      SELECT "{c}" AS v, 1 AS old, 0 AS new FROM training UNION ALL SELECT "{c}", 0, 1 FROM evaluation) GROUP BY v))"""
+    for c in NUMERIC_MODEL_COLUMNS
+)
+_SHARES_OF = " UNION ALL ".join(
+    f"""SELECT '{c}', sum(abs(coalesce(a.share, 0) - coalesce(b.share, 0))) / 2 FROM
+  (SELECT "{c}" AS v, count(*) / (SELECT count(*) FROM training) AS share FROM training GROUP BY 1) a FULL JOIN
+  (SELECT "{c}" AS v, count(*) / (SELECT count(*) FROM evaluation) AS share FROM evaluation GROUP BY 1) b ON a.v = b.v"""
+    for c in CATEGORY_COLUMNS
+)
+FEATURE_DRIFT_SQL = f"""
+WITH training AS MATERIALIZED ({_clean("ontime")}), evaluation AS MATERIALIZED ({_clean("ontime_eval")}),
+distances AS ({_SHARES_UPTO} UNION ALL {_SHARES_OF})
+SELECT "column", (SELECT count(*) FROM training) AS n_train, (SELECT count(*) FROM evaluation) AS n_eval, distance FROM distances"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the jobs the SQL above states exactly."""
@@ -258,5 +280,6 @@ def reference_queries() -> dict[str, str]:
         "correlation_matrix": CORRELATION_MATRIX_SQL,
         "exact_quartiles": EXACT_QUARTILES_SQL,
         "delay_by_departure_hour": DELAY_BY_DEPARTURE_HOUR_SQL,
+        "feature_drift": FEATURE_DRIFT_SQL,
         "resent_file_check": RESENT_FILE_CHECK_SQL,
     }

@@ -13,18 +13,19 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.categories import Dictionaries
-from tarmac.operators.cleaning import require_rows
-from tarmac.operators.linear import LinearModel, fit_linear
+from tarmac.operators.linear import LinearModel
 from tarmac.operators.moments import Moments
-from tarmac.operators.outliers import Fence, OutlierModel, OutlierScorer, PrincipalAxes, fit_outlier_model
-from tarmac.operators.scaling import FeatureModel, Scaler, fit_features
-from tarmac.schema import ALL, CORE, LABEL, scaled_column
-from tarmac.session import keep, stored
+from tarmac.operators.outliers import Fence, OutlierModel, OutlierScorer, PrincipalAxes
+from tarmac.operators.scaling import FeatureModel, Scaler
+from tarmac.operators.split import SIDE
+from tarmac.plans.fitting import fit_training_side
+from tarmac.schema import CORE, scaled_column
+from tarmac.session import stored
+from tarmac.sources.sink import latest_version, read_results, write_results
 
 
 @dataclass
@@ -54,21 +55,17 @@ class FrozenModel:
 
 def fit_frozen_model(clean: DataFrame) -> FrozenModel:
     """Fit dictionaries and moments on all of `clean`, remove its outliers, fit least squares on CORE."""
-    clean = keep(clean)
-    require_rows(clean, "the cleaned training input")
-    features = fit_features(clean, ALL)
-    featurized = stored(features.transform(clean))
-    clean.unpersist()
-    outliers = fit_outlier_model(featurized, [scaled_column(f) for f in ALL], names=ALL)
-    kept = keep(outliers.score(featurized).where(F.col("score") < F.lit(outliers.fence.upper)))
-    n_train = require_rows(kept, "the training rows after outlier removal")
-    linear = fit_linear(kept, [scaled_column(f) for f in CORE], LABEL)
-    kept.unpersist()
-    return FrozenModel(features=features, outliers=outliers, linear=linear, n_train=n_train)
+    fit = fit_training_side(stored(clean.withColumn(SIDE, F.lit("train")), "sides"))
+    fit.table.unpersist()
+    return FrozenModel(features=fit.features, outliers=fit.outliers, linear=fit.linear, n_train=fit.kept.n)
 
 
 def save_model(model: FrozenModel, path: str) -> None:
-    """Write the frozen state under `path`, the dictionaries first, so that a stopped write leaves no model."""
+    """Write the frozen state under `path`: the dictionaries under a new name, then what refers to them.
+
+    The second is committed as a whole, so a write stopped at any point leaves no
+    model, or the one before, and can be repeated.
+    """
     table = model.features.dictionaries.table
     dictionaries = f"dictionaries-{uuid.uuid4().hex}"
     table.write.parquet(f"{path}/{dictionaries}")
@@ -83,12 +80,12 @@ def save_model(model: FrozenModel, path: str) -> None:
         "n_train": model.n_train,
     }
     row = (dictionaries, json.dumps(state, default=np.ndarray.tolist))
-    table.sparkSession.createDataFrame([row], "dictionaries string, state string").coalesce(1).write.parquet(f"{path}/state")
+    write_results(table.sparkSession.createDataFrame([row], "dictionaries string, state string").coalesce(1), f"{path}/state")
 
 
 def load_model(spark: SparkSession, path: str) -> FrozenModel:
     """The model that `save_model` wrote under `path`."""
-    row = spark.read.parquet(f"{path}/state").first()
+    row = read_results(spark, f"{path}/state").first()
     state = json.loads(row["state"])
     table = spark.read.parquet(f"{path}/{row['dictionaries']}")
     axes, scorer = state["axes"], state["scorer"]
@@ -114,10 +111,6 @@ def saved_model(clean: DataFrame, path: str) -> FrozenModel:
     A stream that takes its model from here scores with the same one after every
     restart, whatever has become of the training records since.
     """
-    try:
-        return load_model(clean.sparkSession, path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    save_model(fit_frozen_model(clean), path)
+    if latest_version(clean.sparkSession, f"{path}/state") is None:
+        save_model(fit_frozen_model(clean), path)
     return load_model(clean.sparkSession, path)

@@ -1,54 +1,56 @@
 """Result tables that are replaced whole, never seen half-written.
 
-Each write goes to a fresh run folder under the target; only after every
-file is in place is one row appended to the target's commit log. A reader
-takes the newest committed run, so a run stopped at any point leaves no
-trace in what is read, and a rerun replaces the previous result. Earlier
-runs stay on storage (nothing the caller points at is deleted) and are
+Each write goes to a fresh run folder under the target. Once every file is in
+place, an empty file is created whose name is the run's. Creating a file happens
+or does not, so a run stopped at any point, this one included, leaves no trace in
+what is read, and can be repeated. A reader takes the newest committed run.
+Earlier runs stay on storage (nothing the caller points at is deleted) and are
 simply no longer read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RUNS = "runs"
-COMMITS = "_commits"
-
-
-def _next_version(last: tuple[str, str] | None) -> str:
-    """Runs are numbered on from the last committed one, so no machine's clock decides which is newest."""
-    number = int(last[0].split("-")[0]) + 1 if last else 0
-    return f"{number:020d}-{uuid.uuid4().hex[:12]}"
+COMMITS = "commits"
 
 
 def write_results(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write `df` as the new result at `target`; returns the committed version."""
     spark = df.sparkSession
     target = target.rstrip("/")
-    version = _next_version(latest_version(spark, target))
+    last = latest_version(spark, target)
+    # Runs are numbered on from the last committed one, so no machine's clock decides which is newest.
+    number = int(last[0].split("-")[0]) + 1 if last else 0
+    version = f"{number:020d}-{uuid.uuid4().hex[:12]}"
     df.write.format(fmt).mode("errorifexists").save(f"{target}/{RUNS}/{version}")
-    commit = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc), fmt)], "version string, committed_at timestamp, format string"
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{target}/{COMMITS}")
+    commit(spark, target, version, fmt)
     return version
 
 
+def commit(spark: SparkSession, target: str, version: str, fmt: str) -> None:
+    path, files = _storage(spark, f"{target}/{COMMITS}/{version}.{fmt}")
+    if not files.createNewFile(path):
+        raise ValueError(f"{path} exists already")
+
+
 def latest_version(spark: SparkSession, target: str) -> tuple[str, str] | None:
-    target = target.rstrip("/")
-    try:
-        commits = spark.read.parquet(f"{target}/{COMMITS}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-    return (row[0]["version"], row[0]["format"]) if row else None
+    """The newest committed run at `target` and its format; None where nothing has been committed."""
+    path, files = _storage(spark, f"{target.rstrip('/')}/{COMMITS}")
+    if not files.exists(path):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return max((tuple(n.split(".", 1)) for n in names if not n.startswith((".", "_"))), default=None)
+
+
+def _storage(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Spark itself reaches them."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(context._jsc.hadoopConfiguration())
 
 
 def read_results(spark: SparkSession, target: str) -> DataFrame:

@@ -13,7 +13,7 @@ FAST = ["clean_flights", "cleaning_funnel", "hhmm_to_minutes", "malformed_field_
         "csv_line_shape_counts", "keyed_train_test_split", "index_categories", "unseen_category_counts",
         "exact_quartiles", "feature_moments", "correlation_matrix", "parse_fixed_schema", "drop_incomplete",
         "drop_sentinel", "project_columns", "require_rows", "assemble_features",
-        "delay_by_departure_hour", "resent_file_check"]
+        "delay_by_departure_hour", "resent_file_check", "feature_drift"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
