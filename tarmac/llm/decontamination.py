@@ -11,6 +11,7 @@ with the document, within that band.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ from tarmac.session import stored
 Q, EDITS = 8, 0.1
 #: Characters of passages that are searched for at once; more are searched in several rounds.
 BLOCK = 4_000_000
+#: Shared runs counted, and characters aligned, at once.
+HITS, CELLS = 1 << 22, 1 << 21
 #: A cost in an alignment's cells, whose lower bits hold where it starts.
 COST = 1 << 32
+#: Stands where a window has no character.
+NOTHING = 0xFFFFFFFF
 
 
 @functools.cache
@@ -76,10 +81,15 @@ class Passages:
         # Fewer edits are allowed where as many could leave no run untouched.
         self.edits = np.maximum(0, np.minimum((size * EDITS).astype(np.int64), (size - Q) // Q))
         self.least = size + 1 - Q - Q * self.edits
+        self.width = np.maximum(16, self.edits + 1)
+        # Diagonals an alignment may use: its band, and the edits that lead out of it on either side.
+        self.reach = self.width + 3 * self.edits + 1
+        #: Added to diagonals, so that none is negative.
+        self.shift = int((size + self.width).max(initial=0))
         hashes, starts = runs(self.code), np.arange(max(0, len(self.code) - Q + 1))
         owner = np.searchsorted(self.first, starts, side="right") - 1
         whole = starts + Q <= self.first[owner + 1]
-        hashes, self.item, self.place = hashes[whole], owner[whole], (starts - self.first[owner])[whole]
+        hashes, self.item, self.place = self.thinned(hashes[whole], owner[whole], (starts - self.first[owner])[whole])
         order = np.argsort(hashes, kind="stable")
         self.item, self.place = self.item[order], self.place[order]
         unique, self.begin, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
@@ -87,15 +97,30 @@ class Passages:
         self.seen = large_table(1 << 20, np.bool_).copy()
         self.seen[(unique >> np.uint64(44)).astype(np.int64)] = True
 
-    @functools.cached_property
-    def reach(self) -> int:
-        """Diagonals an alignment may use: its band, and the edits that lead out of it on either side."""
-        return int((np.maximum(16, self.edits + 1) + 3 * self.edits).max(initial=16)) + 1
+    def thinned(self, hashes: np.ndarray, item: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs with few places for one that a passage repeats very often, such as one of dashes.
 
-    def regions(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        """Text, passage, characters and their places for each band that holds enough shared runs."""
-        code, origin, first = characters(texts)
-        longest = int(np.diff(self.first).max(initial=0))
+        An occurrence shares each of its runs at another place of the text, so it is
+        enough to count such a place once in each band. Places as far apart as a band
+        is wide reach all the bands that those between them do.
+        """
+        order = np.lexsort((hashes, item))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(item[order]) != 0) | (hashes[order][1:] != hashes[order][:-1])
+        times = np.empty(len(order), np.int64)
+        times[order] = np.diff(np.append(np.flatnonzero(new), len(order)))[np.cumsum(new) - 1]
+        often = times > 2 * (np.diff(self.first)[item] // self.width[item] + 2)
+        if not often.any():
+            return hashes, item, place
+        step = self.width[item[often]]
+        below = place[often] // step * step
+        cells = [np.stack([x, hashes[often].view(np.int64), item[often]]) for x in (below, below + step)]
+        below, again, owner = np.unique(np.concatenate(cells, 1), axis=1)
+        rare = ~often
+        return np.append(hashes[rare], again.view(np.uint64)), np.append(item[rare], owner), np.append(place[rare], below)
+
+    def bands(self, code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, passage and number of each band of diagonals that holds enough shared runs."""
         hashes = runs(code)
         at = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
         known = self.index.find(hashes[at])
@@ -103,72 +128,132 @@ class Passages:
         owner = np.searchsorted(first, at, side="right") - 1
         whole = at + Q <= first[owner + 1]
         at, known, owner = at[whole], known[whole], owner[whole]
-        n = self.count[known]
-        total = np.cumsum(n)
-        entry = np.arange(total[-1] if len(total) else 0) + np.repeat(self.begin[known] - (total - n), n)
-        item = self.item[entry]
-        diagonal = np.repeat(at, n) - self.place[entry] + longest
-        width = np.maximum(16, self.edits + 1)
-        band, rest = np.divmod(diagonal, width[item])
-        again = np.flatnonzero((rest < self.edits[item]) & (band > 0))  # such a diagonal also ends the band before
-        bands = (len(code) + longest) // 16 + 2
-        key = (np.repeat(owner, n) * len(self.ids) + item) * bands + band
-        key, shared = np.unique(np.concatenate([key, key[again] - 1]), return_counts=True)
+        bands = (len(code) + self.shift) // 16 + 2
+        keys, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b in blocks(self.count[known], HITS):
+            n = self.count[known[a:b]]
+            total = np.cumsum(n)
+            entry = np.arange(total[-1]) + np.repeat(self.begin[known[a:b]] - (total - n), n)
+            item = self.item[entry]
+            band, rest = np.divmod(np.repeat(at[a:b], n) - self.place[entry] + self.shift, self.width[item])
+            again = np.flatnonzero((rest < self.edits[item]) & (band > 0))  # such a diagonal also ends the band before
+            key = (np.repeat(owner[a:b], n) * len(self.ids) + item) * bands + band
+            for found, part in zip((keys, shared), np.unique(np.concatenate([key, key[again] - 1]), return_counts=True)):
+                found.append(part)
+        key, parts = np.unique(np.concatenate(keys), return_inverse=True)
+        shared = np.bincount(parts, np.concatenate(shared), len(key))
         pair, band = np.divmod(key, bands)
         text, item = np.divmod(pair, max(1, len(self.ids)))
         enough = shared >= self.least[item]
-        text, item, band = text[enough], item[enough], band[enough]
-        low = band * width[item] - longest - self.edits[item]
-        place = low[:, None] + np.arange(self.reach + longest)
-        inside = (place >= first[text][:, None]) & (place < first[text + 1][:, None])
-        place = np.clip(place, first[text][:, None], np.maximum(first[text + 1] - 1, first[text])[:, None])
-        return text, item, np.where(inside, code[place] if len(code) else 0, 0xFFFFFFFF).astype(np.uint32), origin[place] if len(code) else place
+        return text[enough], item[enough], band[enough]
+
+    def regions(self, texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text and passage of each such band, with the characters to align and their places one after another, in blocks."""
+        code, origin, first = characters(texts)
+        text, item, band = self.bands(code, first)
+        size = self.window(item)
+        low = band * self.width[item] - self.shift - self.edits[item]
+        for a, b in blocks(size, CELLS):
+            n = size[a:b]
+            place = np.arange(n.sum()) + np.repeat(low[a:b] - (np.cumsum(n) - n), n)
+            begin, end = (np.repeat(first[text[a:b] + i], n) for i in (0, 1))
+            inside = (place >= begin) & (place < end)
+            place = np.clip(place, begin, end - 1)
+            yield text[a:b], item[a:b], np.where(inside, code[place], NOTHING).astype(np.uint32), origin[place]
+
+    def window(self, item: np.ndarray) -> np.ndarray:
+        """How many characters of a text an alignment with each passage reads."""
+        return self.reach[item] + np.diff(self.first)[item]
 
-    def align(self, text: np.ndarray, item: np.ndarray, window: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, passage, start, end and edits of each occurrence of a passage in a text.
+    def align(self, text: np.ndarray, item: np.ndarray, window: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        """Text, passage, start, end and edits of each match of a passage, as rows of a matrix.
+
+        Passages of similar length are aligned together, so that no window is
+        filled up to more than about twice its size.
+        """
+        length = self.window(item)
+        begin = np.cumsum(length) - length
+        classes = np.frexp(length)[1]
+        found = [np.zeros((5, 0), np.int64)]
+        for c in np.unique(classes):
+            own = np.flatnonzero(classes == c)
+            column = np.arange(length[own].max())
+            filled = np.where(column < length[own][:, None], window[np.minimum(begin[own][:, None] + column, len(window) - 1)], NOTHING)
+            at, start, end, edits = self.advance(item[own], filled)
+            at = own[at]
+            start, end = (origin[begin[at] + np.minimum(x, length[at] - 1)] for x in (start, end))
+            found.append(np.stack([text[at], item[at], start, end + 1, edits]))
+        return np.concatenate(found, 1)
+
+    def advance(self, item: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Window, first and last place in it, and edits of each match.
 
         Row by row, all alignments advance by one character of their passage. A
         cell holds the cost so far and, in its lower bits, where the match began.
         """
         # Longest passages first, so that those not yet at their end stand together.
         order = np.argsort(-np.diff(self.first)[item], kind="stable")
-        text, item, window, origin = text[order], item[order], window[order], origin[order]
-        size = np.diff(self.first)[item]
-        step = np.arange(self.reach)
+        item, window = item[order], window[order]
+        size, reach = np.diff(self.first)[item], int(self.reach[item].max())
+        window = np.pad(window, ((0, 0), (0, max(0, int(size.max()) + reach - window.shape[1]))), constant_values=NOTHING)
+        step = np.arange(reach)
         cost = np.repeat(step[None], len(item), 0)
         found = [np.zeros((4, 0), np.int64)]
-        for row in range(int(size.max(initial=-1)) + 1):
+        for row in range(int(size.max()) + 1):
             going = int(np.searchsorted(-size, -row, side="left"))
             at, cell = np.nonzero(cost[going:] < COST * (self.edits[item[going : len(cost)]] + 1)[:, None])
             at += going
-            found.append(np.stack([at, *np.divmod(cost[at, cell], COST), cell + row - 1]))
+            edits, start = np.divmod(cost[at, cell], COST)
+            found.append(np.stack([order[at], start, cell + row - 1, edits]))
             cost = cost[:going]
             if not going:
                 break
             own = self.code[self.first[item[:going]] + row]
-            new = cost + COST * (window[:going, row : row + self.reach] != own[:, None])
+            new = cost + COST * (window[:going, row : row + reach] != own[:, None])
             new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + COST)
             cost = np.minimum.accumulate(new - COST * step, 1) + COST * step
-        at, edits, start, end = np.concatenate(found, 1)
-        return self.occurrences(text[at], item[at], origin[at, start], origin[at, end] + 1, edits)
+        return tuple(np.concatenate(found, 1))
 
-    def occurrences(self, text: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, ...]:
+    def occurrences(self, matches: np.ndarray) -> np.ndarray:
         """The matches without those that are a better one moved by a few edits; overlapping ones become one."""
-        order = np.lexsort((start, edits, item, text))
-        chosen: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for t, i, a, b, e in zip(*(x[order].tolist() for x in (text, item, start, end, edits))):
-            near, own = 2 * int(self.edits[i]), chosen.setdefault((t, i), [])
-            if all(abs(a - c) > near and abs(b - d) > near for c, d, _ in own):
-                own.append((a, b, e))
-        rows = []
-        for (t, i), own in chosen.items():
-            last = None
-            for a, b, e in sorted(own):
-                if last and a < last[3]:
-                    last[3:] = max(b, last[3]), min(e, last[4])
-                else:
-                    rows.append(last := [t, i, a, b, e])
-        return tuple(np.array(rows, np.int64).reshape(-1, 5).T)
+        matches = matches[:, np.lexsort(matches[[3, 2, 4, 1, 0]])]
+        new = np.ones(matches.shape[1], bool)
+        new[1:] = (matches[:, 1:] != matches[:, :-1]).any(0)
+        matches = matches[:, new]
+        rows, own, last = [], [], None
+        for t, i, a, b, e in (m for at in range(0, matches.shape[1], 1 << 16) for m in matches[:, at : at + (1 << 16)].T.tolist()):
+            if last != (t, i):
+                rows += joined(own)
+                # Chosen places are further apart than a cell is wide, so each cell holds one at most.
+                last, own, starts, ends, wide = (t, i), [], {}, {}, 2 * int(self.edits[i]) + 1
+            if not (close(starts, a, wide) or close(ends, b, wide)):
+                starts[a // wide], ends[b // wide] = a, b
+                own.append([t, i, a, b, e])
+        rows += joined(own)
+        return np.array(rows, np.int64).reshape(-1, 5).T
+
+
+def close(cells: dict[int, int], place: int, wide: int) -> bool:
+    """Whether a place among those in `cells`, each `wide`, is less than that away."""
+    cell = place // wide
+    return any(abs(cells.get(c, place + wide) - place) < wide for c in (cell - 1, cell, cell + 1))
+
+
+def joined(matches: list[list[int]]) -> list[list[int]]:
+    """Matches of one passage in one text by place, with overlapping ones as one that has the fewest edits."""
+    rows: list[list[int]] = []
+    for t, i, a, b, e in sorted(matches):
+        if rows and a < rows[-1][3]:
+            rows[-1][3:] = max(b, rows[-1][3]), min(e, rows[-1][4])
+        else:
+            rows.append([t, i, a, b, e])
+    return rows
+
+
+def blocks(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Neighbouring entries in blocks whose sizes sum up to about `most`."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most)) + 1
+    return [(a, b) for a, b in zip([0, *cuts], [*cuts, len(sizes)]) if a < b]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", passage: str = "text") -> DataFrame:
@@ -198,14 +283,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
             passages = shared.value
             items = pa.array(passages.ids, pa.int64())
             for batch in batches:
-                found = [(start, *passages.regions(texts)) for start, _, texts in each_piece(batch.column(text))]
-                if not found:
-                    continue
-                rows = np.concatenate([start + where for start, where, *_ in found])
-                where, which, *spans = passages.align(rows, *(np.concatenate(x) for x in list(zip(*found))[2:]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(where)), items.take(pa.array(which)), *map(pa.array, spans)], names=names
-                )
+                matches, waiting, cells = [], [], 0
+                for start, _, texts in each_piece(batch.column(text)):
+                    for where, *region in passages.regions(texts):
+                        waiting.append((start + where, *region))
+                        cells += len(region[1])
+                        if cells >= CELLS:
+                            matches.append(passages.align(*map(np.concatenate, zip(*waiting))))
+                            waiting, cells = [], 0
+                if waiting:
+                    matches.append(passages.align(*map(np.concatenate, zip(*waiting))))
+                if matches:
+                    where, which, *spans = passages.occurrences(np.concatenate(matches, 1))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).take(pa.array(where)), items.take(pa.array(which)), *map(pa.array, spans)], names=names
+                    )
 
         found = docs.select(key, text).mapInArrow(run, schema)
         result = found if result is None else result.unionByName(found)

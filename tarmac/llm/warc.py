@@ -21,22 +21,30 @@ from tarmac.llm.text import Texts, add_text_columns
 
 #: Parts of a page that hold no text; one that is never closed runs to the end.
 HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
-TITLE = re.compile(r"(?is)<title\b[^<>]*>(.*?)</title")
+TITLE, TITLE_END = re.compile(r"(?i)<title\b[^<>]*+>"), re.compile(r"(?i)</title")
 #: Elements that start a new line.
-LINES = re.compile(r"(?i)<\s*/?\s*(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>")
+LINES = re.compile(r"(?i)<\s*+(?:/\s*+)?+(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>")
 TAG = re.compile(r"<[a-zA-Z/!?][^<>]*>")
+#: Numbered characters with more digits than any has; Python refuses to read very long numbers.
+LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 BLANKS, BREAKS = re.compile(r"[^\S\n]+"), re.compile(r" ?\n\s*")
 
 
 def plain_text(page: str) -> str:
     """The text a reader sees: a line for each block, without markup or repeated blanks."""
     page = TAG.sub("", LINES.sub("\n", HIDDEN.sub(" ", page)))
-    return BREAKS.sub("\n", BLANKS.sub(" ", html.unescape(page))).strip()
+    return BREAKS.sub("\n", BLANKS.sub(" ", unescape(page))).strip()
 
 
 def title(page: str) -> str:
-    found = TITLE.search(page)
-    return " ".join(html.unescape(found[1]).split()) if found else ""
+    """The text of the first title; one that is never closed counts as none."""
+    begin = TITLE.search(page)
+    end = begin and TITLE_END.search(page, begin.end())
+    return " ".join(unescape(page[begin.end() : end.start()]).split()) if end else ""
+
+
+def unescape(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub(lambda m: f"&#{m[1].lstrip('0')[:8] or 0}", text))
 
 
 def digest(block: Column) -> Column:
@@ -62,7 +70,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     http_headers, payload_digest (of the source's payload), block_digest,
     content_length and block. A block without an empty line has no headers and is
     all payload. Null or empty payloads give an empty text. Rows without an
-    identifier cannot be referred to and yield nothing.
+    identifier cannot be referred to and yield nothing. The metadata record's block
+    has a field for each HTTP header of the source, named `sourceHeader-` and its name.
     """
     made = ("warc_type", "refers_to", "content_type", "http_headers", "payload_digest", "block_digest", "content_length")
     used = ("record_id", "target_uri", "date", "block")
@@ -86,9 +95,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
     read = add_text_columns(split, "payload", [StructField("page_text", StringType()), StructField("page_title", StringType())], prepare)
     source = F.regexp_extract("http_headers", r"(?i)\ncontent-type:[ \t]*([^\r\n]*)", 1)
     payload_digest = digest(F.col("payload"))
+    status = F.substring_index("http_headers", "\r\n", 1)
+    # A line that begins with a blank continues the header before it.
+    headers = F.regexp_replace(F.expr("substring(http_headers, length(substring_index(http_headers, '\r\n', 1)) + 1)"), r"\r\n(?=[^ \t\r\n])", "\r\nsourceHeader-")
     facts = F.concat(
         F.lit("title: "), F.col("page_title"), F.lit("\r\nsourceContentType: "), source,
-        F.lit("\r\nsourcePayloadDigest: "), payload_digest, F.lit("\r\n"),
+        F.lit("\r\nsourcePayloadDigest: "), payload_digest,
+        F.when(status != "", F.concat(F.lit("\r\nsourceStatus: "), status, headers)).otherwise(""), F.lit("\r\n"),
     )
     kinds = F.array(
         F.struct(F.lit("metadata").alias("type"), F.lit("application/warc-fields").alias("content"), facts.alias("block")),
@@ -115,6 +128,7 @@ def serialize_records(records: DataFrame) -> DataFrame:
         F.concat(
             F.lit("WARC/1.1\r\n"), header("WARC-Type", F.col("warc_type")), header("WARC-Record-ID", F.col("record_id")),
             header("WARC-Refers-To", F.col("refers_to")), header("WARC-Target-URI", F.col("target_uri")), header("WARC-Date", F.col("date")),
+            header("WARC-Refers-To-Target-URI", F.col("target_uri")), header("WARC-Refers-To-Date", F.col("date")),
             header("Content-Type", F.col("content_type")), header("WARC-Block-Digest", F.col("block_digest")),
             header("Content-Length", F.col("content_length").cast("string")), F.lit("\r\n"), F.col("block"), F.lit("\r\n\r\n"),
         ).alias("record"),
