@@ -21,15 +21,17 @@ def adjusted_r2(r2: float | None, n: int, k: int) -> float | None:
 
 
 def error_sums(df: DataFrame, predictions: list[str], label: str = LABEL) -> dict:
-    """Row count, label variance sum and squared-error sum per prediction column."""
+    """Row count and label variance sum, with the mean error and squared-error sum per prediction column."""
     y = F.col(label)
     aggs = [F.count(F.lit(1)).alias("m"), (F.var_pop(y) * F.count(F.lit(1))).alias("sst")]
     aggs += [F.sum((y - F.col(p)) ** 2).alias(f"sse{i}") for i, p in enumerate(predictions)]
+    aggs += [F.avg(F.col(p) - y).alias(f"bias{i}") for i, p in enumerate(predictions)]
     row = df.agg(*aggs).collect()[0]
     return {
         "m": int(row["m"]),
         "sst": row["sst"],
         "sse": {p: row[f"sse{i}"] for i, p in enumerate(predictions)},
+        "bias": {p: row[f"bias{i}"] for i, p in enumerate(predictions)},
     }
 
 

@@ -24,7 +24,7 @@ from tarmac.operators.split import SIDE, keyed_side, random_side
 from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
 from tarmac.plans.fitting import fit_stages, outlier_stages
-from tarmac.plans.scoring import fit_frozen_model
+from tarmac.plans.scoring import compare_refit, fit_frozen_model
 from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
 from tarmac.session import results_root, stored
 from tarmac.sources import csv as landed_csv
@@ -356,6 +356,11 @@ def prediction_error_by_carrier(spark: SparkSession, tables_dir: str) -> DataFra
     return error_by(scored, "UniqueCarrier")
 
 
+def model_refit_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On the evaluation year, the model saved before the latest training year next to one refitted with it."""
+    return compare_refit(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION), f"{results_root(spark)}/model_refit_comparison")
+
+
 def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route of the evaluation year: flights, delay quartiles and the batch predictions' RMSE."""
     return delay_by_route(_batch_predictions(spark, tables_dir)[1])
@@ -428,6 +433,27 @@ def csv_holdout_experiment(spark: SparkSession, csv_paths: list[str] | str, t: f
     return _finish(spark, "csv_holdout_experiment", experiments.holdout(_clean_csv(spark, csv_paths), t))
 
 
+def csv_all_features_report(spark: SparkSession, csv_paths: list[str] | str, t: float = 0.3) -> DataFrame:
+    """All-variables mode on landed CSV files with test fraction t: metrics, samples and correlations in one row.
+
+    Sides are fixed by the records' content, so a rerun reports the same linear model.
+    """
+    result = experiments.holdout(_clean_csv(spark, csv_paths), t, keyed=True, model_features=ALL, correlation_report=True)
+    metrics = {r["model"]: r for r in result.metrics.collect()}
+    samples = result.samples.collect()
+    linear, tree = (metrics[m] for m in experiments.MODELS)
+    row = (
+        linear["n_train"], linear["n_test"], *linear[3:], *tree[3:],
+        *[[tuple(r)[1:] for r in samples if r["model"] == m] for m in experiments.MODELS], [tuple(r) for r in result.extra["correlations"].collect()],
+    )
+    numbers = [f"{m}_{metric} double" for m in experiments.MODELS for metric in ("rmse", "r2", "adj_r2")]
+    pairs = [f"{m}_samples array<struct<ArrDelay:double,prediction:double>>" for m in experiments.MODELS]
+    schema = ", ".join(["n_train bigint, n_test bigint", *numbers, *pairs, "correlations array<struct<feature_a:string,feature_b:string,corr:double>>"])
+    report = spark.createDataFrame([row], schema)
+    write_results(report, f"{results_root(spark)}/csv_all_features_report")
+    return report
+
+
 def csv_external_test_experiment(spark: SparkSession, train_paths: list[str] | str, test_paths: list[str] | str) -> DataFrame:
     """Separate-test mode on two lists of landed CSV files; both models' metrics in one row."""
     result = experiments.external_test(_clean_csv(spark, train_paths), _clean_csv(spark, test_paths))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.categories import Dictionaries
+from tarmac.operators.evaluation import error_sums, metrics_from_sums
 from tarmac.operators.linear import LinearModel
 from tarmac.operators.moments import Moments
 from tarmac.operators.outliers import Fence, OutlierModel, OutlierScorer, PrincipalAxes
@@ -105,6 +106,25 @@ def load_model(spark: SparkSession, path: str) -> FrozenModel:
     )
 
 
+def compare_refit(clean: DataFrame, test: DataFrame, path: str) -> DataFrame:
+    """How the model of all years but the latest, saved under `path`, and one refitted on all do on `test`.
+
+    One row for each model: rows it was fitted on, test rows, mean error, RMSE and
+    R-squared. Fails where either has no training rows, or there are no test rows.
+    """
+    rows = stored(clean, "years")
+    latest = rows.agg(F.max("Year")).first()[0]
+    save_model(fit_frozen_model(rows.where(F.col("Year") < latest)), path)
+    models = {"saved": load_model(clean.sparkSession, path), "refit": fit_frozen_model(rows)}
+    for name, model in models.items():
+        test = model.predict(test, name)
+    sums = error_sums(test, list(models))
+    if not sums["m"]:
+        raise ValueError("the test side has no rows")
+    found = [(name, model.n_train, sums["m"], sums["bias"][name], *metrics_from_sums(sums["m"], sums["sst"], sums["sse"][name])) for name, model in models.items()]
+    return clean.sparkSession.createDataFrame(found, "model string, n_train bigint, n_test bigint, mean_error double, rmse double, r2 double")
+
+
 def saved_model(clean: DataFrame, path: str) -> FrozenModel:
     """The model saved under `path`; where there is none yet, one is fitted on `clean` and saved.
 

@@ -37,13 +37,18 @@ def commit(spark: SparkSession, target: str, version: str, fmt: str) -> None:
         raise ValueError(f"{path} exists already")
 
 
-def latest_version(spark: SparkSession, target: str) -> tuple[str, str] | None:
-    """The newest committed run at `target` and its format; None where nothing has been committed."""
+def committed_versions(spark: SparkSession, target: str) -> list[tuple[str, str]]:
+    """All committed runs at `target` with their formats, oldest first."""
     path, files = _storage(spark, f"{target.rstrip('/')}/{COMMITS}")
     if not files.exists(path):
-        return None
+        return []
     names = [status.getPath().getName() for status in files.listStatus(path)]
-    return max((tuple(n.split(".", 1)) for n in names if not n.startswith((".", "_"))), default=None)
+    return sorted(tuple(n.split(".", 1)) for n in names if not n.startswith((".", "_")))
+
+
+def latest_version(spark: SparkSession, target: str) -> tuple[str, str] | None:
+    """The newest committed run at `target` and its format; None where nothing has been committed."""
+    return max(committed_versions(spark, target), default=None)
 
 
 def _storage(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from tarmac.operators.moments import column_moments
 from tarmac.operators.selection import forward_selection
 from tarmac.operators.split import KEY_COLUMNS, SIDE, SPLIT_SEED, content_hash_unit
 from tarmac.plans import catalog, experiments, scoring
-from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL
+from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, RECORD_NAMES
 from tarmac.sources import sink
 from tarmac.sources.records import read_table
 
@@ -155,3 +155,30 @@ def test_a_model_whose_saving_was_stopped_is_saved_again(clean, tmp_path, monkey
         patch.setattr(sink, "commit", stopped)
         scoring.saved_model(clean, path)
     assert scoring.saved_model(clean, path).n_train == scoring.fit_frozen_model(clean).n_train
+
+
+def test_refitted_and_saved_models_are_those_of_their_years(clean, spark, sf001, tmp_path):
+    test = clean_flights(read_table(spark, sf001, "ontime_eval")).cache()
+    got = {r["model"]: r for r in scoring.compare_refit(clean, test, str(tmp_path / "model")).collect()}
+    for name, rows in {"saved": clean.where("Year < 2007"), "refit": clean}.items():
+        model = scoring.fit_frozen_model(rows)
+        scored = model.predict(test).toPandas()
+        error = scored["prediction"] - scored[LABEL]
+        expected = [model.n_train, len(scored), error.mean(), np.sqrt((error**2).mean()), 1 - (error**2).sum() / ((scored[LABEL] - scored[LABEL].mean()) ** 2).sum()]
+        assert np.allclose(got[name][1:], expected)
+    assert got["saved"]["n_train"] < got["refit"]["n_train"]
+    for training, tested in ((clean.where("Year = 2007"), test), (clean, test.limit(0))):
+        with pytest.raises(ValueError, match="no rows"):
+            scoring.compare_refit(training, tested, str(tmp_path / "other"))
+
+
+def test_csv_report_holds_the_whole_run(spark, tmp_path, sf001, clean):
+    records = read_table(spark, sf001, "ontime").select(*RECORD_NAMES)
+    records.coalesce(1).write.csv(str(tmp_path / "csv"), header=True, nullValue="", ignoreTrailingWhiteSpace=False, ignoreLeadingWhiteSpace=False)
+    report = catalog.csv_all_features_report(spark, str(tmp_path / "csv"), 0.2)
+    same = experiments.holdout(clean, 0.2, keyed=True, model_features=ALL, correlation_report=True)
+    got, linear = report.first(), same.metrics.where("model = 'linear'").first()
+    assert np.allclose([got["n_train"], got["n_test"], got["linear_rmse"], got["linear_r2"], got["linear_adj_r2"]], linear[1:])
+    assert len(got["linear_samples"]) == len(got["tree_samples"]) == 20 and got["correlations"] == same.extra["correlations"].collect()
+    with pytest.raises(ValueError):
+        catalog.csv_all_features_report(spark, str(tmp_path / "csv"), 1.0)
