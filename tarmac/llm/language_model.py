@@ -5,9 +5,12 @@ commonest words, and classes of the other words by ending; a word of a class
 then has its smoothed share of the class. Each output and each context has a
 vector, and the score of an output after a context is their product plus a bias.
 The vectors are trained in NumPy with noise-contrastive estimation, in its
-expected form over the counts of all adjacent pairs of the training texts, a
-block of contexts at a time. What normalises the scores after a context is worked
-out once, so scoring a token is one product of two vectors.
+expected form over the counts of all adjacent pairs of the training texts. While
+the outputs' vectors stand still, each context's own can be fitted without the
+others, and the other way round. So tasks fit blocks of either side in turn, each
+from the pairs of its block, and only vectors pass through the driver. What
+normalises the scores after a context is worked out with it, so scoring a token is
+one product of two vectors.
 
 The number of outputs grows as the square root of the training tokens. Their
 pairs, and the work of training, then grow in proportion to the tokens.
@@ -32,12 +35,17 @@ from tarmac.session import stored
 #: Words that are outputs of their own: GROWTH times the square root of the training
 #: tokens, WORDS at least. Classes for all others.
 WORDS, GROWTH, CLASSES = 768, 0.5, 256
-#: Pairs that a task counts at once, and cells of a block in training.
-PAIRS, CELLS = 1 << 19, 1 << 19
+#: Pairs that a task counts at once.
+PAIRS = 1 << 19
 #: Words with this share of the training tokens have their counts sent to every
 #: task: 1 / FREQUENT of them at most, about 20 MB.
 FREQUENT = 1e-6
-SIZE, EPOCHS, NOISE, RATE = 32, 200, 10, 0.05
+#: Numbers in a vector, noise tokens for each one seen, and the weight that keeps vectors short.
+SIZE, NOISE, RIDGE = 48, 10, 2.0
+#: How often both sides are fitted, Newton steps in each fit, and the longest step.
+ROUNDS, STEPS, REACH = 5, 2, 3.0
+#: Vectors that are fitted together, and how many of the other side they meet at a time.
+BLOCK, CHUNK = 128, 256
 #: The token that ends each text, and precedes its first word.
 END = int(mix(np.zeros(1, np.uint64) + np.uint64(77))[0])
 
@@ -141,57 +149,97 @@ class Vectors:
         return np.concatenate(found)
 
 
-def train_vectors(context: np.ndarray, output: np.ndarray, n: np.ndarray, size: int, seed: int = 7) -> Vectors:
-    """Noise-contrastive training on the counts n of distinct pairs of context and output.
+def block_pairs(pairs: DataFrame, own: str, other: str, size: int) -> DataFrame:
+    """(block, cells): all pairs of BLOCK outputs at most. They are dealt in turn, which spreads the frequent ones.
 
-    Noise is drawn from the outputs' own shares, NOISE times for each pair seen.
-    Instead of samples, each step takes the expectation over all pairs and all
-    noise, which is two weighted matrices of the same shape. They are laid out
-    for a block of contexts at a time.
+    Each output also has a cell without a count, so that no block is missing.
     """
-    order = np.argsort(context, kind="stable")
-    context, output, n = context[order], output[order], n[order]
+    blocks = -(-size // BLOCK)
+    each = F.col("id").cast("int")
+    cells = pairs.select(F.col(own).alias("own"), F.col(other).alias("other"), F.col("n").cast("float").alias("n")).union(
+        pairs.sparkSession.range(size).select(each, each, F.lit(0).cast("float"))
+    )
+    dealt = cells.select((F.col("own") % blocks).alias("block"), F.struct("own", "other", "n").alias("cell"))
+    return stored(dealt.repartition(blocks, "block").groupBy("block").agg(F.collect_list("cell").alias("cells")), "pair-blocks")
+
+
+def fit_rows(own: np.ndarray, weight: np.ndarray, cells: tuple[np.ndarray, ...], others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Vectors that best tell their pairs with `others` from noise; each ends with its bias.
+
+    `cells` has the row, the other side's place and the count of each pair seen, by
+    place. Noise pairs up both sides by their weights alone. Instead of drawn
+    samples, each Newton step takes the expectation over all pairs and all noise.
+    """
+    row, place, n = cells
+    for _ in range(STEPS):
+        slope, curve = RIDGE * own, np.zeros((len(own), (SIZE + 1) ** 2), np.float32)
+        for a in range(0, len(others), CHUNK):
+            part = others[a : a + CHUNK]
+            i, j = np.searchsorted(place, (a, a + len(part)))
+            seen = np.zeros((len(own), len(part)), np.float32)
+            seen[row[i:j], place[i:j] - a] = n[i:j]
+            every = seen + weight[:, None] * weights[a : a + CHUNK]
+            x = np.hstack([part[:, :-1], np.ones((len(part), 1), np.float32)])
+            chance = 1 / (1 + np.exp(-np.clip(own @ x.T + part[:, -1], -30, 30)))
+            slope += (every * chance - seen) @ x
+            curve += (every * chance * (1 - chance)) @ (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+        curve = curve.reshape(len(own), SIZE + 1, SIZE + 1) + RIDGE * np.eye(SIZE + 1)
+        step = np.linalg.solve(curve, slope.astype(np.float64)[:, :, None])[:, :, 0]
+        length = np.sqrt((step**2).sum(1, keepdims=True))
+        own = (own - step * np.minimum(1, REACH / np.maximum(length, REACH))).astype(np.float32)
+    return own
+
+
+def log_totals(contexts: np.ndarray, outputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The logarithm of what the scores of all outputs after each context add up to."""
+    total = np.full(len(contexts), -np.inf)
+    for a in range(0, len(outputs), CHUNK):
+        scores = contexts @ outputs[a : a + CHUNK].T + bias[a : a + CHUNK]
+        total = np.logaddexp(total, np.logaddexp.reduce(scores.astype(np.float64), axis=1))
+    return total
+
+
+def fit_side(blocks: DataFrame, own: np.ndarray, others: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All vectors of one side, fitted to those of the other in tasks, and their log totals."""
+    size = len(counts)
+    shared = blocks.sparkSession.sparkContext.broadcast((own, others, counts))
+
+    def run(batches):
+        own, others, counts = shared.value
+        weights = ((counts + 1) * np.sqrt(NOISE / (counts.sum() + size))).astype(np.float32)
+        bias = others[:, -1] + np.log(counts + 1).astype(np.float32)
+        step = -(-size // BLOCK)
+        for batch in batches:
+            for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells")):
+                row, place, n = (c.to_numpy() for c in cells.values.flatten())
+                order = np.argsort(place, kind="stable")
+                order = order[n[order] > 0]
+                ids = np.arange(block, size, step, dtype=np.int32)
+                found = fit_rows(own[ids], weights[ids], (row[order] // step, place[order], n[order]), others, weights)
+                total = log_totals(found[:, :-1], others[:, :-1], bias)
+                vectors = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), SIZE + 1).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), vectors, pa.array(total)], names=["id", "vector", "total"])
+
+    found = blocks.mapInArrow(run, "id int, vector array<float>, total double").toArrow().sort_by("id")
+    shared.destroy()
+    vectors = found.column("vector").combine_chunks().flatten().to_numpy()
+    return vectors.reshape(size, SIZE + 1), found.column("total").to_numpy()
+
+
+def train_vectors(pairs: DataFrame, size: int, seed: int = 7) -> Vectors:
+    """Noise-contrastive training on (context, output, n), the counts of distinct pairs of `size` outputs."""
+    pairs = stored(pairs, "pairs")
+    by_context, by_output = block_pairs(pairs, "context", "output", size), block_pairs(pairs, "output", "context", size)
+    counts = np.zeros(size)
+    for r in pairs.groupBy("output").agg(F.sum("n").alias("n")).collect():
+        counts[r["output"]] = r["n"]
     random = np.random.default_rng(seed)
-    noise = (np.bincount(output, n, size) + 1) / (n.sum() + size)
-    drawn = (NOISE * np.bincount(context, n, size) / max(n.sum(), 1)).astype(np.float32)[:, None]
-    share = (n / max(n.sum(), 1)).astype(np.float32)
-    weights = [random.normal(0, 0.1, (size, SIZE)), random.normal(0, 0.1, (size, SIZE)), np.log(noise)]
-    weights = [w.astype(np.float32) for w in weights]
-    offset, noise = np.log(NOISE * noise).astype(np.float32), noise.astype(np.float32)
-    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    starts = np.arange(0, size, max(1, CELLS // size))
-    blocks = [(a, b, *np.searchsorted(context, (a, b))) for a, b in zip(starts, np.append(starts[1:], size))]
-    for step in range(1, EPOCHS + 1):
-        left, right, bias = weights
-        slopes = [np.zeros_like(w) for w in weights]
-        for a, b, i, j in blocks:
-            seen = np.zeros((b - a, size), np.float32)
-            seen[context[i:j] - a, output[i:j]] = share[i:j]
-            odds = left[a:b] @ right.T + (bias - offset)
-            slope = (seen + drawn[a:b] * noise) / (1 + np.exp(-np.clip(odds, -30, 30))) - seen
-            slopes[0][a:b] = slope @ right
-            slopes[1] += slope.T @ left[a:b]
-            slopes[2] += slope.sum(0)
-        for i, g in enumerate(slopes):
-            first[i] += 0.1 * (g - first[i])
-            second[i] += 0.01 * (g * g - second[i])
-            scale = np.sqrt(second[i] / (1 - 0.99**step)) + 1e-12
-            weights[i] -= RATE * (1 - step / (EPOCHS + 1)) / (1 - 0.9**step) * first[i] / scale
-    left, right, bias = weights
-    total = np.zeros(size)
-    for a, b, _, _ in blocks:
-        scores = (left[a:b] @ right.T + bias).astype(np.float64)
-        top = scores.max(1)
-        total[a:b] = top + np.log(np.exp(scores - top[:, None]).sum(1))
-    return Vectors(left, right, bias, total)
-
-
-def train(pairs: np.ndarray, seed: int = 7) -> np.ndarray:
-    """log10 P(output | context) of all outputs after all contexts, from a whole matrix of pair counts."""
-    context, output = np.nonzero(pairs)
-    vectors = train_vectors(context, output, pairs[context, output], len(pairs), seed)
-    every = np.indices(pairs.shape).reshape(2, -1)
-    return vectors.log10(*every).reshape(pairs.shape)
+    contexts, outputs = random.normal(0, 0.1, (2, size, SIZE + 1)).astype(np.float32)
+    contexts[:, -1], outputs[:, -1] = 0, -np.log(NOISE)
+    for _ in range(ROUNDS):
+        outputs, _ = fit_side(by_output, outputs, contexts, counts)
+        contexts, total = fit_side(by_context, contexts, outputs, counts)
+    return Vectors(contexts[:, :-1], outputs[:, :-1], outputs[:, -1] + np.log(counts + 1), total)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,8 +258,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     order = np.lexsort((hashes, -often, hashes != END))  # the end is always an output
     words = min(max(WORDS, int(GROWTH * np.sqrt(n))), len(order))
     outputs = Outputs(HashIndex(hashes[order]), often[order], words)
-    pairs = count_pairs(training, text, outputs).select("context", "output", F.col("n").cast("float")).toArrow()
-    vectors = train_vectors(*(pairs.column(c).to_numpy() for c in ("context", "output", "n")), words + CLASSES)
+    vectors = train_vectors(count_pairs(training, text, outputs), words + CLASSES)
     # Each class shares its probability by count plus one; the unknown token has one in every class.
     shares = np.ones(CLASSES)
     for r in counts.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():

@@ -5,6 +5,7 @@ All texts, chats, pages and addresses here are made up for the tests.
 
 import os
 import random
+import string
 import re
 
 import numpy as np
@@ -17,7 +18,7 @@ from corpus_pipeline import known_language
 from tarmac.llm.decontamination import Passages, find_passages
 from tarmac.llm.embeddings import link_embeddings
 from tarmac.llm.language_id import fit_languages, predict_languages
-from tarmac.llm.language_model import score_texts, train
+from tarmac.llm.language_model import CLASSES, score_texts, train_vectors
 from tarmac.llm.ngram_join import group_documents
 from tarmac.llm.pieces import decode_pieces, encode_pieces, read_model
 from tarmac.llm.preferences import collect_turns, format_preferences
@@ -121,7 +122,31 @@ def test_language_model_counts_and_beats_word_counts(spark):
         assert got[i].base_score == pytest.approx(base) and got[i].n_tokens == len(tokens(t)) and got[i].train_tokens == n
         assert got[i].n_known == sum(w in counts for w in tokens(t))
     assert all(got[i].score > got[i].base_score for i in range(40, 60))
-    assert np.allclose((10.0 ** train(np.arange(25.0).reshape(5, 5))).sum(1), 1, atol=1e-5)
+
+
+def test_language_model_learns_the_shares_of_pairs(spark):
+    size, kinds = 300, 3  # more than two blocks of vectors
+    random = np.random.default_rng(1)
+    truth = random.dirichlet(np.ones(size), kinds)[np.arange(size) % kinds]
+    counts = np.round(truth * 50_000).astype(int)
+    context, output = np.nonzero(counts)
+    pairs = spark.createDataFrame(
+        list(zip(context.tolist(), output.tolist(), counts[context, output].tolist())), "context int, output int, n long"
+    )
+    got = 10 ** train_vectors(pairs, size).log10(*np.indices((size, size)).reshape(2, -1)).reshape(size, size)
+    assert np.allclose(got.sum(1), 1, atol=1e-4)
+    assert np.abs(got - truth).sum(1).max() < 0.1
+    assert np.abs(truth - truth.mean(0)).sum(1).min() > 0.5  # shares without context are far off
+
+
+def test_language_model_spreads_one_over_all_texts(spark):
+    known = ["ab", "cd", "ef"]
+    letters = string.ascii_letters
+    endings = {(ord(b) * 37 + ord(a)) % CLASSES: f"new{a}{b}" for a in letters for b in letters}
+    assert len(endings) == CLASSES  # each class has its share of unknown words
+    training = docs_of(spark, known * 300)
+    scores = score_texts(docs_of(spark, ["", *known, *endings.values()]), training).select("score").collect()
+    assert 0.9 < sum(10**r.score for r in scores) < 1  # texts of two words and more have the rest
 
 
 def test_language_model_learns_more_words_from_more_text(spark, monkeypatch):
