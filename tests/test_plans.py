@@ -1,6 +1,9 @@
 """Plan shape: filters reach the scan, no Python in row paths, no full shuffle in cleaning."""
 
+import re
+
 from tarmac.plans import catalog
+from tarmac.plans.scoring import fit_frozen_model
 
 
 def _plan(df):
@@ -22,6 +25,16 @@ def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
 
 
 def test_no_python_in_row_paths(spark, sf001):
-    for name in ["clean_flights", "standardize", "batch_predict", "mahalanobis_score", "keyed_train_test_split"]:
-        plan = _plan(getattr(catalog, name)(spark, sf001))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+    clean = catalog.clean_flights(spark, sf001)
+    model = fit_frozen_model(clean)
+    # Built on the raw table, so the plans hold every step from typing the text on.
+    jobs = {
+        "split": catalog.keyed_train_test_split(spark, sf001),
+        "scale": model.features.transform(clean),
+        "score outliers": model.flag(clean),
+        "predict": model.predict(clean),
+    }
+    for name, result in jobs.items():
+        plan = _plan(result)
+        assert "IsNotNull(CRSDepTime)" in plan, name
+        assert not re.search("EvalPython|InPandas|InArrow", plan), name
