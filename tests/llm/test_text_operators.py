@@ -139,6 +139,14 @@ def test_language_model_learns_the_shares_of_pairs(spark):
     assert np.abs(truth - truth.mean(0)).sum(1).min() > 0.5  # shares without context are far off
 
 
+def test_language_model_without_training_texts(spark):
+    none, docs = spark.createDataFrame([], DOCS), docs_of(spark, [None, "", "a b"])
+    assert score_texts(none, none).count() == 0
+    got = score_texts(docs, none).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in got] == [1, 1, 3]
+    assert all(r.n_known == 0 and r.train_tokens == 0 and r.base_score == 0 and -20 < r.score <= 0 for r in got)
+
+
 def test_language_model_spreads_one_over_all_texts(spark):
     known = ["ab", "cd", "ef"]
     letters = string.ascii_letters
