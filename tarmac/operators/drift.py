@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import stored
+from tarmac.operators.running import running_sums
 
 COUNTS = ["old", "new"]
 
@@ -18,32 +18,21 @@ def distribution_distances(before: DataFrame, after: DataFrame, numbers: list[st
     shares of each value, text being compared exactly. Nulls are left out, and a
     column without values on either side has no distance.
 
-    Rows are counted by value first. The values are then dealt out in order, over
-    all columns together, so that a column with very many is ranked in several tasks;
-    running sums start from the totals of the tasks before.
+    Rows are counted by value first, and no column's values are ranked in one task.
     """
-    ordered = stored(_value_counts(before, after, numbers, "double").repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()), "values")
-    totals = ordered.groupBy("column", "part").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("column")
-    totals = totals.select(
-        "column", "part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in COUNTS],
-        *[F.sum(c).over(whole).alias(f"{c}_rows") for c in COUNTS],
-    )
-    running = Window.partitionBy("column", "part").orderBy("value")
-    upto = ordered.select("column", "part", *[F.sum(c).over(running).alias(c) for c in COUNTS]).join(totals, ["column", "part"])
-    share = lambda c: F.try_divide(F.col(c) + F.col(f"{c}_earlier"), F.col(f"{c}_rows"))
+    upto = running_sums(_value_counts(before, after, numbers, "double"), "column", "value", COUNTS)
+    share = lambda c: F.try_divide(F.col(f"{c}_upto"), F.col(f"{c}_all"))
     moved = _summary(upto, F.max(F.abs(share("old") - share("new"))))
 
     counts = _value_counts(before, after, categories, "string")
-    sizes = counts.groupBy("column").agg(*[F.sum(c).alias(f"{c}_rows") for c in COUNTS])
+    sizes = counts.groupBy("column").agg(*[F.sum(c).alias(f"{c}_all") for c in COUNTS])
     counts = counts.join(F.broadcast(sizes), "column")  # one row for each column
-    share = lambda c: F.try_divide(F.col(c), F.col(f"{c}_rows"))
+    share = lambda c: F.try_divide(F.col(c), F.col(f"{c}_all"))
     return moved.unionByName(_summary(counts, F.sum(F.abs(share("old") - share("new"))) / 2))
 
 
 def _summary(counts: DataFrame, distance: Column) -> DataFrame:
-    return counts.groupBy("column").agg(F.first("old_rows").alias("n_train"), F.first("new_rows").alias("n_eval"), distance.alias("distance"))
+    return counts.groupBy("column").agg(F.first("old_all").alias("n_train"), F.first("new_all").alias("n_eval"), distance.alias("distance"))
 
 
 def _value_counts(before: DataFrame, after: DataFrame, columns: list[str], kind: str) -> DataFrame:

@@ -41,6 +41,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
     return {c: {"n": n, **dict(zip(probabilities, values or [None] * len(probabilities)))} for c, (n, values) in zip(columns, found)}
 
 
+def order_statistic(df: DataFrame, column: str, rank: Callable[[int], int]) -> float | None:
+    """The value at the 1-based rank that `rank` names for the number of non-null values; None beyond the last."""
+    (_, found), = _select(df, [(column, None, lambda n: [rank(n)] if rank(n) <= n else [])])
+    return found[0] if found else None
+
+
 def _select(df: DataFrame, wanted: list[tuple[str, tuple[float, float] | None, Callable[[int], list[int]]]]) -> list[tuple[int, list[float]]]:
     """How many values each column has within its bounds, and those at the ranks that its function names for that number."""
     xs = [_bounded(F.col(column).cast("double"), bounds) for column, bounds, _ in wanted]

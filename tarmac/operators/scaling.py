@@ -36,6 +36,11 @@ class Scaler:
     stds: list[float]
     n: int
 
+    def of(self, features: list[str]) -> Scaler:
+        """The scaler of some of the features."""
+        at = [self.features.index(f) for f in features]
+        return Scaler(list(features), [self.means[i] for i in at], [self.stds[i] for i in at], self.n)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add scaled_<feature> for every feature."""
         return df.withColumns(

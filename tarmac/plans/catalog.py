@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import cleaning
 from tarmac.operators.categories import apply_dictionaries, category_dictionary, fit_dictionaries, unseen_categories
 from tarmac.operators.drift import distribution_distances
+from tarmac.operators.effects import category_effects
 from tarmac.operators.evaluation import delay_by_route, error_by, prediction_sample as sample_pairs, regression_metrics as metrics_row
 from tarmac.operators.linear import fit_linear_by, fit_quality_by, linear_from
 from tarmac.operators.moments import correlation_rows
@@ -24,6 +25,7 @@ from tarmac.operators.split import SIDE, keyed_side, random_side
 from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
 from tarmac.plans.fitting import fit_stages, outlier_stages
+from tarmac.plans.reliability import late_chances, predicted_ranges, range_coverage
 from tarmac.plans.scoring import compare_refit, fit_frozen_model
 from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
 from tarmac.session import results_root, stored
@@ -324,6 +326,12 @@ def per_carrier_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_quality_by(fits, ["UniqueCarrier"])
 
 
+def airport_carrier_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that each origin, destination and carrier adds to the arrival delay beyond the CORE features."""
+    model, rows, moments = _fitted(spark, tables_dir)
+    return category_effects(rows, model.dictionaries, moments.of(_scaled(CORE) + [LABEL]))
+
+
 # Scoring the evaluation year
 
 
@@ -366,6 +374,21 @@ def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_by_route(_batch_predictions(spark, tables_dir)[1])
 
 
+def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation-year records with a range around each predicted delay; the share of delays within it is written per carrier."""
+    columns = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", LABEL]
+    ranged = stored(predicted_ranges(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION)).select(*columns, "prediction", "low", "high"))
+    write_results(range_coverage(ranged), f"{results_root(spark)}/prediction_intervals/coverage")
+    return ranged
+
+
+def late_arrival_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the chances of a late arrival can be trusted in the evaluation year; each record's chance is written."""
+    chances, summary = late_chances(_clean(spark, tables_dir), _clean(spark, tables_dir, EVALUATION))
+    write_results(chances, f"{results_root(spark)}/late_arrival_classifier/chances")
+    return summary
+
+
 # Run modes
 
 

@@ -36,14 +36,9 @@ class FrozenModel:
     linear: LinearModel
     n_train: int
 
-    def core_scaler(self) -> Scaler:
-        s = self.features.scaler
-        idx = [s.features.index(f) for f in CORE]
-        return Scaler([CORE[i] for i in range(len(CORE))], [s.means[i] for i in idx], [s.stds[i] for i in idx], s.n)
-
     def predict(self, clean: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the linear prediction; only the five CORE features are read."""
-        scaled = self.core_scaler().transform(clean)
+        scaled = self.features.scaler.of(CORE).transform(clean)
         return scaled.withColumn(output, self.linear.predict()).drop(*[scaled_column(f) for f in CORE])
 
     def flag(self, clean: DataFrame) -> DataFrame:
