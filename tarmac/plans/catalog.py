@@ -31,6 +31,7 @@ from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, MODEL_COLUMNS, NUM
 from tarmac.session import results_root, stored
 from tarmac.sources import csv as landed_csv
 from tarmac.sources.records import read_table, resent_files, type_records
+from tarmac.sources.repair import bind_by_headers
 from tarmac.sources.sink import write_results
 
 TRAINING = "ontime"
@@ -133,6 +134,13 @@ def csv_line_shape_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_csv.line_shape_counts(_raw(spark, tables_dir, LINES))
 
 
+def csv_repair_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of landed CSV lines, bound by each file's own header; damaged lines are written beside."""
+    records, aside = bind_by_headers(_raw(spark, tables_dir, LINES))
+    write_results(aside, f"{results_root(spark)}/csv_repair_ingest/set_aside")
+    return records
+
+
 def resent_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, records that an earlier file had already sent."""
     return resent_files(_raw(spark, tables_dir))
