@@ -41,7 +41,7 @@ def bind_by_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     standard = F.array(*[F.lit(n) for n in RECORD_NAMES])
     moved = split(counted.where("line_no = 1")).where(is_header & (F.col("values") != standard)).select(
         "source_file", F.array(*[F.array_position("values", n).cast("int") for n in RECORD_NAMES]).alias("places")
-    )
+    ).distinct()
     bound = split(counted).where(~is_header).join(stored(moved, "headers"), "source_file", "left").select(
         "source_file", "line_no",
         *[F.element_at("values", F.coalesce(F.col("places")[i], F.lit(i + 1))).alias(n) for i, n in enumerate(RECORD_NAMES)],
