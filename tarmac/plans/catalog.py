@@ -25,6 +25,7 @@ from tarmac.operators.split import SIDE, keyed_side, random_side
 from tarmac.operators.tree import fit_tree, tree_nodes
 from tarmac.plans import experiments
 from tarmac.plans.fitting import fit_stages, outlier_stages
+from tarmac.plans.forecast import MEANS, forecast_delays
 from tarmac.plans.reliability import late_chances, predicted_ranges, range_coverage
 from tarmac.plans.scoring import compare_refit, fit_frozen_model
 from tarmac.schema import ALL, CATEGORY_COLUMNS, CORE, LABEL, MODEL_COLUMNS, NUMERIC_MODEL_COLUMNS, scaled_column
@@ -382,6 +383,13 @@ def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_by_route(_batch_predictions(spark, tables_dir)[1])
 
 
+def pre_departure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation-year records with a forecast from their schedule and the delays known before their day."""
+    clean, later = (cleaning.clean_flights(_raw(spark, tables_dir, name), keep=("landed_at",)) for name in (TRAINING, EVALUATION))
+    columns = ["Year", "Month", "DayofMonth", "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin", "Dest", LABEL]
+    return forecast_delays(clean, later).select(*columns, *MEANS.values(), "forecast")
+
+
 def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation-year records with a range around each predicted delay; the share of delays within it is written per carrier."""
     columns = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", LABEL]
