@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 RESULTS_CONF = "tarmac.results.dir"
+METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
+# The JVM interprets methods of more bytes than this instead of compiling them.
+COMPILED_METHOD_BYTES = 8000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,6 +64,16 @@ def temporary_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def compile_wide_rows(spark: SparkSession) -> None:
+    """Have Spark split up generated code that the JVM would not compile, as its documentation advises.
+
+    Typing, scaling or grouping by all fields of a record makes methods of that size, and
+    interpreted they take several times as long. A limit that the session sets is kept.
+    """
+    if spark.conf.get(METHOD_LIMIT_CONF, None) is None:
+        spark.conf.set(METHOD_LIMIT_CONF, COMPILED_METHOD_BYTES)
+
+
 def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write `df` once as Parquet in the shared checkpoint folder and read it back.
 
@@ -69,6 +82,7 @@ def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
     and each pass reads only the columns it needs. The folder is removed when
     the Python process ends.
     """
+    compile_wide_rows(df.sparkSession)
     path = temporary_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
