@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.cleaning import clean_flights
 from tarmac.plans.scoring import FrozenModel
 from tarmac.schema import CATEGORY_COLUMNS, LABEL, RECORD_NAMES
+from tarmac.session import compile_wide_rows
 from tarmac.sources.sink import write_results
 
 LANDING = ("source_file", "landed_at")
@@ -37,14 +38,23 @@ def landed_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
+# Most bytes of landed files in one micro-batch, unless it is bounded by a number of files.
+BATCH_BYTES = 1 << 30
+
+
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed Parquet record files as a stream, oldest first.
 
+    A micro-batch takes files up to a total size, since each one has a fixed cost:
+    thousands of small files are then read in a few batches. `files_per_batch` bounds
+    their number instead. It may differ from one restart to the next.
     A file counts however old its date is: copies keep the date of the original.
     """
+    compile_wide_rows(spark)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(landed_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", False)
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
@@ -57,7 +67,7 @@ def _append(df: DataFrame, output_dir: str, checkpoint: str, once: bool) -> Stre
     return writer.start(output_dir)
 
 
-def clean_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int = 16) -> StreamingQuery:
+def clean_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Append every landed record, cleaned, with its source_file and landed_at.
 
     Late rows and resent files are ordinary rows: nothing is dropped for lateness.
@@ -69,7 +79,7 @@ def clean_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpo
 SCORED_COLUMNS = ["source_file", "landed_at", "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", LABEL]
 
 
-def batch_scoring(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int = 16) -> StreamingQuery:
+def batch_scoring(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each landed record, cleaned and scored by the frozen linear model."""
     cleaned = clean_flights(landed_stream(spark, landing_dir, files_per_batch), keep=LANDING)
     scored = model.predict(cleaned).select(*SCORED_COLUMNS, "prediction")
@@ -79,7 +89,7 @@ def batch_scoring(spark: SparkSession, model: FrozenModel, landing_dir: str, out
 FLAG_COLUMNS = ["source_file", "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", "score", "is_outlier"]
 
 
-def outlier_flags(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int = 16) -> StreamingQuery:
+def outlier_flags(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each landed record, cleaned, with its frozen outlier score and flag."""
     cleaned = clean_flights(landed_stream(spark, landing_dir, files_per_batch), keep=LANDING)
     return _append(model.flag(cleaned).select(*FLAG_COLUMNS), output_dir, checkpoint, once)
@@ -100,7 +110,7 @@ def _complete_versions(df: DataFrame, output_dir: str, checkpoint: str, once: bo
     return writer.start()
 
 
-def prediction_error_by_date(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int = 16) -> StreamingQuery:
+def prediction_error_by_date(spark: SparkSession, model: FrozenModel, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per flight date: rows and squared-error sum of the frozen model, updated as files land.
 
     No watermark: a row updates its own date however late it lands; the
@@ -118,7 +128,7 @@ def prediction_error_by_date(spark: SparkSession, model: FrozenModel, landing_di
     return _complete_versions(per_date, output_dir, checkpoint, once, finish)
 
 
-def category_frequencies(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int = 16) -> StreamingQuery:
+def category_frequencies(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per category column and value: cleaned rows so far and the value's dictionary position."""
     cleaned = clean_flights(landed_stream(spark, landing_dir, files_per_batch))
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS])

@@ -72,3 +72,14 @@ def test_files_dated_long_before_others_are_ingested(spark, tmp_path):
         _land(landing, i, [_record(f"C{i}", "A1", 5)], when)
         jobs.run_to_end(jobs.clean_ingest(spark, landing, out, ckpt))
     assert sorted(r.UniqueCarrier for r in spark.read.parquet(out).collect()) == ["C0", "C1", "C2"]
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for i in range(20):
+        _land(landing, i, [_record("C1", "A1", i)], "2008-02-01")
+    query = jobs.category_frequencies(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    jobs.run_to_end(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [20]
+    assert {r["n"] for r in read_results(spark, str(tmp_path / "out")).collect()} == {20}
