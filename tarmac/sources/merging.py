@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import RECORD_NAMES
+from tarmac.session import compile_wide_rows
 from tarmac.sources.sink import RUNS, committed_versions, write_results
 
 
@@ -20,6 +21,7 @@ def merge_files(records: DataFrame, target: str) -> None:
 
     A merge that was stopped leaves the table as it was, and can be repeated.
     """
+    compile_wide_rows(records.sparkSession)
     in_file = records.groupBy(*RECORD_NAMES, "source_file").agg(
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"), F.count(F.lit(1)).alias("copies")
     )
@@ -31,6 +33,7 @@ def merged_records(spark: SparkSession, target: str) -> DataFrame:
 
     Records are the same when all 29 fields are equal as text, null only to null.
     """
+    compile_wide_rows(spark)
     merges = [f"{target.rstrip('/')}/{RUNS}/{version}" for version, _ in committed_versions(spark, target)]
     if not merges:
         raise ValueError(f"no files have been merged at {target}")
