@@ -18,7 +18,7 @@ from tarmac.operators.effects import category_effects
 from tarmac.operators.evaluation import delay_by_route, error_by, prediction_sample as sample_pairs, regression_metrics as metrics_row
 from tarmac.operators.linear import fit_linear_by, fit_quality_by, linear_from
 from tarmac.operators.moments import correlation_rows
-from tarmac.operators.outliers import OutlierModel, centered_scorer, fit_fence, principal_axes
+from tarmac.operators.outliers import SCORE_COLUMNS, OutlierModel, centered_scorer, fit_fence, principal_axes
 from tarmac.operators.quantiles import approx_quantiles, exact_quantiles, quartile_table
 from tarmac.operators.scaling import assemble
 from tarmac.operators.split import SIDE, keyed_side, random_side
@@ -236,9 +236,14 @@ def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outlier_scored(spark: SparkSession, tables_dir: str, relative_error: float | None = None):
+    """The fitted outlier model, and the cleaned records with their scores, written once.
+
+    The fence and what is filtered by it read the written score. As an expression, the
+    filter would repeat all features for each term of the score.
+    """
     _, featurized, moments = _fitted(spark, tables_dir)
     axes, scorer = outlier_stages(moments)
-    scored = axes.project(featurized).withColumn("score", scorer.score())
+    scored = stored(axes.project(featurized).select(*MODEL_COLUMNS, *SCORE_COLUMNS, scorer.score().alias("score")), "scores")
     return OutlierModel(axes, scorer, fit_fence(scored, "score", relative_error)), scored
 
 

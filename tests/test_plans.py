@@ -38,3 +38,8 @@ def test_no_python_in_row_paths(spark, sf001):
         plan = _plan(result)
         assert "IsNotNull(CRSDepTime)" in plan, name
         assert not re.search("EvalPython|InPandas|InArrow", plan), name
+
+
+def test_outlier_scores_are_worked_out_once_and_written(spark, sf001):
+    # What filters by the score then reads it, instead of repeating the features for each of its terms.
+    assert "Join" not in _plan(catalog.mahalanobis_score(spark, sf001))
