@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rank accuracy of each approximate summary (relative error 1 / accuracy).
-SUMMARY_ACCURACY = 10_000
+SUMMARY_ACCURACY = 20_000
 # Equal steps at which a summary is read.
-STEPS = 1_000
+STEPS = 10_000
 # Most values gathered from one range.
 GATHER_LIMIT = 50_000
 

@@ -64,3 +64,12 @@ def test_columns_without_values_and_of_one_value(spark):
     got = exact_quantiles(df, ["a", "b", "c"], [0.25, 1.0])
     assert got == {"a": {"n": 0, 0.25: None, 1.0: None}, "b": {"n": 10, 0.25: 7.0, 1.0: 7.0}, "c": {"n": 10, 0.25: 2.0, 1.0: 9.0}}
     assert exact_quantiles(df.limit(0), ["c"], [0.5]) == {"c": {"n": 0, 0.5: None}}
+
+
+def test_few_values_are_left_around_a_rank_after_one_round(spark, monkeypatch):
+    select, rounds = quantiles._select, []
+    monkeypatch.setattr(quantiles, "_select", lambda df, wanted: rounds.append(len(wanted)) or select(df, wanted))
+    monkeypatch.setattr(quantiles, "GATHER_LIMIT", 5)
+    df = spark.range(4000).selectExpr("cast(id as double) x")
+    assert exact_quantiles(df, ["x"], [0.25, 0.75]) == {"x": {"n": 4000, 0.25: 999.0, 0.75: 2999.0}}
+    assert rounds == [1]
