@@ -11,15 +11,16 @@ The written table fixes a random split and outlives lost executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import require_fraction
 from tarmac.operators.evaluation import adjusted_r2, error_sums, metrics_from_sums
 from tarmac.operators.linear import linear_from
-from tarmac.operators.moments import combine, correlation_rows, moments_by
+from tarmac.operators.moments import Moments, combine, correlation_rows, moments_by
 from tarmac.operators.quantiles import exact_quantiles
 from tarmac.operators.outliers import Fence
 from tarmac.operators.selection import forward_selection
@@ -91,17 +92,76 @@ def holdout(
     return evaluate(with_side(clean, t, seed, keyed), model_features, correlation_report=correlation_report)
 
 
+@dataclass
+class Split:
+    """One of several splits of the same rows: its test rows, the moments of both sides, and both models."""
+
+    is_test: Column
+    kept: Moments
+    test: Moments
+    predictions: dict[str, Column]
+
+
+def fit_splits(rows: DataFrame, part: str, tests: list[Callable[[object], bool]], names: list[tuple[str, str]]) -> tuple[DataFrame, list[Split]]:
+    """The default mode's models for several splits of stored cleaned rows, and the cached table they read.
+
+    `part` cuts the rows into a few parts, and each of `tests` says whether a part is on
+    the test side of its split; `names` are those of both sides. All splits share every
+    pass but those of the trees: a training side's moments are those of its parts
+    combined, and rows are told apart by which models keep them. The caller unpersists the table.
+    """
+    features, moments = fit_stages(rows, part)
+    inputs, scores = scaled(CORE), [f"{SCORE}{i}" for i in range(len(tests))]
+    table, held_out, is_test = features.transform(rows), [], []
+    for test, (test_name, train_name), score in zip(tests, names, scores):
+        held = [k for k in moments if test(k)]
+        others = [m for k, m in moments.items() if k not in held]
+        for side, name in ((held, test_name), (others, train_name)):
+            if not side:
+                raise ValueError(f"{name} has no rows")
+        held_out.append(combine([moments[k] for k in held]))
+        is_test.append(F.col(part).isin(held))
+        axes, scorer = outlier_stages(combine(others))
+        table = axes.project(table).withColumn(score, F.when(~is_test[-1], scorer.score()))
+    table = keep(table.select(*inputs, LABEL, part, *scores))
+    quartiles = exact_quantiles(table, scores, [0.25, 0.75])
+    fences = [Fence(q["n"], q[0.25], q[0.75]).upper for q in (quartiles[s] for s in scores)]
+    kept = [F.coalesce(F.col(s) < F.lit(fence), F.lit(False)) for s, fence in zip(scores, fences)]
+    keepers = F.concat(*[k.cast("int").cast("string") for k in kept])
+    by_keepers = moments_by(table.withColumn("keepers", keepers), inputs + [LABEL], "keepers")
+    splits = []
+    for i, (_, train_name) in enumerate(names):
+        training = combine([m for k, m in by_keepers.items() if k[i] == "1"] or [next(iter(by_keepers.values())).none()])
+        require_moments(training, f"{train_name} after outlier removal")
+        tree = fit_tree(table.where(kept[i]), inputs, LABEL)
+        splits.append(Split(is_test[i], training, held_out[i], {"linear": linear_from(training).predict(), "tree": tree_prediction(tree, inputs)}))
+    return table, splits
+
+
 def fraction_sweep(clean: DataFrame, fractions: list[float], seed: int = SPLIT_SEED) -> DataFrame:
     """The default mode at several test fractions; each fraction draws its own split.
 
-    The rows are written once, with one side for each fraction.
+    The rows are written once, with one side for each fraction. Up to five
+    fractions share their passes; more would cut the rows into too many parts.
     """
     draws = {f"side{i}": random_side(t, seed + 1000 * (i + 1)) for i, t in enumerate(fractions)}
     rows = stored(clean.withColumns(draws), "sides")
     found = []
-    for t, side in zip(fractions, draws):
-        metrics = evaluate(rows.select(*clean.columns, F.col(side).alias(SIDE))).metrics
-        found += [(float(t), *r) for r in metrics.collect()]
+    for start in range(0, len(fractions), 5):
+        together = fractions[start : start + 5]
+        # One digit for each fraction: 1 where the row is on its test side.
+        sides = F.concat(*[(F.col(f"side{start + i}") == "test").cast("int").cast("string") for i in range(len(together))])
+        tests = [lambda key, i=i: key[i] == "1" for i in range(len(together))]
+        table, splits = fit_splits(rows.select(*clean.columns, sides.alias(SIDE)), SIDE, tests, [("the test side", "the training side")] * len(together))
+        errors = [F.sum(F.when(s.is_test, (F.col(LABEL) - s.predictions[m]) ** 2)) for s in splits for m in MODELS]
+        sums = iter(table.agg(*[e.alias(f"sse{i}") for i, e in enumerate(errors)]).first())
+        for t, split in zip(together, splits):
+            n_train, n_test = split.kept.n, split.test.n
+            sst = float(split.test.of([LABEL]).cov[0, 0]) * (n_test - 1)
+            for model in MODELS:
+                rmse, r2 = metrics_from_sums(n_test, sst, next(sums))
+                found.append((float(t), model, n_train, n_test, rmse, r2, adjusted_r2(r2, n_train, REPORTED_FEATURE_COUNT)))
+        table.unpersist()
     return clean.sparkSession.createDataFrame(found, "t double, " + METRICS_DDL)
 
 
@@ -145,44 +205,23 @@ FOLD = "fold"
 def cross_validated(clean: DataFrame, folds: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
     """The default mode with each of `folds` parts of the rows as the test side once; one row of metrics per fold.
 
-    A row's fold follows from its content, so equal records share one. All folds
-    share every pass but those of the trees: a training side's moments are those of
-    the other folds combined, and rows are told apart by which models keep them.
+    A row's fold follows from its content, so equal records share one.
     """
     spark = clean.sparkSession
     fold = F.floor(content_hash_unit(KEY_COLUMNS, seed) * folds).cast("int")
     rows = stored(clean.withColumn(FOLD, fold), "folds")
-    features, moments = fit_stages(rows, FOLD)
-    numbers, inputs = range(folds), scaled(CORE)
-    scores = [f"{SCORE}{f}" for f in numbers]
-    table = features.transform(rows)
-    for f, score in zip(numbers, scores):
-        require_moments(moments.get(f), f"fold {f}")
-        others = [m for k, m in moments.items() if k != f]
-        if not others:
-            raise ValueError(f"the training side of fold {f} has no rows")
-        axes, scorer = outlier_stages(combine(others))
-        table = axes.project(table).withColumn(score, F.when(F.col(FOLD) != f, scorer.score()))
-    table = keep(table.select(*inputs, LABEL, FOLD, *scores))
-    quartiles = exact_quantiles(table, scores, [0.25, 0.75])
-    fences = [Fence(q["n"], q[0.25], q[0.75]).upper for q in (quartiles[s] for s in scores)]
-    kept = [F.coalesce(F.col(s) < F.lit(fence), F.lit(False)) for s, fence in zip(scores, fences)]
-    keepers = F.concat(*[k.cast("int").cast("string") for k in kept])
-    by_keepers = moments_by(table.withColumn("keepers", keepers), inputs + [LABEL], "keepers")
-    training, predicted = [], {m: F.lit(None).cast("double") for m in MODELS}
-    for f in numbers:
-        training.append(combine([m for k, m in by_keepers.items() if k[f] == "1"] or [next(iter(by_keepers.values())).none()]))
-        require_moments(training[f], f"the training side of fold {f} after outlier removal")
-        tree = fit_tree(table.where(kept[f]), inputs, LABEL)
-        for model, prediction in (("linear", linear_from(training[f]).predict()), ("tree", tree_prediction(tree, inputs))):
-            predicted[model] = F.when(F.col(FOLD) == f, prediction).otherwise(predicted[model])
+    tests = [lambda key, f=f: key == f for f in range(folds)]
+    table, splits = fit_splits(rows, FOLD, tests, [(f"fold {f}", f"the training side of fold {f}") for f in range(folds)])
+    predicted = {m: F.lit(None).cast("double") for m in MODELS}
+    for split in splits:
+        predicted = {m: F.when(split.is_test, split.predictions[m]).otherwise(p) for m, p in predicted.items()}
     scored = table.select(LABEL, FOLD, *[p.alias(m) for m, p in predicted.items()])
     sums = scored.groupBy(FOLD).agg(
         F.count(F.lit(1)).alias("n"), (F.var_pop(LABEL) * F.count(F.lit(1))).alias("sst"), *[F.sum((F.col(LABEL) - F.col(m)) ** 2).alias(m) for m in MODELS]
     )
     found = []
     for r in sorted(sums.collect(), key=lambda r: r[FOLD]):
-        n_train, row = training[r[FOLD]].n, []
+        n_train, row = splits[r[FOLD]].kept.n, []
         for model in MODELS:
             rmse, r2 = metrics_from_sums(r["n"], r["sst"], r[model])
             row += [rmse, r2, adjusted_r2(r2, n_train, REPORTED_FEATURE_COUNT)]

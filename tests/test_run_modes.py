@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import quantiles
 from tarmac.operators.cleaning import clean_flights, require_rows
 from tarmac.operators.moments import column_moments
 from tarmac.operators.selection import forward_selection
@@ -79,6 +80,18 @@ def test_each_fold_equals_a_numpy_run(clean):
         assert r["tree_rmse"] > 0 and r["tree_r2"] <= 1
 
 
+def test_fractions_share_their_passes_and_equal_single_runs(clean, monkeypatch):
+    searches, kept_rows, select, stored = [], [], quantiles._select, experiments.stored
+    monkeypatch.setattr(quantiles, "_select", lambda *args: searches.append(1) or select(*args))
+    monkeypatch.setattr(experiments, "stored", lambda *args: kept_rows.append(stored(*args)) or kept_rows[-1])
+    got = experiments.fraction_sweep(clean, [0.2, 0.4]).collect()
+    assert len(searches) == 1
+    for i, t in enumerate([0.2, 0.4]):
+        expected = experiments.evaluate(kept_rows[0].withColumn(SIDE, F.col(f"side{i}"))).metrics.collect()
+        for r, e in zip(got[2 * i : 2 * i + 2], expected):
+            assert (r["t"], *r[1:4]) == (t, *e[:3]) and np.allclose(r[4:], e[3:])
+
+
 def greedy(x, y, names, left):
     """Features in the order in which refitting with each one left finds the best, with the errors after each."""
     chosen, steps = [], []
