@@ -54,8 +54,13 @@ def drop_sentinel(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS, sentinel
 
 
 def clean_typed(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The cleaning chain on typed records: keep 16 columns, convert clocks, drop gaps and sentinels."""
+    """The cleaning chain on typed records: keep 16 columns, convert clocks, drop gaps and sentinels.
+
+    Records are unpacked through a one-row generator, so that each field is typed once
+    and not again for every predicate that reads it.
+    """
     projected = project_columns(typed, keep=keep)
+    projected = projected.select(F.inline(F.array(F.struct(*projected.columns))))
     return drop_sentinel(drop_incomplete(convert_clocks(projected)))
 
 

@@ -4,6 +4,7 @@ import re
 
 from tarmac.plans import catalog
 from tarmac.plans.scoring import fit_frozen_model
+from tarmac.schema import NUMERIC_MODEL_COLUMNS
 
 
 def _plan(df):
@@ -24,6 +25,10 @@ def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
     assert "Exchange" not in plan
 
 
+def test_cleaning_types_each_field_once(spark, sf001):
+    assert _plan(catalog.clean_flights(spark, sf001)).count("RLIKE") == len(NUMERIC_MODEL_COLUMNS)
+
+
 def test_no_python_in_row_paths(spark, sf001):
     clean = catalog.clean_flights(spark, sf001)
     model = fit_frozen_model(clean)
