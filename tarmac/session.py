@@ -14,6 +14,9 @@ RESULTS_CONF = "tarmac.results.dir"
 METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
 # The JVM interprets methods of more bytes than this instead of compiling them.
 COMPILED_METHOD_BYTES = 8000
+LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Most tasks that look up the files of one read; Spark would start one for each of up to 10,000 files.
+LISTING_TASKS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -74,6 +77,12 @@ def compile_wide_rows(spark: SparkSession) -> None:
         spark.conf.set(METHOD_LIMIT_CONF, COMPILED_METHOD_BYTES)
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Have Spark look up thousands of files in a few tasks. A number that the session sets is kept."""
+    if spark.conf.get(LISTING_CONF, None) is None:
+        spark.conf.set(LISTING_CONF, LISTING_TASKS)
+
+
 def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write `df` once as Parquet in the shared checkpoint folder and read it back.
 

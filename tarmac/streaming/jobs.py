@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.cleaning import clean_flights
 from tarmac.plans.scoring import FrozenModel
 from tarmac.schema import CATEGORY_COLUMNS, LABEL, RECORD_NAMES
-from tarmac.session import compile_wide_rows
+from tarmac.session import compile_wide_rows, list_in_few_tasks
 from tarmac.sources.sink import write_results
 
 LANDING = ("source_file", "landed_at")
@@ -51,6 +51,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     A file counts however old its date is: copies keep the date of the original.
     """
     compile_wide_rows(spark)
+    list_in_few_tasks(spark)
     limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(landed_schema())
