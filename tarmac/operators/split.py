@@ -5,6 +5,8 @@ Both are projections, so no data moves; the sides are two filters of one table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,18 @@ def random_side(t: float, seed: int = SPLIT_SEED) -> Column:
     return F.when(F.rand(seed) < F.lit(t), F.lit("test")).otherwise(F.lit("train"))
 
 
-def content_hash_unit(columns: list[str], seed: int = SPLIT_SEED) -> Column:
-    """A number in [0, 1) fixed by the row's content and the seed.
+def content_hash(columns: list[str], seed: int = SPLIT_SEED) -> Column:
+    """Eight hexadecimal digits fixed by the row's content and the seed.
 
-    The text '<seed>:' followed by the columns joined by '|' is hashed with
-    MD5; its first 8 hexadecimal digits, read as an unsigned number, are
-    divided by 2^32.
+    They are the first of the MD5 of the text '<seed>:' followed by the columns joined by '|'.
     """
     text = F.concat(F.lit(f"{seed}:"), F.concat_ws("|", *[F.col(c).cast("string") for c in columns]))
-    prefix = F.substring(F.md5(text), 1, 8)
-    return F.conv(prefix, 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.substring(F.md5(text), 1, 8)
+
+
+def content_hash_unit(columns: list[str], seed: int = SPLIT_SEED) -> Column:
+    """The content hash as a number in [0, 1): its digits, read as an unsigned number, divided by 2^32."""
+    return F.conv(content_hash(columns, seed), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
 # The columns a keyed split hashes: every model column except the label.
@@ -38,9 +42,10 @@ KEY_COLUMNS = [c for c in MODEL_COLUMNS if c != LABEL]
 
 
 def keyed_side(t: float, seed: int = SPLIT_SEED, columns: list[str] = KEY_COLUMNS) -> Column:
-    """'test' when the content hash lies below t; equal rows share a side on every rerun."""
-    require_fraction(t)
-    return F.when(content_hash_unit(columns, seed) < F.lit(t), F.lit("test")).otherwise(F.lit("train"))
+    """'test' when the content hash, as a number in [0, 1), lies below t; equal rows share a side on every rerun."""
+    # Digits of equal length are ordered as their numbers are, so they need not be converted.
+    last = f"{math.ceil(require_fraction(t) * 2**32) - 1:08x}"
+    return F.when(content_hash(columns, seed) <= F.lit(last), F.lit("test")).otherwise(F.lit("train"))
 
 
 def train_test_split(df: DataFrame, t: float = 0.3, seed: int = SPLIT_SEED, keyed: bool = False) -> DataFrame:

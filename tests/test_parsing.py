@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import hhmm_to_minutes, parse_double, parse_int
@@ -17,6 +19,14 @@ def test_integer_text_is_strict(spark):
     assert got == [545, 5, -7, None, None, None, None, None, None, 2147483647, None, None]
 
 
+def test_integer_text_has_nothing_around_its_digits(spark):
+    around = ["", "+", "-", " ", "\t", "\x00", "\x7f", "\n", ".", ",", "/", ":", "\u00a0", "\u0665", "e"]
+    texts = [a + digits + b for a in around for digits in ("", "7", "1.5", "007", "2147483648") for b in around]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select("t", parse_int(F.col("t"))).collect()
+    assert found == [(t, int(t) if re.fullmatch("[+-]?[0-9]+", t) and -(2**31) <= int(t) < 2**31 else None) for t in texts]
+
+
 def test_double_text(spark):
     texts = ["12", "-3.5", "NaN", "NA", "1e3", " 4", "Infinity", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -1,9 +1,10 @@
+import hashlib
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.split import SIDE, keyed_side, random_side, train_test_split
+from tarmac.operators.split import SIDE, content_hash_unit, keyed_side, random_side, train_test_split
 from tarmac.sources.sink import read_results, write_results
 
 
@@ -32,6 +33,18 @@ def test_keyed_split_ignores_layout(spark):
     assert len({(a, b, c) for a, b, c, _ in one}) == len(one)
 
 
+@pytest.mark.parametrize("t", [1e-12, 0.3, 0.5, 1 - 2**-53])
+def test_keyed_sides_follow_the_hash_as_a_number(spark, t):
+    rows = spark.range(2000).select("id", keyed_side(t, 42, ["id"]), content_hash_unit(["id"])).collect()
+    for i, side, unit in rows:
+        assert unit == int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) / 2**32
+        assert side == ("test" if unit < t else "train")
+
+
+def test_keyed_sides_need_no_conversion_of_the_hash(spark):
+    assert "CONV(" not in str(keyed_side(0.3)).upper()
+
+
 def test_sink_replaces_and_ignores_stopped_run(spark, tmp_path):
     target = str(tmp_path / "results")
     write_results(spark.range(5).toDF("x"), target)
